@@ -37,14 +37,20 @@ def _canon(v, float_digits: int):
     if isinstance(v, np.float32):
         if math.isnan(v):
             return "NULL"
+        if float(v).is_integer():
+            return str(int(v))
         return format(float(v), ".7g")
     if isinstance(v, (float, np.floating, decimal.Decimal)):
         v = float(v)
         if math.isnan(v):
             return "NULL"
+        if v.is_integer() and abs(v) < 2**53:
+            return str(int(v))
         return format(v, f".{float_digits}g")
     if isinstance(v, (pd.Timestamp, dt.datetime, np.datetime64)):
         v = pd.Timestamp(v)
+        if v is pd.NaT:
+            return "NULL"
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         # Dates and midnight timestamps print alike on both sides.
