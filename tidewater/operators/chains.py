@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidewater.session import checkpoint_root
@@ -36,16 +36,22 @@ def jump_to_end(df: DataFrame, id_col: str, next_col: str, sums: Sequence[str] =
     element and ``keep`` columns the element's own.
     """
     checkpoint_root(df.sparkSession)
-    state = df.select(
+    def checkpointed(frame: DataFrame) -> tuple[DataFrame, int]:
+        # The count of unfinished elements rides along with the checkpoint job.
+        obs = Observation()
+        saved = frame.observe(obs, F.count_if(F.col("nxt").isNotNull()).alias("active")).checkpoint()
+        return saved, obs.get["active"]
+
+    state, active_count = checkpointed(df.select(
         F.col(id_col).alias("id"), F.col(next_col).alias("nxt"), *[F.col(k).alias(f"k_{k}") for k in keep],
         *[F.col(s).alias(f"s_{s}") for s in sums],
         F.when(F.col(next_col).isNull(), F.col(id_col)).alias("end"),
         *[F.when(F.col(next_col).isNull(), F.col(c)).alias(f"c_{c}") for c in carry],
-    ).checkpoint()
+    ))
     for _ in range(max_rounds):
-        active = state.where(F.col("nxt").isNotNull())
-        if active.isEmpty():
+        if active_count == 0:
             break
+        active = state.where(F.col("nxt").isNotNull())
         t = state.select(F.col("id").alias("t_id"), F.col("nxt").alias("t_nxt"),
                          *[F.col(f"s_{s}").alias(f"t_s_{s}") for s in sums],
                          F.col("end").alias("t_end"), *[F.col(f"c_{c}").alias(f"t_c_{c}") for c in carry])
@@ -53,9 +59,9 @@ def jump_to_end(df: DataFrame, id_col: str, next_col: str, sums: Sequence[str] =
             "id", F.col("t_nxt").alias("nxt"), *[f"k_{k}" for k in keep],
             *[(F.col(f"s_{s}") + F.col(f"t_s_{s}")).alias(f"s_{s}") for s in sums],
             F.col("t_end").alias("end"), *[F.col(f"t_c_{c}").alias(f"c_{c}") for c in carry])
-        state = state.where(F.col("nxt").isNull()).unionByName(stepped).checkpoint()
+        state, active_count = checkpointed(state.where(F.col("nxt").isNull()).unionByName(stepped))
     else:
-        if not state.where(F.col("nxt").isNotNull()).isEmpty():
+        if active_count:
             raise ChainTooLong(f"chains did not end within {max_rounds} rounds; is there a cycle?")
     return state.select(F.col("id").alias(id_col), "end", *[F.col(f"s_{s}").alias(s) for s in sums],
                         *[F.col(f"c_{c}").alias(c) for c in carry], *[F.col(f"k_{k}").alias(k) for k in keep])

@@ -3,13 +3,15 @@
 Each round joins only the newly reached nodes (the frontier) with the edge
 list and removes nodes already reached, so every edge is followed once in
 total. The edge list is hash-partitioned by source and checkpointed once, so
-a round shuffles only the frontier; the set of reached nodes is checkpointed
-every round to keep plans short and the loop restartable.
+a round shuffles only the frontier. Each round's new nodes are checkpointed
+(their count comes back with that job), and the reached set, a union of
+those checkpoints, is itself checkpointed every few rounds to keep plans
+short and the loop restartable.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidewater.session import checkpoint_root
@@ -19,6 +21,9 @@ class TooManyRounds(RuntimeError):
     pass
 
 
+COMPACT_EVERY = 8
+
+
 def reachable(edges: DataFrame, starts: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     """Every node reachable from a start (starts included): one column ``id``.
 
@@ -31,11 +36,14 @@ def reachable(edges: DataFrame, starts: DataFrame, max_rounds: int = 100_000) ->
     e = edges.select("src", "dst").distinct().repartition(parts, "src").checkpoint()
     visited = starts.select("id").distinct().checkpoint()
     frontier = visited
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         step = frontier.join(e, frontier["id"] == e["src"], "inner").select(F.col("dst").alias("id")).distinct()
-        new = step.join(visited, "id", "left_anti").checkpoint()
-        if new.isEmpty():
+        obs = Observation()
+        new = step.join(visited, "id", "left_anti").observe(obs, F.count(F.lit(1)).alias("n")).checkpoint()
+        if obs.get["n"] == 0:
             return visited
-        visited = visited.unionByName(new).checkpoint()
+        visited = visited.unionByName(new)
+        if round_no % COMPACT_EVERY == 0:
+            visited = visited.checkpoint()
         frontier = new
     raise TooManyRounds(f"reachability did not settle within {max_rounds} rounds")
