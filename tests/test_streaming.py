@@ -74,7 +74,7 @@ def test_upsert_over_batches_and_replays(spark, sf001, split_dir, scratch):
     jobs.wait(jobs.upsert(file_records(spark, split_dir, max_files=1), root, ckpt, available_now=True))
     expected = run_sql(sf001, feed.UPSERT_SQL)
     assert_same_rows(jobs.read_upserted(spark, root), expected)
-    assert len(keyed.committed_versions(spark, root)) == 2
+    assert len(keyed.latest_versions(spark, root)) == 2
     # Replaying the first file as a new batch, and an already committed batch id, change nothing.
     first = sorted(os.listdir(split_dir))[0]
     replay = jobs.upsert_rows(spark.read.schema(RECORD_DDL).parquet(os.path.join(split_dir, first)))

@@ -132,32 +132,42 @@ def euler_positions(tree: DataFrame, id_col: str = "node_id", parent_col: str =
     return out.unionByName(root_rows).checkpoint()
 
 
-def rank_in_groups(df: DataFrame, by: list[str], key: str, name: str = "rank") -> DataFrame:
-    """1-based rank by a unique non-negative integer ``key`` within each group, skew-safe.
-
-    Rows are ranked inside chunks of ``RANK_CHUNK`` consecutive key values,
-    and each chunk's offset is a running sum over per-chunk counts, so a huge
-    group is spread over many small sort tasks instead of one.
+def running_total(df: DataFrame, by: list[str], key: str, value: str, name: str,
+                  tie_order: list[str] = ()) -> DataFrame:
+    """Running sum of ``value`` within each group in order of a non-negative integer ``key``.
+
+    Rows are summed inside chunks of ``RANK_CHUNK`` consecutive key values and
+    each chunk adds the total of all earlier chunks of its group (itself a
+    running sum over one row per chunk), so a group holding a large share of
+    all rows is spread over many bounded sort tasks instead of one. Rows with
+    equal keys are ordered by ``tie_order``.
     """
     chunked = df.withColumn("__chunk", F.floor(F.col(key) / RANK_CHUNK))
-    counts = chunked.groupBy(*by, "__chunk").agg(F.count(F.lit(1)).alias("__n"))
+    totals = chunked.groupBy(*by, "__chunk").agg(F.sum(value).alias("__n"))
     before = F.sum("__n").over(Window.partitionBy(*by).orderBy("__chunk")
                                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select(*by, "__chunk", F.coalesce(before, F.lit(0)).alias("__off"))
-    within = F.row_number().over(Window.partitionBy(*by, "__chunk").orderBy(key))
-    ranked = chunked.withColumn("__rn", within).join(offsets, [*by, "__chunk"], "inner")
-    return ranked.withColumn(name, (F.col("__off") + F.col("__rn")).cast("long")).drop("__chunk", "__rn", "__off")
+    offsets = totals.select(*by, "__chunk", F.coalesce(before, F.lit(0)).alias("__off"))
+    within = F.sum(value).over(Window.partitionBy(*by, "__chunk").orderBy(key, *tie_order)
+                               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    summed = chunked.withColumn("__in", within).join(offsets, [*by, "__chunk"], "inner")
+    return summed.withColumn(name, (F.col("__off") + F.col("__in")).cast("long")).drop("__chunk", "__in", "__off")
+
+
+def rank_in_groups(df: DataFrame, by: list[str], key: str, name: str = "rank") -> DataFrame:
+    """1-based rank by a unique non-negative integer ``key`` within each group, skew-safe."""
+    return running_total(df.withColumn("__one", F.lit(1)), by, key, "__one", name).drop("__one")
 
 
 def breadth_first(positions: DataFrame) -> DataFrame:
     """Breadth-first position: all shallower nodes of the tree, then left-to-right within the level.
 
-    Within one level, left-to-right order is preorder order.
+    Within one level, left-to-right order is preorder order. Both the level
+    offsets (a running sum over levels) and the ranks inside a level are
+    chunked, so neither a very deep nor a very wide tree lands in one task.
     """
     per_level = positions.groupBy("root_id", "depth").agg(F.count(F.lit(1)).alias("n"))
-    shallower = F.sum("n").over(Window.partitionBy("root_id").orderBy("depth")
-                                .rowsBetween(Window.unboundedPreceding, -1))
-    level_off = per_level.select("root_id", "depth", F.coalesce(shallower, F.lit(0)).alias("level_off"))
+    level_off = running_total(per_level, ["root_id"], "depth", "n", "through").select(
+        "root_id", "depth", (F.col("through") - F.col("n")).alias("level_off"))
     ranked = rank_in_groups(positions, ["root_id", "depth"], "pre", "in_level")
     out = ranked.join(level_off, ["root_id", "depth"], "inner")
     return out.select("root_id", "id", "depth", (F.col("level_off") + F.col("in_level")).cast("long").alias("position"))
@@ -184,27 +194,31 @@ def level_max(positions: DataFrame, values: DataFrame, roots: DataFrame | None =
 def contains_value(positions: DataFrame, values: DataFrame, probes: DataFrame) -> DataFrame:
     """For each probe ``(start_id, target)``: does the subtree at ``start_id`` hold ``target``?
 
-    A subtree is the preorder interval [pre, pre + size). For each probe the
-    first node holding ``target`` at or after ``pre`` in its tree is found by
-    a forward-looking window over (tree, value) ordered by preorder; the probe
-    is a hit when that node lies inside the interval. Unknown starts give false.
+    A subtree is the preorder interval [lo, hi] = [pre, pre + size - 1]. Within
+    each (tree, value) the holders' preorder positions are counted with a
+    chunked running total; a probe asks for the count just before ``lo`` and the
+    count through ``hi``, and it is a hit when they differ. NULL values never
+    match; unknown starts give false. One output row per probe row.
     """
-    hits = positions.join(values.where(F.col("value").isNotNull()), "id", "inner").select(
-        "root_id", F.col("value").alias("v"), F.col("pre").alias("p"), F.lit(1).alias("is_hit"),
-        F.lit(None).cast("bigint").alias("start_id"), F.lit(None).cast("bigint").alias("target"),
-        F.lit(None).cast("long").alias("hi"))
-    p = probes.join(positions, probes["start_id"] == positions["id"], "left")
-    asks = p.where(F.col("id").isNotNull()).select(
-        "root_id", F.col("target").alias("v"), F.col("pre").alias("p"), F.lit(0).alias("is_hit"),
-        "start_id", "target", (F.col("pre") + F.col("size") - 1).alias("hi"))
-    both = hits.unionByName(asks)
-    ahead = Window.partitionBy("root_id", "v").orderBy("p", "is_hit").rowsBetween(Window.currentRow,
-                                                                                Window.unboundedFollowing)
-    nxt = F.min(F.when(F.col("is_hit") == 1, F.col("p"))).over(ahead)
-    answered = both.withColumn("next_hit", nxt).where(F.col("is_hit") == 0).select(
-        "start_id", "target", (F.coalesce(F.col("next_hit") <= F.col("hi"), F.lit(False))).alias("found"))
-    unknown = p.where(F.col("id").isNull()).select("start_id", "target", F.lit(False).alias("found"))
-    return answered.unionByName(unknown)
+    holders = positions.join(values.where(F.col("value").isNotNull()), "id", "inner").select(
+        "root_id", F.col("value").alias("v"), F.col("pre").alias("pos"), F.lit(1).alias("kind"),
+        F.lit(1).alias("w"), F.lit(None).cast("bigint").alias("start_id"),
+        F.lit(None).cast("bigint").alias("target"))
+    asked = probes.select("start_id", "target").distinct()
+    known = asked.join(positions, asked["start_id"] == positions["id"], "inner")
+    # Query points weigh nothing; at an equal position the "before lo" point
+    # sorts ahead of holders and the "through hi" point after them.
+    lo = known.select("root_id", F.col("target").alias("v"), F.col("pre").alias("pos"), F.lit(0).alias("kind"),
+                      F.lit(0).alias("w"), "start_id", "target")
+    hi = known.select("root_id", F.col("target").alias("v"), (F.col("pre") + F.col("size") - 1).alias("pos"),
+                      F.lit(2).alias("kind"), F.lit(0).alias("w"), "start_id", "target")
+    counted = running_total(holders.unionByName(lo).unionByName(hi), ["root_id", "v"], "pos", "w", "upto",
+                            tie_order=["kind"])
+    answers = counted.where(F.col("kind") != 1).groupBy("start_id", "target").agg(
+        (F.max(F.when(F.col("kind") == 2, F.col("upto")))
+         > F.max(F.when(F.col("kind") == 0, F.col("upto")))).alias("found"))
+    out = probes.join(answers, ["start_id", "target"], "left")
+    return out.select("start_id", "target", F.coalesce(F.col("found"), F.lit(False)).alias("found"))
 
 
 def ancestor_jumps(tree: DataFrame, positions: DataFrame, id_col: str = "node_id", parent_col: str = "parent_id",

@@ -168,13 +168,16 @@ def load_years(spark: SparkSession, typed: DataFrame, table: str,
                lo: int = FIRST_YEAR, hi: int = LAST_YEAR) -> None:
     """Replace ``table``'s partitions with the typed rows of ``lo``..``hi``, each routed by its own yr.
 
-    Rows are clustered by year before the write so each task writes few files.
+    There is no shuffle by year: a year can hold a tenth of all rows, which
+    would land in one task. Each task writes one file per year it holds (the
+    writer sorts its rows by partition value), so file counts stay at
+    tasks x years and the write is as parallel as the scan.
     """
     create_year_table(spark, table)
     rows = in_years(typed, lo, hi)
     ordered = rows.select(*[c for c in TYPED_COLUMNS if c != "yr"], "yr")
     spark.sql(f"TRUNCATE TABLE {table}")
-    ordered.repartition("yr").write.insertInto(table, overwrite=True)
+    ordered.write.insertInto(table, overwrite=True)
 
 
 def read_years(spark: SparkSession, table: str) -> DataFrame:

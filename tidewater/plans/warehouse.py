@@ -36,7 +36,8 @@ def list_catalog(spark: SparkSession, data_dir: str, db: str | None = None) -> D
         listed = spark.sql("SHOW TABLES")
     finally:
         spark.sql(f"USE {previous}")
-    return listed.select(F.col("tableName").alias("table_name"), F.col("isTemporary").alias("is_temporary"))
+    own = listed.where(~F.col("isTemporary"))
+    return own.select(F.col("tableName").alias("table_name"), F.col("isTemporary").alias("is_temporary"))
 
 
 def describe(spark: SparkSession, table: str) -> DataFrame:
@@ -80,7 +81,7 @@ def partition_maintenance(spark: SparkSession, typed: DataFrame, table: str) ->
     typed.where(F.col("yr") == 2019).select(*data_cols).createOrReplaceTempView(view_2019)
     spark.sql(f"INSERT INTO {table} PARTITION (yr = 2019) SELECT * FROM {view_2019}")
     others = typed.where(F.col("yr").isin(2016, 2017, 2018, 2020)).select(*data_cols, "yr")
-    others.repartition("yr").write.insertInto(table)
+    others.write.insertInto(table)
     spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (yr = 2030)")
     spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (yr = 2016)")
     spark.catalog.dropTempView(view_2019)

@@ -40,13 +40,18 @@ def _manifest(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def committed_versions(spark: SparkSession, root: str) -> dict[int, list[int]]:
-    """bucket -> committed versions, newest first (at most a few entries per bucket are read)."""
+def latest_versions(spark: SparkSession, root: str) -> dict[int, int]:
+    """bucket -> newest committed version (one row per bucket reaches the driver)."""
     manifest = _manifest(spark, root)
     if manifest is None:
         return {}
-    rows = manifest.groupBy("bucket").agg(F.sort_array(F.collect_set("version"), False).alias("v")).collect()
-    return {r.bucket: list(r.v) for r in rows}
+    rows = manifest.groupBy("bucket").agg(F.max("version").alias("v")).collect()
+    return {r.bucket: r.v for r in rows}
+
+
+def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    manifest = _manifest(spark, root)
+    return manifest is not None and not manifest.where(F.col("version") == batch_id).isEmpty()
 
 
 def _version_path(root: str, bucket: int, version: int) -> str:
@@ -55,7 +60,7 @@ def _version_path(root: str, bucket: int, version: int) -> str:
 
 def read_keyed(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     """The table's current rows: each bucket's newest committed version, version column hidden."""
-    latest = {b: vs[0] for b, vs in committed_versions(spark, root).items()}
+    latest = latest_versions(spark, root)
     if not latest:
         if schema is None:
             raise ValueError(f"no committed version under {root}")
@@ -79,16 +84,16 @@ def upsert_batch(spark: SparkSession, rows: DataFrame, root: str, key: str, vers
     ``version`` orders competing rows of one key (highest wins); a NULL part
     sorts lowest.
     """
-    committed = committed_versions(spark, root)
-    if any(batch_id in vs for vs in committed.values()):
+    if is_committed(spark, root, batch_id):
         return
+    committed = latest_versions(spark, root)
     incoming = rows.withColumn(VERSION, F.struct(*version)).withColumn(BUCKET, bucket_of(key, buckets))
     # The set of touched buckets is bounded by the bucket count.
     touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
     if not touched:
         return
     merged = incoming.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-    current = [_version_path(root, b, committed[b][0]) for b in touched if b in committed]
+    current = [_version_path(root, b, committed[b]) for b in touched if b in committed]
     if current:
         merged = spark.read.parquet(*current).select(*merged.columns).unionByName(merged)
     result = newest_per_key(merged, key).withColumn(BUCKET, bucket_of(key, buckets))

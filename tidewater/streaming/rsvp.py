@@ -42,21 +42,34 @@ def payload_text(value: Column | str = "value") -> Column:
     return col.cast("string")
 
 
+CORRUPT = "__corrupt"
+
+
 def parses(text: Column) -> Column:
     """True when the text is one JSON object."""
     return F.json_object_keys(text).isNotNull()
 
 
-def parse_payload(text: Column, schema: str = PAYLOAD_DDL) -> Column:
-    """The payload struct, or NULL when the text is not one JSON object."""
-    return F.when(parses(text), F.from_json(text, schema))
+def _parsed_with_flag(text: Column, schema: str) -> Column:
+    # The parser keeps the raw text of anything it could not read fully; only
+    # those (rare) rows need a second look to tell a complete object with an
+    # odd field from text that is not an object at all.
+    return F.from_json(text, f"{schema}, {CORRUPT} string", {"columnNameOfCorruptRecord": CORRUPT})
 
 
 def decode(records: DataFrame, keep: tuple[str, ...] = (), schema: str = PAYLOAD_DDL) -> DataFrame:
-    """Records to payload columns (plus any record columns named in ``keep``)."""
+    """Records to payload columns plus ``__ok`` (the payload parsed), with any ``keep`` columns.
+
+    Each payload is parsed once; text the parser flags is checked for being a
+    JSON object, so complete objects keep the fields that fit the schema while
+    truncated, empty or non-object text gives NULL in every payload column.
+    """
     text = payload_text()
-    parsed = records.select(*keep, parse_payload(text, schema).alias("__p"), parses(text).alias("__ok"))
-    return parsed.select(*keep, "__ok", *[F.col(f"__p.`{c}`").alias(c) for c in PAYLOAD_COLUMNS])
+    parsed = records.select(*keep, text.alias("__text"), _parsed_with_flag(text, schema).alias("__p"))
+    ok = F.col("__p").isNotNull() & (F.col(f"__p.{CORRUPT}").isNull() | parses(F.col("__text")))
+    flagged = parsed.select(*keep, "__p", ok.alias("__ok"))
+    return flagged.select(*keep, "__ok", *[F.when(F.col("__ok"), F.col(f"__p.`{c}`")).alias(c)
+                                          for c in PAYLOAD_COLUMNS])
 
 
 def flatten(decoded: DataFrame) -> DataFrame:
