@@ -48,10 +48,10 @@ def closures_by_year(banks: DataFrame, pivot: int = 2049) -> DataFrame:
 
 
 def write_quoted_csv(banks: DataFrame, path: str) -> None:
-    """Quoted CSV with a header line; commas inside fields stay inside quotes and
-    leading or trailing spaces are kept."""
+    """Quoted CSV with a header line; commas inside fields stay inside quotes, quotes
+    are doubled, and leading or trailing spaces are kept. Empty text reads back as NULL."""
     (banks.select(*RAW_COLUMNS).write.mode("overwrite")
-     .option("header", True).option("quoteAll", True)
+     .option("header", True).option("quoteAll", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
