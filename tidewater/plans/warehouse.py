@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.plans import crime
 from tidewater.session import unique_name, work_database, work_dir
+from tidewater.sources import files
 from tidewater.tables import PROJECT_TABLES, read_table, table_path
 
 
@@ -59,6 +60,19 @@ def run_list_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_catalog(spark, data_dir)
 
 
+def all_but(df: DataFrame, column: str):
+    """Every column except one, chosen by a regular expression over the names."""
+    return df.colRegex(f"`^(?!{column}$).*`")
+
+
+def load_files(spark: SparkSession, table: str, path: str, fmt: str = "parquet", **options) -> None:
+    """Append the rows of the files at ``path`` to ``table``, by position, leaving the files in place."""
+    reader = spark.read.format(files.AVRO if fmt == "avro" else fmt)
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    reader.schema(spark.table(table).schema).load(path).write.insertInto(table)
+
+
 def partition_counts(spark: SparkSession, table: str) -> DataFrame:
     """Every listed partition of a ``yr``-partitioned table with its row count (0 when empty)."""
     listed = spark.sql(f"SHOW PARTITIONS {table}").select(
@@ -78,7 +92,8 @@ def partition_maintenance(spark: SparkSession, typed: DataFrame, table: str) ->
     spark.sql(f"TRUNCATE TABLE {table}")
     data_cols = [c for c in crime.TYPED_COLUMNS if c != "yr"]
     view_2019 = unique_name("crimes_2019")
-    typed.where(F.col("yr") == 2019).select(*data_cols).createOrReplaceTempView(view_2019)
+    in_2019 = typed.where(F.col("yr") == 2019)
+    in_2019.select(all_but(in_2019, "yr")).createOrReplaceTempView(view_2019)
     spark.sql(f"INSERT INTO {table} PARTITION (yr = 2019) SELECT * FROM {view_2019}")
     others = typed.where(F.col("yr").isin(2016, 2017, 2018, 2020)).select(*data_cols, "yr")
     others.write.insertInto(table)

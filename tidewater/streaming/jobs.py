@@ -94,6 +94,13 @@ def tail(records: DataFrame) -> DataFrame:
                           F.col("value").cast("string").alias("value"))
 
 
+def show_tail(records: DataFrame, checkpoint: str, truncate: bool = False, name: str | None = None,
+              trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Print each batch of :func:`tail` rows to the driver's console (for watching a feed)."""
+    writer = tail(records).writeStream.format("console").option("truncate", truncate).outputMode("append")
+    return _start(writer, checkpoint, name, trigger, available_now)
+
+
 def publish(records: DataFrame, checkpoint: str, path: str | None = None, servers: str | None = None,
             topic: str | None = None, name: str | None = None, trigger: str | None = None,
             available_now: bool = False) -> StreamingQuery:
