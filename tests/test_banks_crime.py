@@ -55,3 +55,20 @@ def test_year_table_prunes_partitions(spark, sf001):
     df = crime.run_load_years(spark, sf001)
     plan = df.where(F.col("yr") == 2018)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "yr" in plan
+
+
+def test_times_read_as_utc_in_any_session_zone(spark, sf001):
+    from tidewater.plans import retail
+    before = spark.conf.get("spark.sql.session.timeZone")
+    expected_crime = crime.run_load_typed(spark, sf001).select(F.unix_seconds("date")).collect()
+    expected_days = retail.run_daily_orders(spark, sf001).collect()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        raw = spark.read.parquet(f"{sf001}/crime_reports.parquet")
+        got = crime.typed_utc(spark, raw).select(F.unix_seconds("date")).collect()
+        assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
+        assert got == expected_crime
+        days = retail.daily_orders(spark.read.parquet(f"{sf001}/shop_orders.parquet")).collect()
+        assert [tuple(r) for r in days] == [tuple(r) for r in expected_days]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import to_flag, to_number, to_timestamp_or_null
 from tidewater.operators.ranking import extreme_rows, share, top_k, top_k_per_group
-from tidewater.session import work_database, work_dir
+from tidewater.session import utc, work_database, work_dir
 from tidewater.tables import read_table
 
 TYPED_COLUMNS = (
@@ -114,8 +114,14 @@ def lowest_arrest_ratio(crimes: DataFrame) -> DataFrame:
 
 # Runners.
 
+def typed_utc(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """:func:`load_typed` with the export's wall-clock times read as UTC."""
+    with utc(spark):
+        return load_typed(raw)
+
+
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_typed(read_table(spark, data_dir, "crime_reports"))
+    return typed_utc(spark, read_table(spark, data_dir, "crime_reports"))
 
 
 def _years(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def describe(spark: SparkSession, table: str) -> DataFrame:
 def run_describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed crime table, register it in the catalog and describe it."""
     db = work_database(spark, "crime_describe")
-    typed = crime.load_typed(read_table(spark, data_dir, "crime_reports"))
+    typed = crime.typed_utc(spark, read_table(spark, data_dir, "crime_reports"))
     typed.write.mode("overwrite").format("parquet").saveAsTable(f"{db}.crimes")
     return describe(spark, f"{db}.crimes")
 
@@ -105,7 +105,7 @@ def partition_maintenance(spark: SparkSession, typed: DataFrame, table: str) ->
 
 def run_partition_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     db = work_database(spark, "crime_parts")
-    typed = crime.load_typed(read_table(spark, data_dir, "crime_reports"))
+    typed = crime.typed_utc(spark, read_table(spark, data_dir, "crime_reports"))
     return partition_maintenance(spark, typed, f"{db}.crimes_by_year")
 
 
@@ -118,7 +118,7 @@ def warehouse_flow(spark: SparkSession, raw_location: str, db: str, k: int = 10)
     4. the top types per year, read through a partition filter.
     """
     spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.crimes_raw USING parquet LOCATION '{raw_location}'")
-    typed = crime.load_typed(spark.table(f"{db}.crimes_raw"))
+    typed = crime.typed_utc(spark, spark.table(f"{db}.crimes_raw"))
     typed.write.mode("overwrite").format("parquet").saveAsTable(f"{db}.crimes_typed")
     crime.load_years(spark, spark.table(f"{db}.crimes_typed"), f"{db}.crimes_by_year")
     years = spark.table(f"{db}.crimes_by_year").where(F.col("yr").between(crime.FIRST_YEAR, crime.LAST_YEAR))

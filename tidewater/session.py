@@ -8,6 +8,7 @@ Only a local-mode session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
 import uuid
@@ -92,3 +93,19 @@ def work_database(spark: SparkSession, label: str) -> str:
     location = work_dir(spark, f"{label}-db")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
     return name
+
+
+@contextlib.contextmanager
+def utc(spark: SparkSession):
+    """Analyze the DataFrames built inside the block with the session time zone set to UTC.
+
+    Time-zone-aware expressions take their zone when a DataFrame is built, so
+    plans built here read and print wall-clock times as UTC however the
+    session is configured afterwards; the caller's setting is restored.
+    """
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
