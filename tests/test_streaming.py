@@ -71,10 +71,13 @@ def test_parquet_and_replay_agree_with_batch_parse(spark, sf001, split_dir, scra
 
 def test_upsert_over_batches_and_replays(spark, sf001, split_dir, scratch):
     root, ckpt = f"{scratch}/table", f"{scratch}/ckpt"
-    jobs.wait(jobs.upsert(file_records(spark, split_dir, max_files=1), root, ckpt, available_now=True))
+    jobs.wait(jobs.upsert(file_records(spark, split_dir, max_files=1), root, ckpt, compact_every=3,
+                          available_now=True))
     expected = run_sql(sf001, feed.UPSERT_SQL)
     assert_same_rows(jobs.read_upserted(spark, root), expected)
-    assert len(keyed.latest_versions(spark, root)) == 2
+    base, deltas = keyed.table_state(spark, root)
+    assert base == 2 and deltas == [3]
+    assert {"__bucket=0", "__bucket=1"} <= set(os.listdir(f"{root}/base/v=2"))
     # Replaying the first file as a new batch, and an already committed batch id, change nothing.
     first = sorted(os.listdir(split_dir))[0]
     replay = jobs.upsert_rows(spark.read.schema(RECORD_DDL).parquet(os.path.join(split_dir, first)))
@@ -93,7 +96,7 @@ def test_older_version_arriving_later_loses(spark, scratch):
     root = f"{scratch}/t"
     for i, b in enumerate([batch1, batch2]):
         keyed.upsert_batch(spark, jobs.upsert_rows(b), root, "rsvp_id", jobs.upsert_version(), 2, i)
-    rows = keyed.read_keyed(spark, root).collect()
+    rows = keyed.read_keyed(spark, root, "rsvp_id").collect()
     assert len(rows) == 1 and rows[0]["__mtime"] == 200
 
 

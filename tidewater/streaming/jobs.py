@@ -196,16 +196,21 @@ def upsert_version() -> tuple:
     )
 
 
-def upsert(records: DataFrame, root: str, checkpoint: str, buckets: int = 2, name: str | None = None,
-           trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
-    """Keep one flat row per ``rsvp_id``; the highest (mtime, partition, offset) wins."""
+def upsert(records: DataFrame, root: str, checkpoint: str, buckets: int = 2, compact_every: int = 8,
+           name: str | None = None, trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Keep one flat row per ``rsvp_id``; the highest (mtime, partition, offset) wins.
+
+    Each trigger writes one bucketed delta of its own rows; every
+    ``compact_every`` triggers the deltas are folded into a new base.
+    """
     rows = upsert_rows(records)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # The batch is read twice (touched buckets, then the merge); keep it once.
         batch.persist()
         try:
-            keyed.upsert_batch(batch.sparkSession, batch, root, "rsvp_id", upsert_version(), buckets, batch_id)
+            keyed.upsert_batch(batch.sparkSession, batch, root, "rsvp_id", upsert_version(), buckets, batch_id,
+                               compact_every)
         finally:
             batch.unpersist()
 
@@ -215,7 +220,7 @@ def upsert(records: DataFrame, root: str, checkpoint: str, buckets: int = 2, nam
 
 def read_upserted(spark: SparkSession, root: str) -> DataFrame:
     """The keyed RSVP table's current rows in their nine flat columns."""
-    df = keyed.read_keyed(spark, root, schema=FLAT_DDL)
+    df = keyed.read_keyed(spark, root, "rsvp_id", schema=FLAT_DDL)
     return df.select(*[c for c, _ in rsvp.FLAT_FIELDS])
 
 

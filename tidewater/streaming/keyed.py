@@ -1,23 +1,29 @@
 """A keyed table kept by upserts from a stream, on plain Parquet files.
 
-Rows are hash-split into ``buckets`` by key. Every micro-batch rewrites only
-the buckets it touches: it reads each touched bucket's current version, adds
-the batch's rows, keeps the row with the highest version per key and writes
-the result as a new version folder. Files are never overwritten while they
-can be read: a version becomes visible only when a line naming it is added to
-the manifest after its files are complete. Because the winner per key is the
-highest version, replaying a batch (or the whole input) changes nothing, and a
-batch id already in the manifest is skipped outright.
+Each micro-batch writes only its own rows, reduced to the newest per key and
+hash-split into ``buckets`` by key, as a *delta*; its cost follows the batch,
+not the table. The table's content is the newest row per key over the latest
+*base* (a compacted snapshot, also split into buckets) and the deltas written
+after it. Every ``compact_every`` deltas a compaction folds them into a new
+base, so reads stay bounded. Nothing is overwritten while it can be read: a
+delta or base becomes visible only when a line naming it is appended to the
+manifest after its files are complete.
+
+Because the winner per key is the row with the highest version, replaying a
+batch (or the whole input) changes nothing; a batch id already in the
+manifest is skipped outright.
 
 Layout::
 
-    root/v=<batch id>/__bucket=<b>/part-*.parquet   one version of bucket b
-    root/_manifest/*.json                           committed (bucket, version) pairs
+    root/delta/b=<batch id>/__bucket=<k>/part-*.parquet
+    root/base/v=<batch id>/__bucket=<k>/part-*.parquet
+    root/_manifest/*.json          lines {"kind": "delta"|"base", "id": batch id}
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +31,7 @@ from pyspark.sql import functions as F
 
 VERSION = "__version"
 BUCKET = "__bucket"
-MANIFEST_DDL = "bucket int, version bigint"
+MANIFEST_DDL = "kind string, id bigint"
 
 
 def bucket_of(key: str, buckets: int) -> Column:
@@ -40,45 +46,72 @@ def _manifest(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def latest_versions(spark: SparkSession, root: str) -> dict[int, int]:
-    """bucket -> newest committed version (one row per bucket reaches the driver)."""
+def _mark(spark: SparkSession, root: str, kind: str, batch_id: int) -> None:
+    spark.createDataFrame([(kind, batch_id)], MANIFEST_DDL).coalesce(1).write.mode("append").json(
+        f"{root}/_manifest")
+
+
+def table_state(spark: SparkSession, root: str) -> tuple[int | None, list[int]]:
+    """The latest base id and the ids of the deltas written after it.
+
+    At most ``compact_every`` delta ids (plus one base id) reach the driver.
+    """
     manifest = _manifest(spark, root)
     if manifest is None:
-        return {}
-    rows = manifest.groupBy("bucket").agg(F.max("version").alias("v")).collect()
-    return {r.bucket: r.v for r in rows}
+        return None, []
+    base = manifest.where(F.col("kind") == "base").agg(F.max("id")).first()[0]
+    deltas = manifest.where(F.col("kind") == "delta")
+    if base is not None:
+        deltas = deltas.where(F.col("id") > base)
+    ids = sorted(r[0] for r in deltas.select("id").distinct().collect())
+    return base, ids
 
 
 def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
     manifest = _manifest(spark, root)
-    return manifest is not None and not manifest.where(F.col("version") == batch_id).isEmpty()
+    return manifest is not None and not manifest.where(F.col("id") == batch_id).isEmpty()
 
 
-def _version_path(root: str, bucket: int, version: int) -> str:
-    return f"{root}/v={version}/{BUCKET}={bucket}"
+def newest_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key: the one with the highest version."""
+    cols = [c for c in rows.columns if c != key]
+    best = rows.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(VERSION)).alias("__row"))
+    return best.select(key, *[F.col(f"__row.`{c}`").alias(c) for c in cols])
 
 
-def read_keyed(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
-    """The table's current rows: each bucket's newest committed version, version column hidden."""
-    latest = latest_versions(spark, root)
-    if not latest:
+def _versioned(spark: SparkSession, root: str, key: str) -> DataFrame | None:
+    """Newest row per key, version column kept, over the base and later deltas."""
+    base, deltas = table_state(spark, root)
+    paths = ([f"{root}/base/v={base}"] if base is not None else []) + [f"{root}/delta/b={d}" for d in deltas]
+    if not paths:
+        return None
+    # Base and deltas sit under different roots, so each is read on its own.
+    parts = [spark.read.parquet(p).drop(BUCKET) for p in paths]
+    return newest_per_key(reduce(DataFrame.unionByName, parts), key)
+
+
+def read_keyed(spark: SparkSession, root: str, key: str, schema: str | None = None) -> DataFrame:
+    """The table's current rows, version column hidden."""
+    current = _versioned(spark, root, key)
+    if current is None:
         if schema is None:
-            raise ValueError(f"no committed version under {root}")
+            raise ValueError(f"no committed data under {root}")
         return spark.createDataFrame([], schema)
-    paths = [_version_path(root, b, v) for b, v in sorted(latest.items())]
-    df = spark.read.parquet(*paths)
-    return df.drop(VERSION)
+    return current.drop(VERSION)
 
 
-def newest_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """One row per key: the one with the highest version."""
-    cols = [c for c in rows.columns if c != key]
-    best = rows.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(VERSION)).alias("__row"))
-    return best.select(key, *[F.col(f"__row.`{c}`").alias(c) for c in cols])
+def compact(spark: SparkSession, root: str, key: str, buckets: int, batch_id: int) -> None:
+    """Fold the current base and its deltas into a new base named after ``batch_id``."""
+    current = _versioned(spark, root, key)
+    if current is None:
+        return
+    out = current.withColumn(BUCKET, bucket_of(key, buckets))
+    out.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{root}/base/v={batch_id}")
+    _mark(spark, root, "base", batch_id)
 
 
 def upsert_batch(spark: SparkSession, rows: DataFrame, root: str, key: str, version: Sequence[Column],
-                 buckets: int, batch_id: int) -> None:
+                 buckets: int, batch_id: int, compact_every: int = 8) -> None:
     """Merge one batch of rows into the table under ``root``.
 
     ``version`` orders competing rows of one key (highest wins); a NULL part
@@ -86,17 +119,10 @@ def upsert_batch(spark: SparkSession, rows: DataFrame, root: str, key: str, vers
     """
     if is_committed(spark, root, batch_id):
         return
-    committed = latest_versions(spark, root)
-    incoming = rows.withColumn(VERSION, F.struct(*version)).withColumn(BUCKET, bucket_of(key, buckets))
-    # The set of touched buckets is bounded by the bucket count.
-    touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
-    if not touched:
-        return
-    merged = incoming.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-    current = [_version_path(root, b, committed[b]) for b in touched if b in committed]
-    if current:
-        merged = spark.read.parquet(*current).select(*merged.columns).unionByName(merged)
-    result = newest_per_key(merged, key).withColumn(BUCKET, bucket_of(key, buckets))
-    result.select(*merged.columns, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{root}/v={batch_id}")
-    marks = spark.createDataFrame([(b, batch_id) for b in touched], MANIFEST_DDL)
-    marks.coalesce(1).write.mode("append").json(f"{root}/_manifest")
+    incoming = newest_per_key(rows.withColumn(VERSION, F.struct(*version)), key)
+    delta = incoming.withColumn(BUCKET, bucket_of(key, buckets))
+    delta.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{root}/delta/b={batch_id}")
+    _mark(spark, root, "delta", batch_id)
+    _, pending = table_state(spark, root)
+    if len(pending) >= compact_every:
+        compact(spark, root, key, buckets, batch_id)
