@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.chains import jump_to_end
-from tidewater.session import checkpoint_root
+from tidewater.session import checkpoint_root, materialize
 
 # Ranks inside one (tree, level) group are taken within chunks of this many
 # preorder positions, so no single task ever sorts more than this many rows.
@@ -226,7 +226,7 @@ def ancestor_jumps(tree: DataFrame, positions: DataFrame, id_col: str = "node_id
     """Tables of 2^k-th ancestors, k = 0..levels-1: ``(id, anc, anc_pre, anc_size)`` each.
 
     Built by doubling (the 2^k-th ancestor is the 2^(k-1)-th ancestor's
-    2^(k-1)-th ancestor), one join and checkpoint per level.
+    2^(k-1)-th ancestor), one join per level, each level written out once.
     """
     if levels is None:
         deepest = positions.agg(F.max("depth")).first()[0] or 0
@@ -234,11 +234,14 @@ def ancestor_jumps(tree: DataFrame, positions: DataFrame, id_col: str = "node_id
     info = positions.select(F.col("id").alias("a_id"), F.col("pre").alias("anc_pre"), F.col("size").alias("anc_size"))
     j = tree.select(F.col(id_col).alias("id"), F.col(parent_col).alias("anc")).where(F.col("anc").isNotNull())
     tables = []
-    for _ in range(levels):
-        with_info = j.join(info, j["anc"] == info["a_id"], "inner").drop("a_id").checkpoint()
+    for level in range(levels):
+        with_info = materialize(j.join(info, j["anc"] == info["a_id"], "inner").drop("a_id"), "ancestor-jumps")
         tables.append(with_info)
-        nxt = j.alias("x").join(j.alias("y"), F.col("x.anc") == F.col("y.id"), "inner")
-        j = nxt.select(F.col("x.id").alias("id"), F.col("y.anc").alias("anc"))
+        if level + 1 < levels:
+            # The next level doubles the checkpointed one, so plans never nest.
+            x = with_info.select("id", "anc")
+            y = with_info.select(F.col("id").alias("y_id"), F.col("anc").alias("y_anc"))
+            j = x.join(y, x["anc"] == y["y_id"], "inner").select("id", F.col("y_anc").alias("anc"))
     return tables
 
 
@@ -264,11 +267,12 @@ def common_ancestor(positions: DataFrame, jumps: list[DataFrame], pairs: DataFra
     done = q.where(~F.col("same") | holds_b("x_pre", "x_size")).select(
         "a", "b", F.when(F.col("same"), F.col("x")).alias("ancestor_id"))
     climbing = q.where(F.col("same") & ~holds_b("x_pre", "x_size")).select("a", "b", "pre_b", "x")
-    for table in reversed(jumps):
+    for step_no, table in enumerate(reversed(jumps), start=1):
         t = table.select(F.col("id").alias("t_id"), "anc", "anc_pre", "anc_size")
         step = climbing.join(t, climbing["x"] == t["t_id"], "left")
         move = F.col("anc").isNotNull() & ~holds_b("anc_pre", "anc_size")
-        climbing = step.select("a", "b", "pre_b", F.when(move, F.col("anc")).otherwise(F.col("x")).alias("x")).checkpoint()
+        climbing = step.select("a", "b", "pre_b", F.when(move, F.col("anc")).otherwise(F.col("x")).alias("x"))
+        climbing = materialize(climbing, "ancestor-climb")
     parent = jumps[0].select(F.col("id").alias("t_id"), F.col("anc").alias("ancestor_id"))
     answered = climbing.join(parent, climbing["x"] == parent["t_id"], "left").select("a", "b", "ancestor_id")
     return done.unionByName(answered)

@@ -44,9 +44,12 @@ def contains(tree_nodes: DataFrame, probes: DataFrame) -> DataFrame:
     return trees.contains_value(positions(tree_nodes), _values(tree_nodes), probes)
 
 
-def common_ancestor(tree_nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Deepest common ancestor of each ``(a, b)`` pair, NULL across trees or for unknown nodes."""
-    pos = positions(tree_nodes)
+def common_ancestor(tree_nodes: DataFrame, pairs: DataFrame, pos: DataFrame | None = None) -> DataFrame:
+    """Deepest common ancestor of each ``(a, b)`` pair, NULL across trees or for unknown nodes.
+
+    ``pos`` may pass in positions already computed for ``tree_nodes``.
+    """
+    pos = positions(tree_nodes) if pos is None else pos
     jumps = trees.ancestor_jumps(tree_nodes, pos)
     return trees.common_ancestor(pos, jumps, pairs)
 
@@ -56,9 +59,8 @@ def every_node_probes(tree_nodes: DataFrame, target: int = 42) -> DataFrame:
     return tree_nodes.select(F.col("node_id").alias("start_id"), F.lit(target).cast("bigint").alias("target"))
 
 
-def pairs_with_largest_in_tree(tree_nodes: DataFrame) -> DataFrame:
-    """Every node paired with the largest node id of its own tree."""
-    pos = positions(tree_nodes)
+def pairs_with_largest_in_tree(pos: DataFrame) -> DataFrame:
+    """Every node paired with the largest node id of its own tree (from its positions)."""
     largest = pos.groupBy("root_id").agg(F.max("id").alias("b"))
     return pos.join(largest, "root_id", "inner").select(F.col("id").alias("a"), "b")
 
@@ -94,7 +96,8 @@ def run_contains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_common_ancestor(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return common_ancestor(t, pairs_with_largest_in_tree(t))
+    pos = positions(t)
+    return common_ancestor(t, pairs_with_largest_in_tree(pos), pos)
 
 
 # Reference answers in plain SQL over views named after the tables.

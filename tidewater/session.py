@@ -109,3 +109,15 @@ def utc(spark: SparkSession):
         yield
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def materialize(df, label: str):
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    Like ``checkpoint()`` this cuts the lineage and survives executor loss, and
+    the result is a plain file relation, so nothing of the old plan (such as
+    inferred constraints) is carried into loops that join a table with itself.
+    """
+    path = work_dir(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
