@@ -19,6 +19,7 @@ CASES = [
     (crime.run_arrest_ratio, crime.ARREST_RATIO_SQL),
     (crime.run_arrest_ratio_by_type, crime.ARREST_RATIO_BY_TYPE_SQL),
     (crime.run_lowest_arrest_ratio, crime.LOWEST_ARREST_RATIO_SQL),
+    (crime.run_arrest_ratio_by_district, crime.ARREST_RATIO_BY_DISTRICT_SQL),
 ]
 
 

@@ -17,6 +17,7 @@ CASES = [
     (hr.run_name_prefix, hr.NAME_PREFIX_SQL),
     (hr.run_top_paid, hr.TOP_PAID_SQL),
     (hr.run_total_income, hr.TOTAL_INCOME_SQL),
+    (hr.run_top_paid_per_dept, hr.TOP_PAID_PER_DEPT_SQL),
 ]
 
 

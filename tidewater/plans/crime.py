@@ -105,6 +105,11 @@ def arrest_ratio_by_type(crimes: DataFrame, keep_zero: bool = False) -> DataFram
     return _ratios(crimes, ["yr", "primary_type"], keep_zero)
 
 
+def arrest_ratio_by_district(crimes: DataFrame, keep_zero: bool = False) -> DataFrame:
+    """Share of crimes ending in arrest per (year, district), from the same single scan."""
+    return _ratios(crimes, ["yr", "district"], keep_zero)
+
+
 def lowest_arrest_ratio(crimes: DataFrame) -> DataFrame:
     """Each year's types with the lowest ratio above zero, ties kept."""
     ratios = arrest_ratio_by_type(crimes, keep_zero=False)
@@ -152,6 +157,10 @@ def run_arrest_ratio_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrest_ratio_by_type(_typed(spark, data_dir))
 
 
+def run_arrest_ratio_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrest_ratio_by_district(_typed(spark, data_dir))
+
+
 def run_lowest_arrest_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return lowest_arrest_ratio(_typed(spark, data_dir))
 
@@ -257,3 +266,9 @@ WITH r AS ({ARREST_RATIO_BY_TYPE_SQL})
 SELECT yr, primary_type AS type, ratio AS min_ratio FROM r
 WHERE ratio = (SELECT MIN(ratio) FROM r r2 WHERE r2.yr = r.yr)
 """
+
+ARREST_RATIO_BY_DISTRICT_SQL = f"""
+SELECT yr, district, SUM(CASE WHEN arrest THEN 1 ELSE 0 END) / COUNT(*) AS ratio
+FROM ({TYPED_SQL}) WHERE yr IS NOT NULL AND district IS NOT NULL
+GROUP BY yr, district HAVING SUM(CASE WHEN arrest THEN 1 ELSE 0 END) > 0
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.ranking import extreme_rows, top_k
+from tidewater.operators.ranking import extreme_rows, top_k, top_k_per_group
 from tidewater.tables import read_table
 
 
@@ -81,6 +81,19 @@ def top_paid(emp: DataFrame, k: int = 3) -> DataFrame:
     return top_k(paid, [F.col("sal").desc(), F.col("empno").asc()], k).select("name", "sal")
 
 
+def top_paid_per_dept(emp: DataFrame, dept: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` best-paid employees of each department, ties kept (rank with gaps).
+
+    The rank filter runs as a group limit before the shuffle, so each task
+    forwards at most the top rows of each department it holds; a department
+    with a third of all staff still sends only its leaders across the network.
+    """
+    paid = emp.where(F.col("sal").isNotNull() & F.col("deptno").isNotNull())
+    ranked = top_k_per_group(paid, ["deptno"], [F.col("sal").desc()], k, ties=True)
+    joined = ranked.join(dept, ranked["deptno"] == dept["dept_no"], "inner")
+    return joined.select("deptno", "dept_name", "name", "sal", F.col("rk").cast("int").alias("rk"))
+
+
 def total_income(emp: DataFrame) -> DataFrame:
     """Salary plus commission per employee, highest first; NULL if either is NULL."""
     out = emp.select("name", (F.col("sal") + F.col("comm")).alias("total_income"))
@@ -123,6 +136,10 @@ def run_top_paid(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_paid(read_table(spark, data_dir, "emp"))
 
 
+def run_top_paid_per_dept(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_paid_per_dept(*_load(spark, data_dir))
+
+
 def run_total_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return total_income(read_table(spark, data_dir, "emp"))
 
@@ -173,3 +190,10 @@ SELECT name, sal FROM emp WHERE sal IS NOT NULL ORDER BY sal DESC, empno ASC LIM
 TOTAL_INCOME_SQL = """
 SELECT name, sal + comm AS total_income FROM emp ORDER BY total_income DESC NULLS LAST
 """
+
+TOP_PAID_PER_DEPT_SQL = """
+SELECT deptno, dept_name, name, sal, rk FROM (
+  SELECT e.deptno, d.dept_name, e.name, e.sal,
+         CAST(RANK() OVER (PARTITION BY e.deptno ORDER BY e.sal DESC) AS INT) AS rk
+  FROM emp e JOIN dept d ON e.deptno = d.dept_no WHERE e.sal IS NOT NULL) WHERE rk <= 3
+"""
