@@ -98,7 +98,7 @@ def run_external_table_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(in_table, after)], "rows_in_table bigint, rows_after_drop bigint")
 
 
-# Reference answers in plain SQL over views named after the tables.
+# Expected answers in plain SQL over views named after the tables.
 
 _YEAR_SQL = """CASE WHEN try_strptime(trim(closing_date), '%d-%b-%y') IS NULL THEN NULL
      WHEN 2000 + CAST(right(trim(closing_date), 2) AS INT) > 2049

@@ -206,7 +206,7 @@ def run_load_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_years(spark, f"{db}.crimes_by_year")
 
 
-# Reference answers in plain SQL over views named after the tables.
+# Expected answers in plain SQL over views named after the tables.
 
 TYPED_SQL = """
 SELECT TRY_CAST(id AS BIGINT) AS id, case_number,

@@ -131,7 +131,7 @@ def run_text_count_matches(spark: SparkSession, data_dir: str, pattern: str = "a
     return text.count_matches(recs.select(rsvp.payload_text().alias("text")), "text", pattern)
 
 
-# Reference answers in plain SQL over views named after the tables.
+# Expected answers in plain SQL over views named after the tables.
 
 _TEXT = "decode(value)"
 

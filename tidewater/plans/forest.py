@@ -100,7 +100,7 @@ def run_common_ancestor(spark: SparkSession, data_dir: str) -> DataFrame:
     return common_ancestor(t, pairs_with_largest_in_tree(pos), pos)
 
 
-# Reference answers in plain SQL over views named after the tables.
+# Expected answers in plain SQL over views named after the tables.
 
 _PATHS = """
 WITH RECURSIVE t(root_id, id, depth, path) AS (

@@ -144,7 +144,7 @@ def run_total_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return total_income(read_table(spark, data_dir, "emp"))
 
 
-# Reference answers in plain SQL over views named after the tables.
+# Expected answers in plain SQL over views named after the tables.
 
 SALARY_BY_DEPT_SQL = """
 SELECT d.dept_no, d.dept_name, SUM(e.sal) AS total_salary

@@ -33,7 +33,7 @@ def run_level_max_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     return level_max_salary(read_table(spark, data_dir, "emp"))
 
 
-# Reference answers in plain SQL over views named after the tables.
+# Expected answers in plain SQL over views named after the tables.
 
 _CHAINS = """
 WITH RECURSIVE chain(empno, root_empno, depth) AS (

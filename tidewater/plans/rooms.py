@@ -46,7 +46,7 @@ def run_all_rooms_reachable(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_rooms_reachable(read_table(spark, data_dir, "room_keys"))
 
 
-# Reference answers in plain SQL over views named after the tables.
+# Expected answers in plain SQL over views named after the tables.
 
 _REACH = """
 WITH RECURSIVE keys AS (

@@ -130,7 +130,7 @@ def run_warehouse_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_flow(spark, table_path(data_dir, "crime_reports"), db)
 
 
-# Reference answers in plain SQL over views named after the tables.
+# Expected answers in plain SQL over views named after the tables.
 
 PARTITION_MAINTENANCE_SQL = """
 SELECT yr, row_count FROM (
