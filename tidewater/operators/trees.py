@@ -84,7 +84,8 @@ def euler_positions(tree: DataFrame, id_col: str = "node_id", parent_col: str =
     r = ranked.join(totals, "root", "inner")
     is_down = (F.col("arc") % 2) == 0
     node = F.floor(F.col("arc") / 2).cast("bigint")
-    # Inclusive prefix sums from suffix sums: prefix(arc) = total - suffix(arc) + own weight.
+    # Inclusive prefix sums from suffix sums: prefix(arc) = total - suffix(arc) + own weight,
+    # for down arcs (pd_), up arcs (pu_) and in-order emissions (pi_).
     pd_ = F.col("T") - F.col("wd") + F.when(is_down, 1).otherwise(0)
     pu_ = F.col("T") - F.col("wu") + F.when(is_down, 0).otherwise(1)
     pi_ = F.col("Ti") - F.col("wi") + F.col("wi_own")
@@ -129,7 +130,8 @@ def euler_positions(tree: DataFrame, id_col: str = "node_id", parent_col: str =
     cols = ["root_id", "id", "depth", "pre", "post", "size", "inorder"]
     out = non_root.select(*[F.col(c).cast("long").alias(c) if c != "depth" else F.col(c).cast("int") for c in cols])
     root_rows = root_rows.select(*[F.col(c).cast("long").alias(c) if c != "depth" else F.col(c).cast("int") for c in cols])
-    return out.unionByName(root_rows).checkpoint()
+    # Written out as a plain table: callers join positions with themselves.
+    return materialize(out.unionByName(root_rows), "tree-positions")
 
 
 def running_total(df: DataFrame, by: list[str], key: str, value: str, name: str,

@@ -206,13 +206,8 @@ def upsert(records: DataFrame, root: str, checkpoint: str, buckets: int = 2, com
     rows = upsert_rows(records)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (touched buckets, then the merge); keep it once.
-        batch.persist()
-        try:
-            keyed.upsert_batch(batch.sparkSession, batch, root, "rsvp_id", upsert_version(), buckets, batch_id,
-                               compact_every)
-        finally:
-            batch.unpersist()
+        keyed.upsert_batch(batch.sparkSession, batch, root, "rsvp_id", upsert_version(), buckets, batch_id,
+                           compact_every)
 
     writer = rows.writeStream.outputMode("append").foreachBatch(merge)
     return _start(writer, checkpoint, name, trigger, available_now)
