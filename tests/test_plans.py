@@ -61,3 +61,9 @@ def test_database_copy_is_snappy_parquet(spark, sf001):
     ingest.import_database(spark, db, root)
     names = os.listdir(local_path(f"{root}/shop_categories"))
     assert any(n.endswith(".snappy.parquet") for n in names)
+
+
+def test_per_department_top_earners_limit_before_the_shuffle(spark, sf001):
+    plan = _plan(hr.run_top_paid_per_dept(spark, sf001))
+    first_exchange = plan.index("Exchange")
+    assert "WindowGroupLimit" in plan[first_exchange:], plan
