@@ -88,3 +88,15 @@ def test_room_keys_cycles_and_bad_keys(spark):
     assert got == {10: True, 11: True, 12: True, 13: False, 20: True, 21: False}
     per = {r.building_id: (r.rooms, r.reached, r.all_reached) for r in rooms.all_rooms_reachable(df).collect()}
     assert per == {1: (4, 3, False), 2: (2, 1, False)}
+
+
+def test_inferred_schema_decodes_a_sample(spark, scratch):
+    # A made-up sample record: fields come back sorted by name, nested structs kept.
+    with open(f"{scratch}/sample.json", "w") as fh:
+        fh.write('{"rsvp_id": 3, "group": {"group_country": "de", "group_id": 7}, "mtime": 9}\n')
+    ddl = rsvp.infer_schema(spark, f"{scratch}/sample.json")
+    assert ddl.startswith("`group` struct<group_country:string,group_id:bigint>")
+    recs = spark.createDataFrame([(None, b'{"rsvp_id": 4, "mtime": 1, "guests": 2}', "t", 0, 0,
+                                   dt.datetime(2026, 5, 4), 0)], RECORD_DDL)
+    parsed = recs.select(F.from_json(F.col("value").cast("string"), ddl).alias("p")).select("p.*").first()
+    assert parsed.rsvp_id == 4 and "guests" not in parsed.asDict()

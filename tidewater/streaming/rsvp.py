@@ -8,7 +8,7 @@ that is truncated, empty or not an object gives NULL in every payload column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PAYLOAD_DDL = (
@@ -36,6 +36,16 @@ FLAT_FIELDS = (
 )
 
 
+def infer_schema(spark: SparkSession, sample_path: str) -> str:
+    """A payload schema inferred from sample JSON lines, as a DDL string.
+
+    For exploring a new feed only: fields the sample lacks are missing from the
+    result, so the jobs use the declared :data:`PAYLOAD_DDL`.
+    """
+    fields = spark.read.json(sample_path).schema.fields
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+
+
 def payload_text(value: Column | str = "value") -> Column:
     """The record value decoded as UTF-8 text."""
     col = F.col(value) if isinstance(value, str) else value
