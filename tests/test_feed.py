@@ -23,3 +23,22 @@ CASES = [
 def test_matches_sql(spark, request, which, run, sql):
     data_dir = request.getfixturevalue(which)
     assert_matches_sql(run(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_parquet_runners_equal_a_batch_parse(spark, request, which):
+    from tidewater.streaming import rsvp
+    data_dir = request.getfixturevalue(which)
+    batch = rsvp.decode(spark.read.parquet(f"{data_dir}/rsvp_records.parquet")).drop("__ok")
+    for run in (feed.run_to_parquet, feed.run_archive_replay):
+        got = run(spark, data_dir)
+        assert got.columns == list(rsvp.PAYLOAD_COLUMNS)
+        assert got.count() == batch.count()
+        assert got.exceptAll(batch).isEmpty() and batch.exceptAll(got).isEmpty()
+
+
+def test_append_counts_are_a_subset_of_complete_counts(spark, sf001):
+    appended = feed.run_volume_append(spark, sf001)
+    complete = feed.run_volume(spark, sf001)
+    assert appended.count() > 0
+    assert appended.exceptAll(complete).isEmpty()
