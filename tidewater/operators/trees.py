@@ -46,12 +46,13 @@ def euler_positions(tree: DataFrame, id_col: str = "node_id", parent_col: str =
     sib = Window.partitionBy("parent").orderBy(F.col("slot").asc_nulls_last(), "id")
     kids = kids.select("id", "parent", "slot", F.lead("id").over(sib).alias("next_sib"),
                        F.row_number().over(sib).alias("rn"))
-    first = kids.where(F.col("rn") == 1).select(F.col("parent").alias("fc_of"), F.col("id").alias("first_child"))
-    left = kids.where(F.col("slot") == 0).select(F.col("parent").alias("lc_of"), F.lit(True).alias("has_left"))
+    # Per parent: its first child in sibling order and whether it has a left child.
+    per_parent = kids.groupBy(F.col("parent").alias("of")).agg(
+        F.min_by("id", "rn").alias("first_child"), F.bool_or(F.col("slot") == 0).alias("has_left"))
+    left = per_parent.where(F.col("has_left")).select(F.col("of").alias("lc_of"))
     roots = nodes.where(F.col("parent").isNull()).select(F.col("id").alias("root_of_parent"))
 
-    info = (kids.join(first, kids["id"] == first["fc_of"], "left")
-            .join(left, kids["id"] == left["lc_of"], "left")
+    info = (kids.join(per_parent, kids["id"] == per_parent["of"], "left")
             .join(roots, kids["parent"] == roots["root_of_parent"], "left"))
     info = info.select("id", "parent", "slot", "next_sib", "first_child",
                        F.coalesce("has_left", F.lit(False)).alias("has_left"),
