@@ -18,8 +18,12 @@ from tidewater.tables import PROJECT_TABLES, read_table, table_path
 
 
 def register_file_tables(spark: SparkSession, db: str, data_dir: str, names=PROJECT_TABLES) -> None:
-    """Create ``db`` if absent and register each table over its own files (external tables)."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    """Create ``db`` if absent and register each table over its own files (external tables).
+
+    A new database gets its folder in this run's work area, not the process's
+    current directory.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{work_dir(spark, db)}'")
     for name in names:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{name} USING parquet LOCATION '{table_path(data_dir, name)}'")
 
