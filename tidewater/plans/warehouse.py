@@ -17,6 +17,27 @@ from tidewater.sources import files
 from tidewater.tables import PROJECT_TABLES, read_table, table_path
 
 
+def create_table(spark: SparkSession, name: str, ddl: str, fmt: str = "parquet",
+                 options: dict[str, str] | None = None, location: str | None = None,
+                 partitioned_by: tuple[str, ...] = ()) -> None:
+    """Create a table if it does not exist: managed, or external when ``location`` is given.
+
+    ``fmt`` is any Spark data source (``parquet``, ``avro``, ``csv`` for
+    delimited or quoted text, ``json``); ``options`` are its reader and writer
+    options, such as ``sep`` or ``quote``.
+    """
+    source = files.AVRO if fmt == "avro" else fmt
+    opts = ", ".join(f"'{k}' '{v}'" for k, v in (options or {}).items())
+    sql = f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {source}"
+    if opts:
+        sql += f" OPTIONS ({opts})"
+    if partitioned_by:
+        sql += f" PARTITIONED BY ({', '.join(partitioned_by)})"
+    if location:
+        sql += f" LOCATION '{location}'"
+    spark.sql(sql)
+
+
 def register_file_tables(spark: SparkSession, db: str, data_dir: str, names=PROJECT_TABLES) -> None:
     """Create ``db`` if absent and register each table over its own files (external tables).
 

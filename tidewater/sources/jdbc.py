@@ -51,6 +51,15 @@ def list_tables(spark: SparkSession, url: str, catalog_query: str,
     return [r[0] for r in rows]
 
 
+def import_all(spark: SparkSession, url: str, root: str, catalog_query: str, fmt: str = "parquet",
+               codec: str = "snappy", sep: str = "#", properties: Mapping[str, str] | None = None) -> list[str]:
+    """Copy every table the catalog query lists to ``root/<table>``; returns the table names."""
+    names = list_tables(spark, url, catalog_query, properties)
+    for name in names:
+        import_table(spark, url, name, f"{root}/{name}", fmt, codec, sep=sep, properties=properties)
+    return names
+
+
 def write_copy(df: DataFrame, target: str, fmt: str = "parquet", codec: str = "snappy", sep: str = "#") -> None:
     """The file forms an import can take."""
     if fmt == "parquet":
