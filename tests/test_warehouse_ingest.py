@@ -88,3 +88,12 @@ def test_create_tables_in_several_formats(spark, scratch):
     assert [r.partition for r in spark.sql(f"SHOW PARTITIONS {db}.yearly").collect()] == ["yr=2008"]
     spark.sql(f"DROP TABLE {db}.demo_text")
     assert any(f.startswith("part-") for f in os.listdir(f"{scratch}/text"))
+
+
+def test_file_profile_counts_each_file(spark, sf001, scratch):
+    df = spark.read.parquet(table_path(sf001, "shop_orders"))
+    df.repartition(3).write.parquet(f"{scratch}/three")
+    per_file = ingest.file_profile(spark.read.parquet(f"{scratch}/three")).collect()
+    assert len(per_file) == 3 and sum(r.row_count for r in per_file) == df.count()
+    for r in per_file:
+        assert r.file_bytes == os.path.getsize(r.file_path.replace("file:", ""))
