@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tidewater.operators.chains import jump_to_end
 
 
-def levels(nodes: DataFrame, id_col: str = "empno", parent_col: str = "mgr") -> DataFrame:
+def levels(nodes: DataFrame, id_col: str = "empno", parent_col: str = "mgr", max_rounds: int = 64) -> DataFrame:
     """``id, root, depth`` for every node: follow the parent while it exists in ``nodes``.
 
-    A parent that is not a node ends the chain like a NULL parent does. The
+    A parent that is not a node ends the chain like a NULL parent does; a cycle
+    raises :class:`~tidewater.operators.chains.ChainTooLong`. The
     existence check is a left join against the id column only, so a manager
     with a very wide span is a skewed key on one side, which adaptive
     execution splits.
@@ -19,5 +20,5 @@ def levels(nodes: DataFrame, id_col: str = "empno", parent_col: str = "mgr") ->
     ids = nodes.select(F.col(id_col).alias("__pid"))
     linked = nodes.select(id_col, parent_col).join(ids, F.col(parent_col) == F.col("__pid"), "left")
     chains = linked.select(F.col(id_col).alias("id"), F.col("__pid").alias("up"), F.lit(1).alias("w"))
-    ends = jump_to_end(chains, "id", "up", sums=["w"])
+    ends = jump_to_end(chains, "id", "up", sums=["w"], max_rounds=max_rounds)
     return ends.select(F.col("id").alias(id_col), F.col("end").alias("root"), (F.col("w") - 1).cast("int").alias("depth"))

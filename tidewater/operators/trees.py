@@ -38,6 +38,8 @@ def euler_positions(tree: DataFrame, id_col: str = "node_id", parent_col: str =
     """Per node: ``root_id, id, depth, pre, post, size, inorder`` (all positions 1-based).
 
     ``inorder`` treats slot 0 as the left child and any other slot (or none) as the right.
+    Arcs are numbered ``2 * id`` (down) and ``2 * id + 1`` (up), so ids must lie
+    within +-2^62. A node that no root reaches (a cycle) makes the ranking raise.
     """
     checkpoint_root(tree.sparkSession)
     nodes = _nodes(tree, id_col, parent_col, slot_col)
