@@ -51,25 +51,36 @@ def _mark(spark: SparkSession, root: str, kind: str, batch_id: int) -> None:
         f"{root}/_manifest")
 
 
-def table_state(spark: SparkSession, root: str) -> tuple[int | None, list[int]]:
-    """The latest base id and the ids of the deltas written after it.
+def _recent(spark: SparkSession, root: str, also: int | None = None) -> list[tuple[str, int]]:
+    """Manifest lines from the latest base on (plus any naming ``also``), in one small job.
 
-    At most ``compact_every`` delta ids (plus one base id) reach the driver.
+    At most ``compact_every`` deltas follow a base, so the lines that reach the
+    driver stay bounded however long the stream has run.
     """
     manifest = _manifest(spark, root)
     if manifest is None:
-        return None, []
-    base = manifest.where(F.col("kind") == "base").agg(F.max("id")).first()[0]
-    deltas = manifest.where(F.col("kind") == "delta")
-    if base is not None:
-        deltas = deltas.where(F.col("id") > base)
-    ids = sorted(r[0] for r in deltas.select("id").distinct().collect())
-    return base, ids
+        return []
+    latest_base = manifest.where(F.col("kind") == "base").select(F.max("id")).scalar()
+    keep = F.col("id") >= F.coalesce(latest_base, F.lit(-1))
+    if also is not None:
+        keep = keep | (F.col("id") == also)
+    return [(r.kind, r.id) for r in manifest.where(keep).distinct().collect()]
+
+
+def _state_of(lines: list[tuple[str, int]]) -> tuple[int | None, list[int]]:
+    bases = [i for k, i in lines if k == "base"]
+    base = max(bases) if bases else None
+    deltas = sorted({i for k, i in lines if k == "delta" and (base is None or i > base)})
+    return base, deltas
+
+
+def table_state(spark: SparkSession, root: str) -> tuple[int | None, list[int]]:
+    """The latest base id and the ids of the deltas written after it."""
+    return _state_of(_recent(spark, root))
 
 
 def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    manifest = _manifest(spark, root)
-    return manifest is not None and not manifest.where(F.col("id") == batch_id).isEmpty()
+    return any(i == batch_id for _, i in _recent(spark, root, also=batch_id))
 
 
 def newest_per_key(rows: DataFrame, key: str) -> DataFrame:
@@ -117,12 +128,13 @@ def upsert_batch(spark: SparkSession, rows: DataFrame, root: str, key: str, vers
     ``version`` orders competing rows of one key (highest wins); a NULL part
     sorts lowest.
     """
-    if is_committed(spark, root, batch_id):
+    lines = _recent(spark, root, also=batch_id)
+    if any(i == batch_id for _, i in lines):
         return
     incoming = newest_per_key(rows.withColumn(VERSION, F.struct(*version)), key)
     delta = incoming.withColumn(BUCKET, bucket_of(key, buckets))
     delta.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{root}/delta/b={batch_id}")
     _mark(spark, root, "delta", batch_id)
-    _, pending = table_state(spark, root)
+    _, pending = _state_of(lines + [("delta", batch_id)])
     if len(pending) >= compact_every:
         compact(spark, root, key, buckets, batch_id)
