@@ -17,7 +17,7 @@ Layout::
 
     root/delta/b=<batch id>/__bucket=<k>/part-*.parquet
     root/base/v=<batch id>/__bucket=<k>/part-*.parquet
-    root/_manifest/*.json          lines {"kind": "delta"|"base", "id": batch id}
+    root/_manifest/*.json          lines {"kind": "delta"|"base"|"empty", "id": batch id}
 """
 
 from __future__ import annotations
@@ -131,6 +131,10 @@ def upsert_batch(spark: SparkSession, rows: DataFrame, root: str, key: str, vers
     lines = _recent(spark, root, also=batch_id)
     if any(i == batch_id for _, i in lines):
         return
+    if rows.isEmpty():
+        # Nothing to write; the batch is still recorded so a replay is skipped.
+        _mark(spark, root, "empty", batch_id)
+        return
     incoming = newest_per_key(rows.withColumn(VERSION, F.struct(*version)), key)
     delta = incoming.withColumn(BUCKET, bucket_of(key, buckets))
     delta.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{root}/delta/b={batch_id}")
