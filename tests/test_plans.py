@@ -17,7 +17,7 @@ PURE_REPORTS = [
     hr.run_total_income, hr.run_top_paid_per_dept,
     retail.run_orders_in_month, retail.run_orders_with_quantity, retail.run_quantity_customers,
     retail.run_quantity_customer_names, retail.run_top_categories, retail.run_top_product_names,
-    retail.run_top_products_net,
+    retail.run_top_products_net, retail.run_customer_revenue,
     banks.run_top_states, banks.run_closures_by_year,
     crime.run_top_types_per_year, crime.run_top_districts, crime.run_top_types_per_district,
     crime.run_top_pairs, crime.run_arrest_ratio, crime.run_arrest_ratio_by_type,
