@@ -127,3 +127,28 @@ def test_complete_mode_counts_late_records(spark, sf001):
     got = feed.run_volume(spark, sf001)
     total = got.agg(F.sum("count")).first()[0]
     assert total == spark.read.parquet(f"{sf001}/rsvp_records.parquet").count()
+
+
+def test_publish_and_window_counts_resume_from_checkpoints(spark, sf001, split_dir, scratch):
+    src = f"{scratch}/incoming"
+    names = sorted(os.listdir(split_dir))
+    _move_in(split_dir, src, names[:2])
+    pub, pub_ckpt = f"{scratch}/published", f"{scratch}/pub_ckpt"
+    counts, counts_ckpt = f"{scratch}/counts", f"{scratch}/counts_ckpt"
+
+    def run_both():
+        jobs.wait(jobs.publish(file_records(spark, src, max_files=1), pub_ckpt, path=pub, available_now=True))
+        jobs.wait(jobs.write_complete(jobs.volume(file_records(spark, src, max_files=1)), counts, counts_ckpt,
+                                      order=("window_start",), available_now=True))
+
+    run_both()
+    _move_in(split_dir, src, names[2:])
+    run_both()
+    total = spark.read.parquet(f"{sf001}/rsvp_records.parquet")
+    published = spark.read.parquet(pub)
+    assert published.count() == total.count()
+    assert published.select("value").exceptAll(total.select("value")).isEmpty()
+    assert published.where(F.col("key").isNotNull()).isEmpty()
+    restored = jobs.read_complete(spark, counts)
+    assert restored.agg(F.sum("count")).first()[0] == total.count()
+    assert_same_rows(restored.select("window_start", "window_end", "count"), run_sql(sf001, feed.VOLUME_SQL))
