@@ -152,3 +152,14 @@ def test_publish_and_window_counts_resume_from_checkpoints(spark, sf001, split_d
     restored = jobs.read_complete(spark, counts)
     assert restored.agg(F.sum("count")).first()[0] == total.count()
     assert_same_rows(restored.select("window_start", "window_end", "count"), run_sql(sf001, feed.VOLUME_SQL))
+
+
+def test_upsert_resumes_without_loss(spark, sf001, split_dir, scratch):
+    src = f"{scratch}/incoming"
+    names = sorted(os.listdir(split_dir))
+    _move_in(split_dir, src, names[:1])
+    root, ckpt = f"{scratch}/table", f"{scratch}/ckpt"
+    jobs.wait(jobs.upsert(file_records(spark, src, max_files=1), root, ckpt, compact_every=2, available_now=True))
+    _move_in(split_dir, src, names[1:])
+    jobs.wait(jobs.upsert(file_records(spark, src, max_files=1), root, ckpt, compact_every=2, available_now=True))
+    assert_same_rows(jobs.read_upserted(spark, root), run_sql(sf001, feed.UPSERT_SQL))
