@@ -60,3 +60,30 @@ def test_chunked_running_total_matches_python(spark, keys):
         trees.RANK_CHUNK = old
     want = {(g, k): sum(k2 % 3 for g2, k2 in keys if g2 == g and k2 <= k) for g, k in keys}
     assert got == want
+
+
+DAYS = st.tuples(st.integers(1, 31), st.sampled_from(["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep",
+                                                        "Oct", "Nov", "Dec"]), st.integers(0, 99),
+                 st.sampled_from(["", " "]))
+
+
+@SETTINGS
+@given(dates=st.lists(DAYS, min_size=1, max_size=30))
+def test_two_digit_years_match_python(spark, dates):
+    import datetime as dt
+
+    from tidewater.functions.parsing import two_digit_year
+
+    texts = [f"{d}-{m}-{y:02d}{pad}" for d, m, y, pad in dates]
+
+    def expected(text):
+        try:
+            dt.datetime.strptime(text.strip(), "%d-%b-%y")
+        except ValueError:
+            return None
+        year = 2000 + int(text.strip()[-2:])
+        return year - 100 if year > 2049 else year
+
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    got = [r[0] for r in df.select(two_digit_year("d")).collect()]
+    assert got == [expected(t) for t in texts]
