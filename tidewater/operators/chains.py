@@ -34,6 +34,10 @@ def jump_to_end(df: DataFrame, id_col: str, next_col: str, sums: Sequence[str] =
     Returns ``id_col, end, <sums>, <carry>, <keep>``; a sum covers every element
     from this one to the end inclusive; ``carry`` columns are those of the end
     element and ``keep`` columns the element's own.
+
+    Every non-NULL ``next`` must be the id of an element: callers end chains at
+    pointers that lead nowhere before calling (as the hierarchy does for
+    managers missing from the table); tree arcs always point at existing arcs.
     """
     checkpoint_root(df.sparkSession)
     def checkpointed(frame: DataFrame) -> tuple[DataFrame, int]:
