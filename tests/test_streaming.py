@@ -163,3 +163,21 @@ def test_upsert_resumes_without_loss(spark, sf001, split_dir, scratch):
     _move_in(split_dir, src, names[1:])
     jobs.wait(jobs.upsert(file_records(spark, src, max_files=1), root, ckpt, compact_every=2, available_now=True))
     assert_same_rows(jobs.read_upserted(spark, root), run_sql(sf001, feed.UPSERT_SQL))
+
+
+def test_bare_line_archive_and_several_record_files(spark, sf001, split_dir, scratch):
+    out = f"{scratch}/bare"
+    jobs.wait(jobs.archive(file_records(spark, split_dir, max_files=2), out, f"{scratch}/ckpt", envelope=False,
+                           available_now=True))
+    lines = spark.read.option("lineSep", "\n").text(out)
+    values = spark.read.parquet(f"{sf001}/rsvp_records.parquet").select(F.col("value").cast("string").alias("value"))
+    # Payload text holds no newlines here, so each record is exactly one line.
+    assert values.where(F.col("value").contains("\n")).isEmpty()
+    assert lines.count() == values.count()
+    assert lines.exceptAll(values).isEmpty()
+
+
+def test_kafka_source_needs_its_connector(spark):
+    from tidewater.streaming.sources import kafka_records
+    with pytest.raises(Exception, match="(?i)kafka"):
+        kafka_records(spark, "localhost:1", "rsvp")
