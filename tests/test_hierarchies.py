@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tidewater.plans import forest, org, rooms
 from tests.support import assert_matches_sql

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.plans import hr
-from tidewater.tables import read_table
 from tests.support import assert_matches_sql
 
 CASES = [

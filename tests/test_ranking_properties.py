@@ -1,7 +1,5 @@
 """Ranking helpers and chunked running totals against plain Python, on generated rows."""
 
-from collections import defaultdict
-
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

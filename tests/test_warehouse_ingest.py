@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.plans import ingest, warehouse
-from tidewater.session import local_path, work_dir
 from tidewater.tables import PROJECT_TABLES, table_path
 from tests.support import assert_matches_sql, run_sql
 
