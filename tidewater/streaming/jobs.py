@@ -133,7 +133,7 @@ def volume(records: DataFrame, size: str = "2 minutes", time_col: str = "timesta
 def by_country(records: DataFrame, size: str = "3 minutes", slide: str = "1 minute",
                time_col: str = "timestamp", watermark: str = WATERMARK) -> DataFrame:
     """Records per sliding window and group country; unparsed or country-less records form NULL."""
-    decoded = rsvp.decode(records, keep=(time_col,))
+    decoded = rsvp.decode(records, keep=(time_col,), schema=rsvp.COUNTRY_DDL, columns=("group",))
     country = decoded.select(time_col, F.col("group.group_country").alias("group_country"))
     counted = (country.withWatermark(time_col, watermark)
                .groupBy(F.window(time_col, size, slide), "group_country").count())
@@ -177,7 +177,8 @@ def volume_append(records: DataFrame, path: str, checkpoint: str, size: str = "2
 
 def upsert_rows(records: DataFrame) -> DataFrame:
     """Flat RSVP rows with their ordering columns; unparsed records and NULL keys dropped."""
-    decoded = rsvp.decode(records, keep=("partition", "offset"))
+    decoded = rsvp.decode(records, keep=("partition", "offset"), schema=rsvp.FLAT_SOURCE_DDL,
+                          columns=("rsvp_id", "mtime", "member", "group", "event"))
     kept = decoded.where(F.col("__ok") & F.col("rsvp_id").isNotNull())
     flat = [F.col(src).alias(dst) for dst, src in rsvp.FLAT_FIELDS]
     return kept.select(*flat, F.col("mtime").alias("__mtime"), F.col("partition").alias("__partition"),
@@ -225,7 +226,7 @@ def group_leaderboard(table: DataFrame, k: int = 10) -> DataFrame:
 
 def event_time(records: DataFrame) -> DataFrame:
     """Each parsed RSVP's event start in epoch milliseconds and as a timestamp."""
-    decoded = rsvp.decode(records).where(F.col("__ok"))
+    decoded = rsvp.decode(records, schema=rsvp.EVENT_TIME_DDL, columns=("rsvp_id", "event")).where(F.col("__ok"))
     return decoded.select("rsvp_id", F.col("event.time").alias("event_time_ms"),
                           F.timestamp_millis(F.col("event.time")).alias("event_time"))
 

@@ -22,6 +22,14 @@ PAYLOAD_DDL = (
 )
 PAYLOAD_COLUMNS = ("rsvp_id", "mtime", "visibility", "response", "guests", "venue", "member", "event", "group")
 
+# Narrower payload schemas for jobs that read a few fields: the parser then
+# builds only those values. Whether a payload parses does not depend on them.
+COUNTRY_DDL = "`group` struct<group_country:string>"
+EVENT_TIME_DDL = "rsvp_id bigint, event struct<time:bigint>"
+FLAT_SOURCE_DDL = ("rsvp_id bigint, mtime bigint, member struct<member_id:bigint,member_name:string>, "
+                   "`group` struct<group_id:bigint,group_name:string,group_city:string,group_country:string>, "
+                   "event struct<event_name:string,time:bigint>")
+
 # The flat, keyed form of an RSVP: target column and the payload field it comes from.
 FLAT_FIELDS = (
     ("rsvp_id", "rsvp_id"),
@@ -67,8 +75,11 @@ def _parsed_with_flag(text: Column, schema: str) -> Column:
     return F.from_json(text, f"{schema}, {CORRUPT} string", {"columnNameOfCorruptRecord": CORRUPT})
 
 
-def decode(records: DataFrame, keep: tuple[str, ...] = (), schema: str = PAYLOAD_DDL) -> DataFrame:
-    """Records to payload columns plus ``__ok`` (the payload parsed), with any ``keep`` columns.
+def decode(records: DataFrame, keep: tuple[str, ...] = (), schema: str = PAYLOAD_DDL,
+           columns: tuple[str, ...] = PAYLOAD_COLUMNS) -> DataFrame:
+    """Records to payload ``columns`` plus ``__ok`` (the payload parsed), with any ``keep`` columns.
+
+    ``schema`` may name only the fields a job reads (``columns`` are its top-level names).
 
     Each payload is parsed once; text the parser flags is checked for being a
     JSON object, so complete objects keep the fields that fit the schema while
@@ -79,7 +90,7 @@ def decode(records: DataFrame, keep: tuple[str, ...] = (), schema: str = PAYLOAD
     ok = F.col("__p").isNotNull() & (F.col(f"__p.{CORRUPT}").isNull() | parses(F.col("__text")))
     flagged = parsed.select(*keep, "__p", ok.alias("__ok"))
     return flagged.select(*keep, "__ok", *[F.when(F.col("__ok"), F.col(f"__p.`{c}`")).alias(c)
-                                          for c in PAYLOAD_COLUMNS])
+                                          for c in columns])
 
 
 def flatten(decoded: DataFrame) -> DataFrame:
