@@ -5,8 +5,8 @@ node's children are ordered by ``slot`` (0 left, 1 right for binary trees).
 
 Positions come from the Euler tour. Each non-root node ``v`` contributes a
 down arc (parent to ``v``) and an up arc (``v`` to parent); each arc's
-successor on the tour follows from local facts (first child, next sibling,
-parent), so the tour is a set of linked lists, one per tree. Ranking those
+neighbours on the tour follow from local facts (siblings, first and last
+child, parent), so the tour is a set of linked lists, one per tree. Ranking those
 lists with pointer jumping (:mod:`tidewater.operators.chains`) takes about
 log2(2 * tree size) rounds whatever the trees' shapes, including long
 one-sided chains, where walking level by level would take one round per level.
@@ -40,78 +40,75 @@ def euler_positions(tree: DataFrame, id_col: str = "node_id", parent_col: str =
     ``inorder`` treats slot 0 as the left child and any other slot (or none) as the right.
     Arcs are numbered ``2 * id`` (down) and ``2 * id + 1`` (up), so ids must lie
     within +-2^62. A node that no root reaches (a cycle) makes the ranking raise.
+
+    The tour is ranked along each arc's predecessor, so the sums that come back
+    are inclusive prefix sums and no per-tree totals are needed.
     """
     checkpoint_root(tree.sparkSession)
     nodes = _nodes(tree, id_col, parent_col, slot_col)
     kids = nodes.where(F.col("parent").isNotNull())
     # A child without a slot sorts after its slotted siblings.
     sib = Window.partitionBy("parent").orderBy(F.col("slot").asc_nulls_last(), "id")
-    kids = kids.select("id", "parent", "slot", F.lead("id").over(sib).alias("next_sib"),
-                       F.row_number().over(sib).alias("rn"))
-    # Per parent: its first child in sibling order and whether it has a left child.
+    kids = kids.select("id", "parent", "slot", F.lag("id").over(sib).alias("prev_sib"),
+                       F.lead("id").over(sib).alias("next_sib"), F.row_number().over(sib).alias("rn"))
+    # Per parent: its last child in sibling order and whether it has a left child.
     per_parent = kids.groupBy(F.col("parent").alias("of")).agg(
-        F.min_by("id", "rn").alias("first_child"), F.bool_or(F.col("slot") == 0).alias("has_left"))
+        F.max_by("id", "rn").alias("last_child"), F.bool_or(F.col("slot") == 0).alias("has_left"))
     left = per_parent.where(F.col("has_left")).select(F.col("of").alias("lc_of"))
     roots = nodes.where(F.col("parent").isNull()).select(F.col("id").alias("root_of_parent"))
 
     info = (kids.join(per_parent, kids["id"] == per_parent["of"], "left")
             .join(roots, kids["parent"] == roots["root_of_parent"], "left"))
-    info = info.select("id", "parent", "slot", "next_sib", "first_child",
+    info = info.select("id", "parent", "slot", "prev_sib", "next_sib", "last_child",
                        F.coalesce("has_left", F.lit(False)).alias("has_left"),
                        F.col("root_of_parent").isNotNull().alias("parent_is_root"))
 
+    # Predecessors on the tour: a down arc follows the previous sibling's up arc,
+    # or the parent's down arc (nothing, for a root's first child); an up arc
+    # follows the last child's up arc, or the node's own down arc for a leaf.
+    down_prev = (F.when(F.col("prev_sib").isNotNull(), F.col("prev_sib") * 2 + 1)
+                 .when(~F.col("parent_is_root"), F.col("parent") * 2))
     down = info.select(
-        (F.col("id") * 2).alias("arc"),
-        F.when(F.col("first_child").isNotNull(), F.col("first_child") * 2).otherwise(F.col("id") * 2 + 1).alias("next"),
+        (F.col("id") * 2).alias("arc"), down_prev.alias("prev"),
         F.lit(1).alias("wd"), F.lit(0).alias("wu"),
         F.when(~F.col("has_left"), 1).otherwise(0).alias("wi"),
-        F.when(~F.col("has_left"), 1).otherwise(0).alias("wi_own"),
         F.when(~F.col("has_left"), F.col("id")).alias("emit_for"),
-        F.lit(None).cast("bigint").alias("root"))
-    up_next = (F.when(F.col("next_sib").isNotNull(), F.col("next_sib") * 2)
-               .when(~F.col("parent_is_root"), F.col("parent") * 2 + 1))
+        F.lit(None).cast("bigint").alias("tail_of"),
+        F.when(down_prev.isNull(), F.col("parent")).alias("root"))
     up = info.select(
-        (F.col("id") * 2 + 1).alias("arc"), up_next.alias("next"),
+        (F.col("id") * 2 + 1).alias("arc"),
+        F.when(F.col("last_child").isNotNull(), F.col("last_child") * 2 + 1).otherwise(F.col("id") * 2).alias("prev"),
         F.lit(0).alias("wd"), F.lit(1).alias("wu"),
         F.when(F.col("slot") == 0, 1).otherwise(0).alias("wi"),
-        F.when(F.col("slot") == 0, 1).otherwise(0).alias("wi_own"),
         F.when(F.col("slot") == 0, F.col("parent")).alias("emit_for"),
-        F.when(up_next.isNull(), F.col("parent")).alias("root"))
+        F.when(F.col("next_sib").isNull() & F.col("parent_is_root"), F.col("parent")).alias("tail_of"),
+        F.lit(None).cast("bigint").alias("root"))
     arcs = down.unionByName(up)
 
-    # Suffix sums of the weights along each tree's tour; the tree's root is
-    # carried back from the tour's last arc.
-    ranked = jump_to_end(arcs, "arc", "next", sums=["wd", "wu", "wi"], carry=["root"], keep=["emit_for", "wi_own"])
-    totals = ranked.groupBy("root").agg((F.count(F.lit(1)) / 2).cast("long").alias("T"),
-                                        F.sum("wi_own").alias("Ti"))
-    r = ranked.join(totals, "root", "inner")
-    is_down = (F.col("arc") % 2) == 0
-    node = F.floor(F.col("arc") / 2).cast("bigint")
-    # Inclusive prefix sums from suffix sums: prefix(arc) = total - suffix(arc) + own weight,
-    # for down arcs (pd_), up arcs (pu_) and in-order emissions (pi_).
-    pd_ = F.col("T") - F.col("wd") + F.when(is_down, 1).otherwise(0)
-    pu_ = F.col("T") - F.col("wu") + F.when(is_down, 0).otherwise(1)
-    pi_ = F.col("Ti") - F.col("wi") + F.col("wi_own")
-
+    # Inclusive prefix sums of down arcs (pd), up arcs (pu) and in-order
+    # emissions (pi) along each tree's tour; the root comes from the first arc.
+    ranked = jump_to_end(arcs, "arc", "prev", sums=["wd", "wu", "wi"], carry=["root"], keep=["emit_for", "tail_of"])
+    r = ranked.withColumnsRenamed({"wd": "pd", "wu": "pu", "wi": "pi"})
     left_roots = left.select(F.col("lc_of").alias("lr"), F.lit(True).alias("root_has_left"))
     r = r.join(left_roots, r["root"] == left_roots["lr"], "left").withColumn(
         "root_has_left", F.coalesce(F.col("root_has_left"), F.lit(False)))
     offset = F.when(F.col("root_has_left"), 0).otherwise(1)
+    is_down = (F.col("arc") % 2) == 0
+    node = F.floor(F.col("arc") / 2).cast("bigint")
 
     per_arc = r.select(
-        "root",
-        node.alias("id"),
-        F.when(is_down, 1 + pd_).alias("pre"),
-        F.when(is_down, pd_ - pu_).alias("depth"),
-        F.when(~is_down, pu_).alias("post"),
-        F.when(~is_down, pd_).alias("pd_up"),
-        F.when(is_down, pd_).alias("pd_down"),
+        "root", node.alias("id"),
+        F.when(is_down, 1 + F.col("pd")).alias("pre"),
+        F.when(is_down, F.col("pd") - F.col("pu")).alias("depth"),
+        F.when(~is_down, F.col("pu")).alias("post"),
+        F.when(~is_down, F.col("pd")).alias("pd_up"),
+        F.when(is_down, F.col("pd")).alias("pd_down"),
         F.lit(None).cast("long").alias("inorder"))
     emits = r.where(F.col("emit_for").isNotNull()).select(
         "root", F.col("emit_for").alias("id"), F.lit(None).cast("long").alias("pre"),
         F.lit(None).cast("long").alias("depth"), F.lit(None).cast("long").alias("post"),
         F.lit(None).cast("long").alias("pd_up"), F.lit(None).cast("long").alias("pd_down"),
-        (offset + pi_).cast("long").alias("inorder"))
+        (offset + F.col("pi")).cast("long").alias("inorder"))
     rows = per_arc.unionByName(emits)
     non_root = rows.groupBy("id").agg(
         F.max("root").alias("root_id"), F.max("pre").alias("pre"), F.max("depth").alias("depth"),
@@ -119,12 +116,14 @@ def euler_positions(tree: DataFrame, id_col: str = "node_id", parent_col: str =
         F.max("inorder").alias("inorder"))
     non_root = non_root.where(F.col("pre").isNotNull())
 
-    # Roots: preorder 1, depth 0, last in postorder; in-order from their emission arc
-    # if they have a left child, else first.
-    root_emit = emits.groupBy("id").agg(F.max("inorder").alias("root_in"))
+    # Roots: preorder 1, depth 0; the tour's last arc has counted every other node
+    # of the tree, so the root is last in postorder. In-order from the root's
+    # emission arc if it has a left child, else first.
+    tails = r.where(F.col("tail_of").isNotNull()).select(F.col("tail_of").alias("t_root"), F.col("pd").alias("T"))
+    root_emit = emits.groupBy(F.col("id").alias("rid")).agg(F.max("inorder").alias("root_in"))
     root_rows = (nodes.where(F.col("parent").isNull()).select("id")
-                 .join(totals, F.col("id") == totals["root"], "left")
-                 .join(root_emit.withColumnRenamed("id", "rid"), F.col("id") == F.col("rid"), "left"))
+                 .join(tails, F.col("id") == F.col("t_root"), "left")
+                 .join(root_emit, F.col("id") == F.col("rid"), "left"))
     root_rows = root_rows.select(
         F.col("id").alias("root_id"), "id", F.lit(0).cast("long").alias("depth"), F.lit(1).cast("long").alias("pre"),
         (F.coalesce(F.col("T"), F.lit(0)) + 1).cast("long").alias("post"),
