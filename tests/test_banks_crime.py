@@ -73,3 +73,15 @@ def test_times_read_as_utc_in_any_session_zone(spark, sf001):
         assert [tuple(r) for r in days] == [tuple(r) for r in expected_days]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_year_table_has_one_partition_per_year(spark, sf001):
+    from tidewater.session import work_database
+    db = work_database(spark, "years_check")
+    typed = crime.typed_utc(spark, spark.read.parquet(f"{sf001}/crime_reports.parquet"))
+    crime.load_years(spark, typed, f"{db}.crimes_by_year")
+    listed = sorted(r.partition for r in spark.sql(f"SHOW PARTITIONS {db}.crimes_by_year").collect())
+    present = sorted({r.yr for r in crime.in_years(typed).select("yr").distinct().collect()})
+    assert listed == [f"yr={y}" for y in present]
+    crime.load_years(spark, typed, f"{db}.crimes_by_year")
+    assert spark.table(f"{db}.crimes_by_year").count() == crime.in_years(typed).count()
