@@ -46,7 +46,7 @@ REGION_COST, LINK_COST, LENGTH_COST, NEXT_COST, SIBLING_COST = 60, 12, 6, 5, 5
 
 class Block(NamedTuple):
     text: str
-    parent: int
+    parent: int  # number of the element that holds the block's own
     region: int  # 1 within content, -1 within boilerplate, 0 if the elements don't tell
     linked: float  # share of its characters within links
 
@@ -78,8 +78,8 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            _, parent, region = next(x for x in reversed(stack) if x[0] not in INLINE)
-            found.append(Block(text, parent, region, min(1.0, linked / len(text))))
+            around = [x for x in stack if x[0] not in INLINE][-2:]
+            found.append(Block(text, around[0][1], around[-1][2], min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
@@ -122,7 +122,8 @@ def content(row: list[Block]) -> list[bool]:
             room[source][i] = cost
         else:
             room[i][sink] = -cost
-        for j, edge in ((i - 1, NEXT_COST), (last_of.get(block.parent, -1), SIBLING_COST)):
+        near = i and row[i - 1].region == block.region
+        for j, edge in ((i - 1, NEXT_COST if near else 1), (last_of.get(block.parent, -1), SIBLING_COST)):
             if j >= 0:
                 room[i][j] += edge
                 room[j][i] += edge
