@@ -121,6 +121,23 @@ def materialize(df, label: str):
     the result is a plain file relation, so nothing of the old plan (such as
     inferred constraints) is carried into loops that join a table with itself.
     """
-    path = work_dir(df.sparkSession, label)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark, path = df.sparkSession, work_dir(df.sparkSession, label)
+    with shuffles_removed(spark):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+@contextlib.contextmanager
+def shuffles_removed(spark: SparkSession):
+    """Let Spark delete the shuffle files of each query run inside the block as soon as it ends.
+
+    By default they stay until the JVM collects its garbage, so the steps of a
+    long job add up on the executors' disks.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, previous)
