@@ -1,7 +1,6 @@
 """Byte-level BPE from a rank table: ids, character offsets, and exact decoding.
 
-The ``tokenizers`` library works on characters, so each byte stands for one: the
-printable ones for themselves, the rest for the characters from U+0100 on.
+The ``tokenizers`` library works on characters, so each byte has one that stands for it.
 Decoding looks each id's bytes up again; a character split between tokens comes
 back whole, because bytes are joined before anything is read as text.
 """
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from tidewater.llm.encoding import TextEncoder, arrow_schema, tokenizer_path
+from tidewater.llm.encoding import TextEncoder, arrow_schema, byte_characters, tokenizer_path
 from tidewater.tables import read_table
 
 # The pattern that published byte-level vocabularies of this kind split texts by.
@@ -28,13 +27,6 @@ ENCODED = "doc_id bigint, ids binary, char_starts binary"
 DECODED = "doc_id bigint, ids binary, bytes binary"
 
 
-def byte_characters() -> list[str]:
-    """The character that stands for each byte."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(0x100, 0x200))
-    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
-
-
 class BytePairs:
     """A rank table (base64 token and rank per line) as encoder and decoder."""
 

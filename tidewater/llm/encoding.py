@@ -11,6 +11,7 @@ depends on what surrounds it, go to the library whole.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -20,9 +21,24 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # A worker remembers at most about this many distinct pieces (some 200 bytes each).
-CACHED_PIECES = 600_000
+CACHED_PIECES = 400_000
 # Texts are encoded in groups of about this many characters.
-GROUP_CHARS = 8_000_000
+GROUP_CHARS = 4_000_000
+# Stands for a word that can't be encoded apart, having white space or nothing next to its space.
+BESIDE_SPACE = b"?"
+# Words of Western European letters, with at most one mark after them, always split
+# into letters and mark. Lower-casing and composing characters can't surprise there.
+PLAIN_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)")
+
+
+def byte_characters() -> list[str]:
+    """The character that stands for each byte in byte-level vocabularies.
+
+    Printable ones stand for themselves, the rest are the characters from U+0100 on.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
 class TextEncoder:
@@ -35,9 +51,11 @@ class TextEncoder:
     def __init__(self, tokenizer: Tokenizer, keeps_spaces: bool):
         # Marks such as <|endoftext|> are ordinary text when they occur in a document.
         tokenizer.encode_special_tokens = True
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.characters = dict(enumerate(byte_characters()))
         self.keeps_spaces = keeps_spaces
-        self.known: dict[str, bytes | None] = {}
+        self.known: dict[str, bytes] = {}
+        self.marks = dict(zip(".,", self._library([".", ","])))
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text in turn; a null text has none."""
@@ -54,41 +72,59 @@ class TextEncoder:
         split = pc.split_pattern(texts if self.keeps_spaces else pc.replace_substring(texts, "\n", " "), " ")
         bounds = split.offsets.to_numpy()
         words = split.flatten().dictionary_encode()
-        which = words.indices.to_numpy().astype(np.int64)
+        which = words.indices.to_numpy()
         bounds = bounds - bounds[0]
         ids = self._of_words(words.dictionary.to_pylist())
         if self.keeps_spaces:
             # A text's first word has no space before it.
-            firsts = words.dictionary.take(words.indices.take(pa.array(bounds[:-1]))).to_pylist()
+            begin = which[bounds[:-1]]
+            firsts = self._library(words.dictionary.take(pa.array(begin)).to_pylist())
+            which = which.copy()
             which[bounds[:-1]] = len(ids) + np.arange(len(firsts))
-            ids += [None if ids[i] is None else x for i, x in
-                    zip(words.indices.take(pa.array(bounds[:-1])).to_pylist(), self._library(firsts))]
-        apart = np.array([x is not None for x in ids])
-        sizes = np.array([len(x) // 4 if x else 0 for x in ids], dtype=np.int64)
-        table = np.frombuffer(b"".join(x for x in ids if x), dtype="<u4")
-        begins = np.cumsum(sizes) - sizes
+            ids += [BESIDE_SPACE if ids[i] is BESIDE_SPACE else x for i, x in zip(begin.tolist(), firsts)]
+        sizes = np.fromiter(map(len, ids), dtype=np.int32, count=len(ids))
+        beside_space = sizes == len(BESIDE_SPACE)
+        whole = np.zeros(len(texts), dtype=bool)
+        if beside_space.any():
+            whole = np.logical_or.reduceat(beside_space[which], bounds[:-1])
+            sizes[beside_space] = 0
+            ids = [b"" if x is BESIDE_SPACE else x for x in ids]
+        sizes //= 4
+        table = np.frombuffer(b"".join(ids), dtype="<u4")
         taken = sizes[which]
-        upto = np.cumsum(taken)
-        flat = table[np.repeat(begins[which] - upto + taken, taken) + np.arange(upto[-1])]
-        cuts = np.concatenate([[0], upto])[bounds]
-        whole = ~np.logical_and.reduceat(apart[which], bounds[:-1])
-        for i, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
+        upto = np.cumsum(taken, dtype=np.int32)
+        skip = (np.cumsum(sizes, dtype=np.int32) - sizes)[which] - upto + taken
+        flat = table[np.repeat(skip, taken) + np.arange(upto[-1], dtype=np.int32)]
+        cuts = np.concatenate([[0], upto])[bounds].tolist()
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
             yield self._library([texts[i].as_py()])[0] if whole[i] else flat[a:b].tobytes()
 
-    def _of_words(self, words: list[str]) -> list[bytes | None]:
-        """Ids of words that follow a space; None for those that can't be encoded apart."""
+    def _of_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words that follow a space; BESIDE_SPACE for those that can't be encoded apart."""
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
-        known = self.known
-        new = [w for w in words if w not in known]
-        if self.keeps_spaces:
-            beside_space = [w for w in new if not w or w[0].isspace() or w[-1].isspace()]
-            known.update(dict.fromkeys(beside_space))
-            new = [w for w in new if w not in known]
-            known.update(zip(new, self._library([" " + w for w in new])))
-        else:
-            known.update(zip(new, self._library(new)))
-        return [known[w] for w in words]
+        known, others = self.known, []
+        for word in [w for w in words if w not in known]:
+            plain = PLAIN_WORD.fullmatch(word)
+            if plain:
+                letters, mark = plain.groups()
+                ids = known.get(letters)
+                if ids is None:
+                    ids = known[letters] = self._of_letters(letters)
+                if mark:
+                    known[word] = ids + self.marks[mark]
+            elif self.keeps_spaces and (not word or word[0].isspace() or word[-1].isspace()):
+                known[word] = BESIDE_SPACE
+            else:
+                others.append(word)
+        known.update(zip(others, self._library([" " + w for w in others] if self.keeps_spaces else others)))
+        return list(map(known.__getitem__, words))
+
+    def _of_letters(self, letters: str) -> bytes:
+        """The library's merges for one word, without the steps that split texts into words."""
+        word = " " + letters if self.keeps_spaces else letters.lower()
+        characters = word if word.isascii() and not self.keeps_spaces else word.encode().decode("latin-1").translate(self.characters)
+        return array("I", [t.id for t in self.model.tokenize(characters)]).tobytes()
 
     def _library(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes()
