@@ -74,19 +74,20 @@ def test_flow_report_prunes_partitions(spark, sf001):
 def test_create_tables_in_several_formats(spark, scratch):
     from tidewater.session import work_database
     db = work_database(spark, "formats")
-    warehouse.create_table(spark, f"{db}.demo_avro", "col1 string, col2 int, col3 bigint", fmt="avro")
-    spark.sql(f"INSERT INTO {db}.demo_avro VALUES ('a', 1, 10), ('b', 2, 20)")
-    warehouse.create_table(spark, f"{db}.demo_text", "col1 string, col2 int, col3 float", fmt="csv",
-                           options={"sep": "|"}, location=f"{scratch}/text")
-    spark.sql(f"INSERT INTO {db}.demo_text VALUES ('x', 3, 1.5)")
-    with open(next(f"{scratch}/text/{f}" for f in sorted(os.listdir(f"{scratch}/text")) if f.startswith("part-"))) as fh:
-        assert fh.read().strip() == "x|3|1.5"
-    warehouse.create_table(spark, f"{db}.yearly", "code string, salary int, yr int", partitioned_by=("yr",))
-    spark.sql(f"INSERT INTO {db}.yearly PARTITION (yr = 2008) VALUES ('00-0000', 100)")
-    assert sorted(tuple(r) for r in spark.table(f"{db}.demo_avro").collect()) == [("a", 1, 10), ("b", 2, 20)]
-    assert [r.partition for r in spark.sql(f"SHOW PARTITIONS {db}.yearly").collect()] == ["yr=2008"]
-    spark.sql(f"DROP TABLE {db}.demo_text")
-    assert any(f.startswith("part-") for f in os.listdir(f"{scratch}/text"))
+    warehouse.create_table(spark, f"{db}.gauges", "station string, read_at date, level double", fmt="avro")
+    spark.sql(f"INSERT INTO {db}.gauges VALUES ('north pier', DATE'2024-02-29', 0.75), ('lock', NULL, -1.5)")
+    warehouse.create_table(spark, f"{db}.ferries", "ship string, seats bigint", fmt="csv",
+                           options={"sep": ";"}, location=f"{scratch}/ferries")
+    spark.sql(f"INSERT INTO {db}.ferries VALUES ('Petrel', 120)")
+    with open(next(f"{scratch}/ferries/{f}" for f in sorted(os.listdir(f"{scratch}/ferries")) if f.startswith("part-"))) as fh:
+        assert fh.read().strip() == "Petrel;120"
+    warehouse.create_table(spark, f"{db}.tides", "high boolean, metres double, season string", partitioned_by=("season",))
+    spark.sql(f"INSERT INTO {db}.tides PARTITION (season = 'spring') VALUES (true, 4.25)")
+    rows = {(r.station, str(r.read_at), r.level) for r in spark.table(f"{db}.gauges").collect()}
+    assert rows == {("north pier", "2024-02-29", 0.75), ("lock", "None", -1.5)}
+    assert [r.partition for r in spark.sql(f"SHOW PARTITIONS {db}.tides").collect()] == ["season=spring"]
+    spark.sql(f"DROP TABLE {db}.ferries")
+    assert any(f.startswith("part-") for f in os.listdir(f"{scratch}/ferries"))
 
 
 def test_file_profile_counts_each_file(spark, sf001, scratch):

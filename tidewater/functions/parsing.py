@@ -22,8 +22,12 @@ def _c(col: Column | str) -> Column:
 
 
 def to_number(col: Column | str, type_name: str) -> Column:
-    """Text to a number of ``type_name``; NULL for empty text, words or a fraction for an integer."""
-    return _c(col).try_cast(type_name)
+    """Text to a number of ``type_name``; NULL for empty text, words or a fraction for an integer.
+
+    Casts to floating point also take words such as 'NaN' and Java's type suffixes as in '12d'; those give NULL too.
+    """
+    plain = _c(col).rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+    return F.when(plain, _c(col).try_cast(type_name))
 
 
 def to_flag(col: Column | str, true_text: str = "true") -> Column:

@@ -40,18 +40,24 @@ def jump_to_end(df: DataFrame, id_col: str, next_col: str, sums: Sequence[str] =
     managers missing from the table); tree arcs always point at existing arcs.
     """
     checkpoint_root(df.sparkSession)
-    def checkpointed(frame: DataFrame) -> tuple[DataFrame, int]:
-        # The count of unfinished elements rides along with the checkpoint job.
+    # A union has the partitions of both sides, which would double them every round.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def checkpointed(frame: DataFrame) -> tuple[DataFrame, int, int]:
+        # The counts of unfinished and of all elements ride along with the checkpoint job.
         obs = Observation()
-        saved = frame.observe(obs, F.count_if(F.col("nxt").isNotNull()).alias("active")).checkpoint()
-        return saved, obs.get["active"]
+        saved = frame.observe(obs, F.count_if(F.col("nxt").isNotNull()).alias("active"),
+                              F.count(F.lit(1)).alias("all")).checkpoint()
+        return saved, obs.get["active"], obs.get["all"]
 
-    state, active_count = checkpointed(df.select(
+    state, active_count, total = checkpointed(df.select(
         F.col(id_col).alias("id"), F.col(next_col).alias("nxt"), *[F.col(k).alias(f"k_{k}") for k in keep],
         *[F.col(s).alias(f"s_{s}") for s in sums],
         F.when(F.col(next_col).isNull(), F.col(id_col)).alias("end"),
         *[F.when(F.col(next_col).isNull(), F.col(c)).alias(f"c_{c}") for c in carry],
     ))
+    # Rounds double the distance covered, so a chain that outlasts this many goes in a circle.
+    max_rounds = min(max_rounds, total.bit_length() + 1)
     for _ in range(max_rounds):
         if active_count == 0:
             break
@@ -63,7 +69,7 @@ def jump_to_end(df: DataFrame, id_col: str, next_col: str, sums: Sequence[str] =
             "id", F.col("t_nxt").alias("nxt"), *[f"k_{k}" for k in keep],
             *[(F.col(f"s_{s}") + F.col(f"t_s_{s}")).alias(f"s_{s}") for s in sums],
             F.col("t_end").alias("end"), *[F.col(f"t_c_{c}").alias(f"c_{c}") for c in carry])
-        state, active_count = checkpointed(state.where(F.col("nxt").isNull()).unionByName(stepped))
+        state, active_count, _ = checkpointed(state.where(F.col("nxt").isNull()).unionByName(stepped).coalesce(parts))
     else:
         if active_count:
             raise ChainTooLong(f"chains did not end within {max_rounds} rounds; is there a cycle?")

@@ -19,6 +19,6 @@ def levels(nodes: DataFrame, id_col: str = "empno", parent_col: str = "mgr", max
     """
     ids = nodes.select(F.col(id_col).alias("__pid"))
     linked = nodes.select(id_col, parent_col).join(ids, F.col(parent_col) == F.col("__pid"), "left")
-    chains = linked.select(F.col(id_col).alias("id"), F.col("__pid").alias("up"), F.lit(1).alias("w"))
+    chains = linked.select(F.col(id_col).alias("id"), F.col("__pid").alias("up"), F.lit(1).cast("bigint").alias("w"))
     ends = jump_to_end(chains, "id", "up", sums=["w"], max_rounds=max_rounds)
     return ends.select(F.col("id").alias(id_col), F.col("end").alias("root"), (F.col("w") - 1).cast("int").alias("depth"))

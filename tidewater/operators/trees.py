@@ -70,16 +70,16 @@ def euler_positions(tree: DataFrame, id_col: str = "node_id", parent_col: str =
                  .when(~F.col("parent_is_root"), F.col("parent") * 2))
     down = info.select(
         (F.col("id") * 2).alias("arc"), down_prev.alias("prev"),
-        F.lit(1).alias("wd"), F.lit(0).alias("wu"),
-        F.when(~F.col("has_left"), 1).otherwise(0).alias("wi"),
+        F.lit(1).cast("bigint").alias("wd"), F.lit(0).cast("bigint").alias("wu"),
+        F.when(~F.col("has_left"), 1).otherwise(0).cast("bigint").alias("wi"),
         F.when(~F.col("has_left"), F.col("id")).alias("emit_for"),
         F.lit(None).cast("bigint").alias("tail_of"),
         F.when(down_prev.isNull(), F.col("parent")).alias("root"))
     up = info.select(
         (F.col("id") * 2 + 1).alias("arc"),
         F.when(F.col("last_child").isNotNull(), F.col("last_child") * 2 + 1).otherwise(F.col("id") * 2).alias("prev"),
-        F.lit(0).alias("wd"), F.lit(1).alias("wu"),
-        F.when(F.col("slot") == 0, 1).otherwise(0).alias("wi"),
+        F.lit(0).cast("bigint").alias("wd"), F.lit(1).cast("bigint").alias("wu"),
+        F.when(F.col("slot") == 0, 1).otherwise(0).cast("bigint").alias("wi"),
         F.when(F.col("slot") == 0, F.col("parent")).alias("emit_for"),
         F.when(F.col("next_sib").isNull() & F.col("parent_is_root"), F.col("parent")).alias("tail_of"),
         F.lit(None).cast("bigint").alias("root"))

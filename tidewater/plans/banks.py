@@ -48,21 +48,17 @@ def closures_by_year(banks: DataFrame, pivot: int = 2049) -> DataFrame:
 
 
 def write_quoted_csv(banks: DataFrame, path: str) -> None:
-    """Quoted CSV with a header line; commas inside fields stay inside quotes, quotes
-    are doubled, and leading or trailing spaces are kept. Empty text reads back as NULL."""
-    (banks.select(*RAW_COLUMNS).write.mode("overwrite")
-     .option("header", True).option("quoteAll", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    """Quoted CSV with a header line, every value kept exactly."""
+    files.write_csv(banks.select(*RAW_COLUMNS), path, header=True)
 
 
 def create_raw_table(spark: SparkSession, name: str, location: str) -> None:
     """An external all-text table over quoted CSV files, skipping each file's header line."""
     cols = ", ".join(f"`{c}` STRING" for c in RAW_COLUMNS)
+    exact = ", ".join(f"{k} r'{v}'" for k, v in files.EXACT_TEXT.items())
     spark.sql(f"""
         CREATE TABLE IF NOT EXISTS {name} ({cols}) USING csv
-        OPTIONS (header 'true', quote '"', escape '"', sep ',',
-                 ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')
+        OPTIONS (header 'true', quote '"', sep ',', {exact})
         LOCATION '{location}'""")
 
 
@@ -94,7 +90,7 @@ def run_external_table_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     in_table = spark.table(f"{db}.bank_failures_ext").count()
     spark.sql(f"DROP TABLE {db}.bank_failures_ext")
     # Reading the folder fails outright if the drop had removed the files.
-    after = files.read_csv_quoted(spark, f"{root}/raw", RAW_COLUMNS, escape='"').count()
+    after = files.read_csv_quoted(spark, f"{root}/raw", RAW_COLUMNS, **files.EXACT_TEXT).count()
     return spark.createDataFrame([(in_table, after)], "rows_in_table bigint, rows_after_drop bigint")
 
 

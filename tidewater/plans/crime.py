@@ -10,7 +10,7 @@ come from a single scan with ``count_if`` instead of joining two counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import to_flag, to_number, to_timestamp_or_null
@@ -66,9 +66,13 @@ def top_types_per_year(crimes: DataFrame, k: int = 10, ties: bool = True) -> Dat
     return top_k_per_group(counts, ["yr"], order, k, ties=ties).select("yr", "primary_type", "number", "rk")
 
 
-def top_districts(crimes: DataFrame, k: int = 10) -> DataFrame:
-    """Exactly ``k`` districts with the most crimes, ties by district."""
+def top_districts(crimes: DataFrame, k: int = 10, ties: bool = False) -> DataFrame:
+    """Exactly ``k`` districts with the most crimes, ties by district; with ``ties``, all that share the last place too."""
     counts = crimes.groupBy("district").agg(F.count(F.lit(1)).alias("number"))
+    if ties:
+        # One row per district is ranked, never the crimes.
+        ranked = counts.withColumn("rk", F.rank().over(Window.orderBy(F.col("number").desc())))
+        return ranked.where(F.col("rk") <= k).drop("rk").orderBy(F.col("number").desc(), F.col("district").asc_nulls_first())
     return top_k(counts, [F.col("number").desc(), F.col("district").asc_nulls_first()], k)
 
 
@@ -110,9 +114,9 @@ def arrest_ratio_by_district(crimes: DataFrame, keep_zero: bool = False) -> Data
     return _ratios(crimes, ["yr", "district"], keep_zero)
 
 
-def lowest_arrest_ratio(crimes: DataFrame) -> DataFrame:
-    """Each year's types with the lowest ratio above zero, ties kept."""
-    ratios = arrest_ratio_by_type(crimes, keep_zero=False)
+def lowest_arrest_ratio(crimes: DataFrame, keep_zero: bool = False) -> DataFrame:
+    """Each year's types with the lowest ratio, ties kept; types without arrests only with ``keep_zero``."""
+    ratios = arrest_ratio_by_type(crimes, keep_zero)
     lowest = extreme_rows(ratios, ["yr"], "ratio")
     return lowest.select("yr", F.col("primary_type").alias("type"), F.col("ratio").alias("min_ratio"))
 
@@ -191,8 +195,8 @@ def load_years(spark: SparkSession, typed: DataFrame, table: str,
     create_year_table(spark, table)
     rows = in_years(typed, lo, hi)
     ordered = rows.select(*[c for c in TYPED_COLUMNS if c != "yr"], "yr")
-    spark.sql(f"TRUNCATE TABLE {table}")
-    ordered.write.insertInto(table, overwrite=True)
+    # Static overwrite replaces all partitions, and only once the new files are complete.
+    ordered.write.option("partitionOverwriteMode", "static").insertInto(table, overwrite=True)
 
 
 def read_years(spark: SparkSession, table: str) -> DataFrame:

@@ -17,7 +17,6 @@ from tidewater.streaming import jobs, rsvp
 from tidewater.streaming.sources import table_records
 from tidewater.tables import read_table
 
-PAYLOAD_READ_DDL = rsvp.PAYLOAD_DDL
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

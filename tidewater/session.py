@@ -9,7 +9,6 @@ Only a local-mode session without that setting gets a private temporary folder.
 from __future__ import annotations
 
 import contextlib
-import os
 import tempfile
 import uuid
 
@@ -85,9 +84,21 @@ def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
+_written: set[str] = set()
+
+
+def note_written(path: str) -> str:
+    """Remember a folder that this process is about to write, so that it may remove it later."""
+    _written.add(path)
+    return path
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process wrote; any other is left alone."""
+    if path in _written:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+        _written.discard(path)
 
 
 def work_database(spark: SparkSession, label: str) -> str:

@@ -15,10 +15,12 @@ watermark passes it, and records behind the watermark are dropped.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidewater.session import note_written, remove_written
 from tidewater.streaming import keyed, rsvp
 
 TRIGGER = "60 seconds"
@@ -145,14 +147,23 @@ def write_complete(result: DataFrame, path: str, checkpoint: str, order: tuple[s
                    available_now: bool = False) -> StreamingQuery:
     """Keep the whole result table of a complete-mode aggregate as Parquet snapshots.
 
-    Each trigger's full result is written to its own ``epoch=<id>`` folder and
+    Each trigger's full result is written to its own ``epoch=<n>`` folder and
     then named in ``_committed``; :func:`read_complete` reads the newest one.
+    Epochs count commits, so a query that starts again with a new checkpoint goes
+    on counting. The query keeps its last two snapshots and deletes older ones that it wrote.
     """
-    def save(batch: DataFrame, epoch: int) -> None:
+    written = []
+
+    def save(batch: DataFrame, _: int) -> None:
+        spark = batch.sparkSession
+        last = _last_epoch(spark, path)
+        epoch = 0 if last is None else last + 1
         snapshot = batch.orderBy(*order) if order else batch
-        snapshot.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
-        batch.sparkSession.createDataFrame([(epoch,)], "epoch bigint").write.mode("append").json(
-            f"{path}/_committed")
+        snapshot.write.mode("overwrite").parquet(note_written(f"{path}/epoch={epoch}"))
+        spark.createDataFrame([(epoch,)], "epoch bigint").write.mode("append").json(f"{path}/_committed")
+        written.append(f"{path}/epoch={epoch}")
+        if len(written) > 2:
+            remove_written(spark, written.pop(0))
 
     writer = result.writeStream.outputMode("complete").foreachBatch(save)
     return _start(writer, checkpoint, name, trigger, available_now)
@@ -160,8 +171,14 @@ def write_complete(result: DataFrame, path: str, checkpoint: str, order: tuple[s
 
 def read_complete(spark: SparkSession, path: str) -> DataFrame:
     """The newest committed snapshot written by :func:`write_complete`."""
-    latest = spark.read.schema("epoch bigint").json(f"{path}/_committed").agg(F.max("epoch")).first()[0]
-    return spark.read.parquet(f"{path}/epoch={latest}")
+    return spark.read.parquet(f"{path}/epoch={_last_epoch(spark, path)}")
+
+
+def _last_epoch(spark: SparkSession, path: str) -> int | None:
+    try:
+        return spark.read.schema("epoch bigint").json(f"{path}/_committed").agg(F.max("epoch")).first()[0]
+    except AnalysisException:
+        return None
 
 
 def volume_append(records: DataFrame, path: str, checkpoint: str, size: str = "2 minutes",
@@ -204,8 +221,10 @@ def upsert(records: DataFrame, root: str, checkpoint: str, buckets: int = 2, com
     rows = upsert_rows(records)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed.upsert_batch(batch.sparkSession, batch, root, "rsvp_id", upsert_version(), buckets, batch_id,
-                           compact_every)
+        spark = batch.sparkSession
+        # Spark writes the stream's own id there when the checkpoint is new.
+        source = spark.read.text(f"{checkpoint}/metadata").first()[0]
+        keyed.upsert_batch(spark, batch, root, "rsvp_id", upsert_version(), buckets, batch_id, compact_every, source)
 
     writer = rows.writeStream.outputMode("append").foreachBatch(merge)
     return _start(writer, checkpoint, name, trigger, available_now)

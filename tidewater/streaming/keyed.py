@@ -10,14 +10,19 @@ delta or base becomes visible only when a line naming it is appended to the
 manifest after its files are complete.
 
 Because the winner per key is the row with the highest version, replaying a
-batch (or the whole input) changes nothing; a batch id already in the
-manifest is skipped outright.
+batch (or the whole input) changes nothing. Commits are numbered in the order
+in which they happen. A batch is known by its source (a stream's checkpoint) and
+its id there, and is skipped if the manifest has it; a stream that starts again
+with a new checkpoint counts its batches from 0, and none of them is mistaken for an old one.
+
+After a compaction, what the one before had folded in is deleted, if the same
+process wrote it; readers of the last state can finish meanwhile.
 
 Layout::
 
-    root/delta/b=<batch id>/__bucket=<k>/part-*.parquet
-    root/base/v=<batch id>/__bucket=<k>/part-*.parquet
-    root/_manifest/*.json          lines {"kind": "delta"|"base"|"empty", "id": batch id}
+    root/delta/b=<commit>/__bucket=<k>/part-*.parquet
+    root/base/v=<commit>/__bucket=<k>/part-*.parquet
+    root/_manifest/*.json    lines {"kind": "delta"|"base"|"empty", "id": commit, "source": ..., "batch": ...}
 """
 
 from __future__ import annotations
@@ -29,9 +34,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import note_written, remove_written
+
 VERSION = "__version"
 BUCKET = "__bucket"
-MANIFEST_DDL = "kind string, id bigint"
+MANIFEST_DDL = "kind string, id bigint, source string, batch bigint"
+
+# By table, the folders that its latest base has made superfluous.
+_folded: dict[str, list[str]] = {}
 
 
 def bucket_of(key: str, buckets: int) -> Column:
@@ -46,13 +56,15 @@ def _manifest(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def _mark(spark: SparkSession, root: str, kind: str, batch_id: int) -> None:
-    spark.createDataFrame([(kind, batch_id)], MANIFEST_DDL).coalesce(1).write.mode("append").json(
+def _mark(spark: SparkSession, root: str, kind: str, commit: int, source: str | None = None,
+          batch_id: int | None = None) -> None:
+    spark.createDataFrame([(kind, commit, source, batch_id)], MANIFEST_DDL).coalesce(1).write.mode("append").json(
         f"{root}/_manifest")
 
 
-def _recent(spark: SparkSession, root: str, also: int | None = None) -> list[tuple[str, int]]:
-    """Manifest lines from the latest base on (plus any naming ``also``), in one small job.
+def _recent(spark: SparkSession, root: str, source: str | None = None,
+            batch_id: int | None = None) -> list[tuple[str, int, bool]]:
+    """Manifest lines from the latest base on, and any for the given batch: kind, commit, whether it is that batch.
 
     At most ``compact_every`` deltas follow a base, so the lines that reach the
     driver stay bounded however long the stream has run.
@@ -61,28 +73,22 @@ def _recent(spark: SparkSession, root: str, also: int | None = None) -> list[tup
     if manifest is None:
         return []
     latest_base = manifest.where(F.col("kind") == "base").select(F.max("id")).scalar()
-    keep = F.col("id") >= F.coalesce(latest_base, F.lit(-1))
-    if also is not None:
-        keep = keep | (F.col("id") == also)
-    return [(r.kind, r.id) for r in manifest.where(keep).distinct().collect()]
+    same = F.coalesce((F.col("source") == F.lit(source)) & (F.col("batch") == F.lit(batch_id)), F.lit(False))
+    lines = manifest.where((F.col("id") >= F.coalesce(latest_base, F.lit(-1))) | same)
+    return [tuple(r) for r in lines.select("kind", "id", same).distinct().collect()]
 
 
-def _state_of(lines: list[tuple[str, int]]) -> tuple[int | None, list[int]]:
-    bases = [i for k, i in lines if k == "base"]
-    base = max(bases) if bases else None
-    deltas = sorted({i for k, i in lines if k == "delta" and (base is None or i > base)})
+def _state_of(lines: list[tuple[str, int, bool]]) -> tuple[int | None, list[int]]:
+    base = max((i for k, i, _ in lines if k == "base"), default=None)
+    deltas = sorted({i for k, i, _ in lines if k == "delta" and (base is None or i > base)})
     return base, deltas
 
 
 def table_state(spark: SparkSession, root: str) -> tuple[int | None, list[int]]:
-    """The latest base id and the ids of the deltas written after it."""
+    """The commit of the latest base and those of the deltas written after it."""
     return _state_of(_recent(spark, root))
 
 
-def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    return any(i == batch_id for _, i in _recent(spark, root, also=batch_id))
-
-
 def newest_per_key(rows: DataFrame, key: str) -> DataFrame:
     """One row per key: the one with the highest version."""
     cols = [c for c in rows.columns if c != key]
@@ -111,34 +117,39 @@ def read_keyed(spark: SparkSession, root: str, key: str, schema: str | None = No
     return current.drop(VERSION)
 
 
-def compact(spark: SparkSession, root: str, key: str, buckets: int, batch_id: int) -> None:
-    """Fold the current base and its deltas into a new base named after ``batch_id``."""
+def compact(spark: SparkSession, root: str, key: str, buckets: int, commit: int) -> None:
+    """Fold the current base and its deltas, the last of them ``commit``, into a new base."""
+    base, deltas = table_state(spark, root)
     current = _versioned(spark, root, key)
     if current is None:
         return
     out = current.withColumn(BUCKET, bucket_of(key, buckets))
-    out.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{root}/base/v={batch_id}")
-    _mark(spark, root, "base", batch_id)
+    out.write.mode("overwrite").partitionBy(BUCKET).parquet(note_written(f"{root}/base/v={commit}"))
+    _mark(spark, root, "base", commit)
+    for path in _folded.pop(root, []):
+        remove_written(spark, path)
+    _folded[root] = [f"{root}/delta/b={d}" for d in deltas] + ([f"{root}/base/v={base}"] if base is not None else [])
 
 
 def upsert_batch(spark: SparkSession, rows: DataFrame, root: str, key: str, version: Sequence[Column],
-                 buckets: int, batch_id: int, compact_every: int = 8) -> None:
+                 buckets: int, batch_id: int, compact_every: int = 8, source: str = "") -> None:
     """Merge one batch of rows into the table under ``root``.
 
     ``version`` orders competing rows of one key (highest wins); a NULL part
-    sorts lowest.
+    sorts lowest. ``source`` names what ``batch_id`` counts within.
     """
-    lines = _recent(spark, root, also=batch_id)
-    if any(i == batch_id for _, i in lines):
+    lines = _recent(spark, root, source, batch_id)
+    if any(same for _, _, same in lines):
         return
+    commit = max((i for _, i, _ in lines), default=-1) + 1
     if rows.isEmpty():
         # Nothing to write; the batch is still recorded so a replay is skipped.
-        _mark(spark, root, "empty", batch_id)
+        _mark(spark, root, "empty", commit, source, batch_id)
         return
     incoming = newest_per_key(rows.withColumn(VERSION, F.struct(*version)), key)
     delta = incoming.withColumn(BUCKET, bucket_of(key, buckets))
-    delta.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{root}/delta/b={batch_id}")
-    _mark(spark, root, "delta", batch_id)
-    _, pending = _state_of(lines + [("delta", batch_id)])
+    delta.write.mode("overwrite").partitionBy(BUCKET).parquet(note_written(f"{root}/delta/b={commit}"))
+    _mark(spark, root, "delta", commit, source, batch_id)
+    _, pending = _state_of(lines + [("delta", commit, True)])
     if len(pending) >= compact_every:
-        compact(spark, root, key, buckets, batch_id)
+        compact(spark, root, key, buckets, commit)

@@ -60,19 +60,20 @@ def payload_text(value: Column | str = "value") -> Column:
     return col.cast("string")
 
 
-CORRUPT = "__corrupt"
+COMPLETE = "__complete"
 
 
-def parses(text: Column) -> Column:
-    """True when the text is one JSON object."""
-    return F.json_object_keys(text).isNotNull()
+def _parsed(text: Column, schema: str) -> Column:
+    """The text's fields and COMPLETE, true if the text is one complete JSON object and nothing else.
 
-
-def _parsed_with_flag(text: Column, schema: str) -> Column:
-    # The parser keeps the raw text of anything it could not read fully; only
-    # those (rare) rows need a second look to tell a complete object with an
-    # odd field from text that is not an object at all.
-    return F.from_json(text, f"{schema}, {CORRUPT} string", {"columnNameOfCorruptRecord": CORRUPT})
+    The parser stops at the end of the first value. So a last field is put in
+    before the text's last brace; the parser meets it in the outermost object only if
+    that brace ends the object it has been reading from the start.
+    """
+    body = F.regexp_extract(text, r"(?s)^\s*(\{.*)\}\s*$", 1)
+    comma = F.when(body.rlike(r"^\{\s*$"), "").otherwise(",")
+    marked = F.when(body != "", F.concat(body, comma, F.lit(f'"{COMPLETE}":true}}')))
+    return F.from_json(marked, f"{schema}, {COMPLETE} boolean", {"allowSingleQuotes": "false"})
 
 
 def decode(records: DataFrame, keep: tuple[str, ...] = (), schema: str = PAYLOAD_DDL,
@@ -81,18 +82,12 @@ def decode(records: DataFrame, keep: tuple[str, ...] = (), schema: str = PAYLOAD
 
     ``schema`` may name only the fields a job reads (``columns`` are its top-level names).
 
-    Each payload is parsed once; text the parser flags is checked for being a
-    JSON object, so complete objects keep the fields that fit the schema while
-    truncated, empty or non-object text gives NULL in every payload column.
+    Complete objects keep the fields that fit the schema; text that is truncated, empty, not an
+    object or goes on after it gives NULL in every payload column.
     """
     text = payload_text()
-    parsed = records.select(*keep, text.alias("__text"), _parsed_with_flag(text, schema).alias("__p"))
-    ok = F.col("__p").isNotNull() & (F.col(f"__p.{CORRUPT}").isNull() | parses(F.col("__text")))
+    parsed = records.select(*keep, _parsed(text, schema).alias("__p"))
+    ok = F.coalesce(F.col(f"__p.{COMPLETE}"), F.lit(False))
     flagged = parsed.select(*keep, "__p", ok.alias("__ok"))
     return flagged.select(*keep, "__ok", *[F.when(F.col("__ok"), F.col(f"__p.`{c}`")).alias(c)
                                           for c in columns])
-
-
-def flatten(decoded: DataFrame) -> DataFrame:
-    """Payload columns to the nine flat columns of the keyed RSVP table."""
-    return decoded.select(*[F.col(src).alias(dst) for dst, src in FLAT_FIELDS])
