@@ -20,8 +20,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# A worker remembers at most about this many distinct pieces (some 200 bytes each).
-CACHED_PIECES = 400_000
+# A worker remembers about twice this many distinct pieces at most (some 200 bytes each).
+CACHED_PIECES = 300_000
 # Texts are encoded in groups of about this many characters.
 GROUP_CHARS = 4_000_000
 # Stands for a word that can't be encoded apart, having white space or nothing next to its space.
@@ -55,6 +55,7 @@ class TextEncoder:
         self.characters = dict(enumerate(byte_characters()))
         self.keeps_spaces = keeps_spaces
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
         self.marks = dict(zip(".,", self._library([".", ","])))
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
@@ -102,13 +103,17 @@ class TextEncoder:
     def _of_words(self, words: list[str]) -> list[bytes]:
         """Ids of words that follow a space; BESIDE_SPACE for those that can't be encoded apart."""
         if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        known, others = self.known, []
+            # What is still in use moves over as it is asked for.
+            self.before, self.known = self.known, {}
+        known, before, others = self.known, self.before, []
         for word in [w for w in words if w not in known]:
+            if word in before:
+                known[word] = before[word]
+                continue
             plain = PLAIN_WORD.fullmatch(word)
             if plain:
                 letters, mark = plain.groups()
-                ids = known.get(letters)
+                ids = known.get(letters) or before.get(letters)
                 if ids is None:
                     ids = known[letters] = self._of_letters(letters)
                 if mark:
@@ -122,8 +127,10 @@ class TextEncoder:
 
     def _of_letters(self, letters: str) -> bytes:
         """The library's merges for one word, without the steps that split texts into words."""
-        word = " " + letters if self.keeps_spaces else letters.lower()
-        characters = word if word.isascii() and not self.keeps_spaces else word.encode().decode("latin-1").translate(self.characters)
+        word = letters if self.keeps_spaces else letters.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.characters)
+        characters = self.characters[ord(" ")] + word if self.keeps_spaces else word
         return array("I", [t.id for t in self.model.tokenize(characters)]).tobytes()
 
     def _library(self, texts: list[str]) -> list[bytes]:
