@@ -45,7 +45,7 @@ class TextEncoder:
     """Token ids of texts, as little-endian unsigned 32-bit integers.
 
     ``keeps_spaces`` says whether a space belongs to the word after it, as in
-    byte-level vocabularies, or is dropped, as in vocabularies with word ends.
+    byte-level vocabularies, or is dropped, as in lower-case vocabularies with word ends.
     """
 
     def __init__(self, tokenizer: Tokenizer, keeps_spaces: bool):
@@ -70,7 +70,10 @@ class TextEncoder:
             start = stop
 
     def _encode_group(self, texts: pa.Array) -> Iterator[bytes]:
-        split = pc.split_pattern(texts if self.keeps_spaces else pc.replace_substring(texts, "\n", " "), " ")
+        if not self.keeps_spaces:
+            # Such vocabularies are of lower case, so this only makes more words alike.
+            texts = pc.ascii_lower(pc.replace_substring(texts, "\n", " "))
+        split = pc.split_pattern(texts, " ")
         bounds = split.offsets.to_numpy()
         words = split.flatten().dictionary_encode()
         which = words.indices.to_numpy()

@@ -110,14 +110,19 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
+def gain(block: Block) -> int:
+    """What it costs to call the block boilerplate; if negative, what it costs to call it content."""
+    return (REGION_COST * block.region - round(LINK_COST * block.linked)
+            + round(LENGTH_COST * (min(len(block.text), 100) / 25 - 1)))
+
+
 def content(row: list[Block]) -> list[bool]:
     """Which blocks lie on the source's side of a minimum cut."""
     source, sink = len(row), len(row) + 1
     room: dict[int, dict[int, int]] = defaultdict(lambda: defaultdict(int))
     last_of: dict[int, int] = {}
     for i, block in enumerate(row):
-        cost = (REGION_COST * block.region - round(LINK_COST * block.linked)
-                + round(LENGTH_COST * (min(len(block.text), 200) / 50 - 1)))
+        cost = gain(block)
         if cost > 0:
             room[source][i] = cost
         else:

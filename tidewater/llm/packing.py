@@ -43,11 +43,14 @@ def balance(lengths: np.ndarray, capacity: int, hidden_size: int = 1024) -> Iter
     first = np.searchsorted(doc, np.arange(len(lengths)))
     start = (np.arange(len(doc)) - first[doc]) * capacity
     size = np.minimum(lengths[doc] - start, capacity)
-    for i in np.argsort(-size, kind="stable"):
+    for placed, i in enumerate(np.argsort(-size, kind="stable")):
         at, left = int(start[i]), int(size[i])
         while left:
-            fits = room >= left
-            s = int(np.where(fits if fits.any() else room > 0, cost, np.inf).argmin())
+            if left == capacity:
+                s = placed  # these come first, and each takes the next empty sequence
+            else:
+                fits = room >= left
+                s = int(np.where(fits if fits.any() else room > 0, cost, np.inf).argmin())
             n = min(left, int(room[s]))
             yield int(doc[i]), at, n, s, int(used[s])
             room[s] -= n
@@ -61,7 +64,7 @@ def _encoder(definition: str) -> TextEncoder:
     return TextEncoder(Tokenizer.from_str(definition), keeps_spaces=False)
 
 
-def pack(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048, group_docs: int = 4096) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048, group_docs: int = 2048) -> DataFrame:
     """Encode every text, append ``end_id``, and pack all ids into sequences of ``capacity`` tokens.
 
     Returns one row per piece of a document: its ids, where they start in the
