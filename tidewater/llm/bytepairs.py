@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -32,6 +32,18 @@ class BytePairs:
 
     def __init__(self, table: str):
         ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in table.splitlines() if line)}
+        self.ranks = ranks
+        by_id = sorted(ranks, key=ranks.get)
+        # Ids need not be gapless: position of each id in the joined bytes of all tokens.
+        self.sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        self.sizes[[ranks[t] for t in by_id]] = [len(t) for t in by_id]
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.joined = np.frombuffer(b"".join(by_id), dtype=np.uint8)
+
+    @cached_property
+    def encoder(self) -> TextEncoder:
+        """Built when first asked for, since decoding does without."""
+        ranks = self.ranks
         characters = byte_characters()
         named = {token: "".join(characters[b] for b in token) for token in ranks}
         # Any two tokens that together make a token may merge, the lowest rank first.
@@ -41,13 +53,8 @@ class BytePairs:
         tokenizer = Tokenizer(model)
         tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.Split(Regex(SPLIT), "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self.encoder = TextEncoder(tokenizer, keeps_spaces=True)
-        by_id = sorted(ranks, key=ranks.get)
-        # Ids need not be gapless: position of each id in the joined bytes of all tokens.
-        self.sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
-        self.sizes[[ranks[t] for t in by_id]] = [len(t) for t in by_id]
-        self.begins = np.cumsum(self.sizes) - self.sizes
-        self.joined = np.frombuffer(b"".join(by_id), dtype=np.uint8)
+        # Encoding and decoding tasks run side by side, so each keeps less in memory.
+        return TextEncoder(tokenizer, keeps_spaces=True, cached_pieces=100_000)
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         return self.encoder.encode(texts)
@@ -72,6 +79,12 @@ def _pairs(table: str) -> BytePairs:
     return BytePairs(table)
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, so that a task holds the ids and bytes of few texts at a time."""
+    for batch in batches:
+        yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
     """Each row's doc_id, its text's ids and the character index where each id starts.
 
@@ -83,7 +96,7 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
 
     def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _pairs(table)
-        for batch in batches:
+        for batch in _slices(batches):
             ids = list(pairs.encode(batch.column("text")))
             starts = [pairs.char_starts(x).astype("<u4").tobytes() for x in ids]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(starts, pa.binary())],
@@ -98,7 +111,7 @@ def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
 
     def to_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _pairs(table)
-        for batch in batches:
+        for batch in _slices(batches):
             decoded = [pairs.decode(x) for x in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(decoded, pa.binary())],
                                              schema=arrow_schema(DECODED))

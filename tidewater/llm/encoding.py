@@ -48,12 +48,12 @@ class TextEncoder:
     byte-level vocabularies, or is dropped, as in lower-case vocabularies with word ends.
     """
 
-    def __init__(self, tokenizer: Tokenizer, keeps_spaces: bool):
+    def __init__(self, tokenizer: Tokenizer, keeps_spaces: bool, cached_pieces: int = CACHED_PIECES):
         # Marks such as <|endoftext|> are ordinary text when they occur in a document.
         tokenizer.encode_special_tokens = True
         self.tokenizer, self.model = tokenizer, tokenizer.model
         self.characters = dict(enumerate(byte_characters()))
-        self.keeps_spaces = keeps_spaces
+        self.keeps_spaces, self.cached_pieces = keeps_spaces, cached_pieces
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
         self.marks = dict(zip(".,", self._library([".", ","])))
@@ -105,7 +105,7 @@ class TextEncoder:
 
     def _of_words(self, words: list[str]) -> list[bytes]:
         """Ids of words that follow a space; BESIDE_SPACE for those that can't be encoded apart."""
-        if len(self.known) > CACHED_PIECES:
+        if len(self.known) > self.cached_pieces:
             # What is still in use moves over as it is asked for.
             self.before, self.known = self.known, {}
         known, before, others = self.known, self.before, []
