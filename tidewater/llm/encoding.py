@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Iterator
 
@@ -23,12 +24,14 @@ from tokenizers import Tokenizer
 # A worker remembers about twice this many distinct pieces at most (some 200 bytes each).
 CACHED_PIECES = 300_000
 # Texts are encoded in groups of about this many characters.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 16_000_000
 # Stands for a word that can't be encoded apart, having white space or nothing next to its space.
 BESIDE_SPACE = b"?"
-# Words of Western European letters, with at most one mark after them, always split
-# into letters and mark. Lower-casing and composing characters can't surprise there.
-PLAIN_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)")
+# Words of Western European letters, with or without marks after them, always split
+# into letters and marks. Lower-casing and composing characters can't surprise there.
+PLAIN_WORD = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+# An apostrophe is not among them, since it may belong to letters after it.
+MARKS = string.punctuation.replace("'", "")
 
 
 def byte_characters() -> list[str]:
@@ -56,7 +59,7 @@ class TextEncoder:
         self.keeps_spaces, self.cached_pieces = keeps_spaces, cached_pieces
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
-        self.marks = dict(zip(".,", self._library([".", ","])))
+        self.marks: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text in turn; a null text has none."""
@@ -107,26 +110,32 @@ class TextEncoder:
         """Ids of words that follow a space; BESIDE_SPACE for those that can't be encoded apart."""
         if len(self.known) > self.cached_pieces:
             # What is still in use moves over as it is asked for.
-            self.before, self.known = self.known, {}
-        known, before, others = self.known, self.before, []
-        for word in [w for w in words if w not in known]:
-            if word in before:
-                known[word] = before[word]
-                continue
-            plain = PLAIN_WORD.fullmatch(word)
-            if plain:
-                letters, mark = plain.groups()
-                ids = known.get(letters) or before.get(letters)
-                if ids is None:
-                    ids = known[letters] = self._of_letters(letters)
-                if mark:
-                    known[word] = ids + self.marks[mark]
-            elif self.keeps_spaces and (not word or word[0].isspace() or word[-1].isspace()):
-                known[word] = BESIDE_SPACE
-            else:
-                others.append(word)
-        known.update(zip(others, self._library([" " + w for w in others] if self.keeps_spaces else others)))
-        return list(map(known.__getitem__, words))
+            self.before, self.known, self.marks = self.known, {}, {"": b""}
+        known, before, marks, others = self.known, self.before, self.marks, []
+        found = list(map(known.get, words))
+        for i in [i for i, ids in enumerate(found) if ids is None]:
+            word = words[i]
+            ids = before.get(word)
+            if ids is None:
+                letters = word.rstrip(MARKS)
+                if letters.isalpha() and (letters.isascii() or PLAIN_WORD.fullmatch(letters)):
+                    ids = known.get(letters) or before.get(letters)
+                    if ids is None:
+                        ids = known[letters] = self._of_letters(letters)
+                    after = word[len(letters):]
+                    if after not in marks:
+                        marks[after] = self._library([after])[0]
+                    ids += marks[after]
+                elif self.keeps_spaces and (not word or word[0].isspace() or word[-1].isspace()):
+                    ids = BESIDE_SPACE
+                else:
+                    others.append(i)
+                    continue
+            found[i] = known[word] = ids
+        pieces = [words[i] for i in others]
+        for i, word, ids in zip(others, pieces, self._library([" " + w for w in pieces] if self.keeps_spaces else pieces)):
+            found[i] = known[word] = ids
+        return found
 
     def _of_letters(self, letters: str) -> bytes:
         """The library's merges for one word, without the steps that split texts into words."""

@@ -154,8 +154,8 @@ def read_shards(spark: SparkSession, folder: str, doc_ids: list[int] | None = No
                             [pa.array(ids[part], mask=unknown[part]), pa.array(starts[part]),
                              pa.array([reader.frame(i) for i in part.tolist()], pa.binary())], schema=arrow_schema(DOCUMENTS))
 
-    return files.repartition("file").mapInArrow(read, DOCUMENTS)
-
+    # Spark would merge partitions by the size of these few rows, not of the files that they name.
+    return files.repartition(max(1, files.count())).mapInArrow(read, DOCUMENTS)
 
 
 def run_token_shards(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
