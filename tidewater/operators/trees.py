@@ -177,15 +177,13 @@ def breadth_first(positions: DataFrame) -> DataFrame:
     return out.select("root_id", "id", "depth", (F.col("level_off") + F.col("in_level")).cast("long").alias("position"))
 
 
-def level_max(positions: DataFrame, values: DataFrame, roots: DataFrame | None = None) -> DataFrame:
-    """Largest non-NULL value at each depth below each chosen node (default: every root).
+def level_max(positions: DataFrame, values: DataFrame, roots: DataFrame) -> DataFrame:
+    """Largest non-NULL value at each depth below each chosen node.
 
     ``values`` is ``(id, value)``. A chosen non-root node measures its own
     subtree: nodes whose preorder position lies in [pre, pre + size).
     """
     v = positions.join(values, "id", "inner")
-    if roots is None:
-        return v.groupBy("root_id", "depth").agg(F.max("value").alias("max_value"))
     chosen = roots.select(F.col("id").alias("cid")).join(positions, F.col("cid") == positions["id"], "inner").select(
         F.col("cid"), F.col("root_id").alias("c_root"), F.col("pre").alias("c_pre"),
         F.col("size").alias("c_size"), F.col("depth").alias("c_depth"))

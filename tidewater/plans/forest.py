@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import trees
+from tidewater.operators import hierarchy, trees
 from tidewater.tables import read_table
 
 
@@ -35,8 +35,15 @@ def _values(tree_nodes: DataFrame) -> DataFrame:
 
 
 def level_max(tree_nodes: DataFrame, roots: DataFrame | None = None) -> DataFrame:
-    """Largest value at each depth below each chosen node (every root by default)."""
-    return trees.level_max(positions(tree_nodes), _values(tree_nodes), roots)
+    """Largest value at each depth below each chosen node (every root by default).
+
+    From the roots, a node's depth is all that counts, so the traversal order isn't worked out.
+    """
+    if roots is not None:
+        return trees.level_max(positions(tree_nodes), _values(tree_nodes), roots)
+    depths = hierarchy.levels(tree_nodes.dropDuplicates(["node_id"]), "node_id", "parent_id")
+    return (depths.join(tree_nodes.select("node_id", "node_value"), "node_id")
+            .groupBy(F.col("root").alias("root_id"), "depth").agg(F.max("node_value").alias("max_value")))
 
 
 def contains(tree_nodes: DataFrame, probes: DataFrame) -> DataFrame:
