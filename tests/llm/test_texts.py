@@ -129,6 +129,18 @@ def test_surrogates_keep_kind_and_identity(spark, odd_docs, no_docs):
     assert surrogates.replace_private(no_docs, "key").count() == 0
 
 
+def test_names_never_run_out_and_stay_the_same(spark):
+    # Made-up names: more surnames than there are short surrogates, each with and without a given name.
+    surname = lambda i: "Q" + "".join(chr(97 + i // 26**k % 26) for k in range(4))
+    texts = [f"Mr Given{chr(97 + i % 26)} {surname(i)} and Mr {surname(i)}" for i in range(9000)] + ['password = "********"']
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = [r.text for r in surrogates.replace_private(df, "key").orderBy("doc_id").collect()]
+    assert got.pop() == texts.pop()
+    pairs = [re.fullmatch(r"Mr (\S+) (\w+) and Mr (\w+)", t).groups() for t in got]
+    assert all(full == bare for _, full, bare in pairs) and len({full for _, full, _ in pairs}) == 9000
+    assert len({given for given, _, _ in pairs}) == 26 and all(pairs[i][0] == pairs[i % 26][0] for i in range(9000))
+
+
 def test_taken_surrogates_are_drawn_again(spark, monkeypatch):
     # A made-up generator with few values: all entities must still get one of their own.
     monkeypatch.setattr(surrogates, "surrogate", lambda kind, value, key, attempt: F.concat(F.lit("s"), F.pmod(F.xxhash64(value, F.lit(attempt)), F.lit(12)).cast("string")))

@@ -82,35 +82,38 @@ def _card(value: Column, seed: Column) -> Column:
     return F.concat(body, F.pmod(-_luhn(F.concat(_digits(body), F.lit("0"))), F.lit(10)).cast("string"))
 
 
-def _person(value: Column, seed: Column) -> Column:
-    """Title kept; given name by gender and script, surname from syllables, each from the word it replaces."""
-    words = F.split(value, " ")
-    script = F.when(value.rlike(r"\p{IsCyrillic}"), "Cyrillic").when(value.rlike(r"\p{IsGreek}"), "Greek").otherwise("Latin")
-    male = F.regexp_replace(F.get(words, F.lit(0)), r"\.", "").isin(*MALE_TITLES)
-
-    def renamed(word: Column, i: Column) -> Column:
-        out = word
-        for name, syllables in SYLLABLES.items():
-            given = F.when(male, _pick(GIVEN[name]["male"], seed, word)).otherwise(_pick(GIVEN[name]["female"], seed, word))
-            surname = F.initcap(F.concat(*(_pick(syllables, seed, word, F.lit(k)) for k in range(3))))
-            out = F.when((script == name) & (i > 0), F.when(i == F.size(words) - 1, surname).otherwise(given)).otherwise(out)
-        return out
-
-    return F.array_join(F.transform(words, renamed), " ")
+def _names(person: Column) -> Column:
+    """The names after a title, each led by its role: ``family`` for the last one, the title's gender for others."""
+    words = F.split(person, " ")
+    gender = F.when(F.regexp_replace(F.get(words, F.lit(0)), r"\.", "").isin(*MALE_TITLES), "male").otherwise("female")
+    return F.transform(F.slice(words, F.lit(2), F.size(words) - 1), lambda w, i: F.concat_ws(
+        " ", F.when(i == F.size(words) - 2, "family").otherwise(gender), w))
+
+
+def _name(value: Column, seed: Column, attempt: int) -> Column:
+    """Another name of the same role and script. Later attempts draw longer ones, so names never run out."""
+    role = F.substring_index(value, " ", 1)
+    out = None
+    for script, syllables in SYLLABLES.items():
+        made = lambda count: F.initcap(F.concat(*(_pick(syllables, seed, F.lit(k)) for k in range(count))))
+        given = F.when(role == "male", _pick(GIVEN[script]["male"], seed)).otherwise(_pick(GIVEN[script]["female"], seed))
+        name = F.when(role == "family", made(3 + attempt)).otherwise(F.concat_ws("-", given, made(1 + attempt)) if attempt else given)
+        out = name if out is None else F.when(value.rlike(rf"\p{{Is{script}}}$"), name).otherwise(out)
+    return F.concat_ws(" ", role, out)
 
 
 def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
-    """The replacement of an entity. Names depend on their words alone, so a family keeps one surname."""
+    """The replacement of an entity; short e-mail addresses and secrets get longer when many attempts found none free."""
     drawn = F.sha2(F.concat_ws("|", F.lit(key), kind, F.lit(attempt), value), 256)
-    keyed = F.sha2(F.concat_ws("|", F.lit(key), F.lit(attempt)), 256)
+    longer = F.concat(F.lit("x" * max(0, attempt - 4)), value)
     top = F.regexp_extract(value, r"\.[^.]*$", 0)
     code = F.regexp_extract(value, r"^\+\d{1,3}", 0)
     octets = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (F.pmod(F.xxhash64(drawn, i), F.lit(254)) + 1).cast("string")), ".")
-    return (F.when(kind == "email", F.concat(_scrambled(F.left(value, F.length(value) - F.length(top)), drawn), top))
+    return (F.when(kind == "email", F.concat(_scrambled(F.left(longer, F.length(longer) - F.length(top)), drawn), top))
             .when(kind == "phone", F.concat(code, _scrambled(F.substr(value, F.length(code) + 1), drawn)))
             .when(kind == "card", _card(value, drawn)).when(kind == "address", octets)
-            .when(kind == "person", _person(value, keyed))
-            .when(value.rlike("^[0-9A-Fa-f]+$"), _scrambled(value, drawn, letters=6)).otherwise(_scrambled(value, drawn)))
+            .when(kind == "name", _name(value, drawn, attempt))
+            .when(value.rlike("^[0-9A-Fa-f]+$"), _scrambled(longer, drawn, letters=6)).otherwise(_scrambled(longer, drawn)))
 
 
 def assign(entities: DataFrame, key: str) -> DataFrame:
@@ -132,6 +135,18 @@ def assign(entities: DataFrame, key: str) -> DataFrame:
         taken, attempt = taken.union(own.select("surrogate")), attempt + 1
 
 
+def assign_people(entities: DataFrame, key: str) -> DataFrame:
+    """Like ``assign``, with persons put together from replaced names, so that a name is the same in all mentions."""
+    people = entities.where("kind = 'person'").select("value", F.posexplode(_names(F.col("value"))).alias("place", "name"))
+    names = people.select(F.lit("name").alias("kind"), F.col("name").alias("value")).distinct()
+    mapping = assign(materialize(entities.where("kind != 'person'").unionByName(names), "names"), key)
+    other = mapping.select(F.col("value").alias("name"), F.substring_index("surrogate", " ", -1).alias("other"))
+    parts = F.array_sort(F.collect_list(F.struct("place", "other")))
+    persons = people.join(other, "name").groupBy("value").agg(parts.alias("parts")).select("value", F.concat_ws(
+        " ", F.substring_index("value", " ", 1), F.col("parts.other")).alias("surrogate"))
+    return mapping.unionByName(persons)
+
+
 def replace_private(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_replaced``, the number of places changed.
 
@@ -146,7 +161,9 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
     kind = F.coalesce(*(F.when(F.col("value").rlike(f"^(?:{p})$"), name) for name, p in KINDS.items() if name != "secret"), F.lit("secret"))
     entities = values.select("value").distinct().withColumn("kind", kind)
     valid = (F.col("kind") != "card") | (_luhn(_digits(F.when(F.col("kind") == "card", F.col("value")))) % 10 == 0)
-    mapping = assign(materialize(entities.where(valid), "entities"), key)
+    # A secret of signs alone, such as a row of asterisks, is masked already.
+    valid &= (F.col("kind") != "secret") | F.col("value").rlike(r"[0-9\p{L}]")
+    mapping = assign_people(materialize(entities.where(valid), "entities"), key)
     # One small map per distinct text; texts are never gathered by what they mention.
     maps = (values.distinct().join(mapping, "value").groupBy("_key")
             .agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_map")))
