@@ -164,6 +164,21 @@ def test_main_text_without_boilerplate(wrap):
                                         "Short. Line\nAnother paragraph with enough text in it, one would think, to be content as well.")
 
 
+@pytest.mark.parametrize("start, end", [('<body class="single has-sidebar">', ""), ('<body><div class="fixed-header">', "</div>"), ("<body><form>", "</form>")])
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<main>{}</main>", "<div><h1>Title</h1>{}</div>"])
+def test_names_of_page_wide_elements_say_nothing(start, end, around):
+    text = "A paragraph with enough text in it to be the content of a page, and then some more of it."
+    page = (start + '<nav><a href="/">Home</a></nav>' + around.format(f"<p>{text}</p><p>{text}</p>") +
+            f'<div id="comments"><p>Nice.</p></div><aside><article>{text}</article></aside><footer>All</footer>' + end)
+    assert maintext.main_text(page).removeprefix("Title\n") == f"{text}\n{text}"
+
+
+def test_text_and_siblings_outweigh_a_name():
+    text = "A paragraph with enough text in it to be the content of a page, and then some more of it, up to the end."
+    page = f'<article><p>{text}</p><p class="notice">{text}</p><p>{text}</p><p class="share">Share this</p></article>'
+    assert maintext.main_text(page) == "\n".join([text] * 3)
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (1, "u", ""), (None, None, "<p"), (2, "u", "just text that is long enough to be seen as the content of this page by its length"), (3, "u", "</p></b>< 3 <!-- x")]
     rows = maintext.extract(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()

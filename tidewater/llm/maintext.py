@@ -40,8 +40,8 @@ BOILERPLATE_NAMES = frozenset("ad ads advert advertisement alert banner breadcru
                               "sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
 CONTENT = frozenset(["article", "main"])
 CONTENT_NAMES = frozenset("article body content entry main post story text".split())
-# Costs are whole numbers: a clear sign from the elements around a block outweighs all others together.
-REGION_COST, LINK_COST, LENGTH_COST, NEXT_COST, SIBLING_COST = 60, 12, 6, 5, 5
+# Costs are whole numbers. The elements around a block count most, but its text and siblings together can outweigh them.
+REGION_COST, LINK_COST, LENGTH_COST, NEXT_COST, SIBLING_COST = 24, 12, 6, 5, 5
 
 
 class Block(NamedTuple):
@@ -51,27 +51,71 @@ class Block(NamedTuple):
     linked: float  # share of its characters within links
 
 
-def _region(tag: str, attributes: str, around: int) -> int:
-    """What an element says about the text in it; nothing within boilerplate is content again."""
-    if around < 0:
-        return -1
+class Element(NamedTuple):
+    tag: str
+    parent: int
+    mark: str  # "sure" or "likely" boilerplate, "header", which an article may have too, or none
+    content: bool
+
+
+def _element(tag: str, attributes: str, parent: int) -> Element:
     names = {w for m in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower())} if "=" in attributes else set()
-    # An article may have its own header, with its title.
-    if names & BOILERPLATE_NAMES or tag in BOILERPLATE and not (tag == "header" and around > 0):
-        return -1
-    return 1 if tag in CONTENT or names & CONTENT_NAMES else around
+    marks = names & BOILERPLATE_NAMES
+    if tag in BOILERPLATE and tag not in ("form", "header"):
+        mark = "sure"
+    elif marks - {"header"} or tag == "form":
+        mark = "likely"
+    else:
+        mark = "header" if marks or tag == "header" else ""
+    return Element(tag, parent, mark, tag in CONTENT or bool(names & CONTENT_NAMES))
+
+
+def _regions(elements: list[Element], sizes: list[int]) -> list[int]:
+    """What the elements say about the text in them: 1 for content, -1 for boilerplate, 0 for neither.
+
+    ``sizes`` are the characters outside links that each element holds itself.
+    Names such as "has-sidebar" and forms may also wrap a whole page. Such an
+    element says nothing if it holds the page's main element or only article,
+    or most of the text with all articles or the top heading.
+    """
+    sure, mains, articles, tops = ([0] * len(elements) for _ in range(4))
+    for i, e in enumerate(elements):
+        sure[i] = e.mark == "sure" or i > 0 and sure[e.parent]
+        if not sure[i]:
+            mains[i], articles[i], tops[i] = e.tag == "main", e.tag == "article" and not e.mark, e.tag == "h1"
+    held = list(sizes)
+    for i in range(len(elements) - 1, 0, -1):
+        for counts in (held, mains, articles, tops):
+            counts[elements[i].parent] += counts[i]
+
+    def wraps_page(i: int) -> bool:
+        if elements[i].tag in ("html", "body") or mains[i]:
+            return True
+        if mains[0] or articles[i] < articles[0]:
+            return False
+        return articles[i] == 1 or 2 * held[i] > held[0] and bool(articles[i] or tops[i] or elements[i].tag == "form")
+
+    regions = [0] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        around = regions[e.parent]
+        if around < 0 or e.mark == "sure" or e.mark and not (e.mark == "header" and around > 0) and not wraps_page(i):
+            regions[i] = -1
+        else:
+            regions[i] = 1 if e.content else around
+    return regions
 
 
 def blocks(page: str) -> list[Block]:
     """The page's pieces of text between block elements, in page order."""
-    found, parts, linked, at, count = [], [], 0, 0, 0
-    stack = [("", 0, 0)]  # tag, number, region
+    found, parts, linked, at = [], [], 0, 0
+    elements, sizes = [Element("", 0, "", False)], [0]
+    stack = [("", 0)]  # tag, number
 
     def text_until(stop: int) -> None:
         nonlocal linked
         if stop > at:
             parts.append(html.unescape(page[at:stop]) if "&" in page[at:stop] else page[at:stop])
-            if any(tag == "a" for tag, _, _ in stack[-4:]):
+            if any(tag == "a" for tag, _ in stack[-4:]):
                 linked += stop - at
 
     def end_block() -> None:
@@ -79,7 +123,8 @@ def blocks(page: str) -> list[Block]:
         text = " ".join("".join(parts).split())
         if text:
             around = [x for x in stack if x[0] not in INLINE][-2:]
-            found.append(Block(text, around[0][1], around[-1][2], min(1.0, linked / len(text))))
+            found.append(Block(text, around[0][1], around[-1][1], min(1.0, linked / len(text))))
+            sizes[around[-1][1]] += max(0, len(text) - linked)
         parts.clear()
         linked = 0
 
@@ -103,11 +148,13 @@ def blocks(page: str) -> list[Block]:
             ended = SELF_ENDING.get(tag, {"p"} if tag in ENDS_PARAGRAPH else ())
             while ended and (depth := next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] not in INLINE), 0)) and stack[depth][0] in ended:
                 del stack[depth:]
-            count += 1
-            stack.append((tag, count, _region(tag, m[4], stack[-1][2])))
+            stack.append((tag, len(elements)))
+            elements.append(_element(tag, m[4], stack[-2][1]))
+            sizes.append(0)
     text_until(len(page))
     end_block()
-    return found
+    regions = _regions(elements, sizes)
+    return [block._replace(region=regions[block.region]) for block in found]
 
 
 def gain(block: Block) -> int:
