@@ -106,6 +106,18 @@ def test_fingerprints_follow_what_is_shared(spark, odd_docs, no_docs):
     assert syncmers.with_next(no_docs).count() == 0
 
 
+def test_short_passages_in_long_texts_count(spark):
+    long, other = ([f"{c}{i}" for i in range(20000)] for c in "ab")
+    passage = long[7000:7100]
+    shuffled = [w for i in range(0, 20000, 5) for w in long[(i * 7) % 20000:(i * 7) % 20000 + 5]]
+    texts = [other[:500] + passage + other[600:], long[:500] + other[:100] + long[600:], shuffled]
+    df = spark.createDataFrame([(" ".join(long), " ".join(t)) for t in texts] + [("a b c d e f", "g h i j k l")], "a string, b string")
+    df = syncmers.with_fingerprint(syncmers.with_fingerprint(df, "a", "x"), "b", "y")
+    shared, edited, mixed, short = df.select("x", "y", syncmers.likeness("x", "y").alias("near")).collect()
+    assert 0.003 < shared.near < 0.006 and 0.99 < edited.near < 0.997 and edited.x != edited.y
+    assert mixed.near < 0.01 and short.near == 0  # the same runs of five words in another order are no passage
+
+
 PRIVATE = ["Write to ann.lee42@mail.example.org now", "Call +1 (212) 555-0187.", "Card 4111 1111 1111 1111 or 4111111111111111!", "Not a card: 1234567890123456",
            "Host 10.20.30.40.", 'token = "0123456789abcdef0123456789abcdef"', "Mr. John Smith met Mrs. Smith and Frau Müller", "Господин Иван Петров", "Nothing here, version 1.2.3"]
 

@@ -3,8 +3,8 @@
 Among all runs of five words, those are taken whose smallest inner pair of words (by
 hash) is the first or the last. Whether a run is taken depends on its own words
 alone, so a passage yields the same anchors, at the same distances, in every text
-that holds it. A fingerprint is the smallest 64 of a text's anchors, which
-estimate how much of two texts is shared.
+that holds it. A fingerprint is all of a text's anchors with their places. What two
+texts share are the anchors that follow each other at the same distance in both.
 """
 
 from __future__ import annotations
@@ -17,44 +17,47 @@ from tidewater.tables import read_table
 # Words over 16 characters count as several, for scripts without spaces.
 WORD = r"[^\x20\x09-\x0D]{1,16}"
 RUN = 5
-SKETCH = 64
 GROUP_DOCS = 4096
 
 
-def with_anchors(texts: DataFrame, column: str, anchors: str) -> DataFrame:
-    """Adds ``anchors``, an array of (hash, place): 32-bit numbers of the runs taken from ``column`` and their first word's place.
+def with_fingerprint(texts: DataFrame, column: str, fingerprint: str) -> DataFrame:
+    """Adds ``fingerprint``, an array of a 64-bit number for each run taken from ``column``, in text order.
 
-    A text with fewer than five words is one run; one without words, null or not, has none.
+    The upper half is the run's hash, the lower one the place of its first word. A text
+    from which no run is taken is one run; one without words, null or not, has none.
     """
     hashes = F.transform(F.regexp_extract_all(F.coalesce(column, F.lit("")), F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
     out = texts.withColumn("_words", hashes)
     pairs = F.transform(F.slice("_words", 1, F.greatest(F.size("_words") - 1, F.lit(0))), lambda w, i: F.xxhash64(w, F.get("_words", i + 1)))
     out = out.withColumn("_pairs", pairs)
-    short = lambda *parts: F.shiftrightunsigned(F.xxhash64(*parts), 32)
+    upper = lambda *parts: F.xxhash64(*parts).bitwiseAND(F.lit(-1 << 32))
 
     def taken(first: Column, i: Column) -> Column:
         second, third, last = (F.get("_pairs", i + k) for k in range(1, RUN - 1))
-        return F.when(F.least(first, last) <= F.least(second, third), F.struct(short(first, second, last).alias("hash"), i.alias("place")))
+        return F.when(F.least(first, last) <= F.least(second, third), upper(first, second, last).bitwiseOR(i.cast("bigint")))
 
     runs = F.array_compact(F.transform(F.slice("_pairs", 1, F.greatest(F.size("_pairs") - (RUN - 2), F.lit(0))), taken))
-    whole = F.array(F.struct(short("_words").alias("hash"), F.lit(0).alias("place")))
-    few = F.size("_words").between(1, RUN - 1)
-    return out.withColumn(anchors, F.when(few, whole).otherwise(runs)).drop("_words", "_pairs")
+    out = out.withColumn("_runs", runs)
+    whole = (F.size("_runs") == 0) & (F.size("_words") > 0)
+    return out.withColumn(fingerprint, F.when(whole, F.array(upper("_words"))).otherwise(F.col("_runs"))).drop("_words", "_pairs", "_runs")
 
 
-def with_fingerprint(texts: DataFrame, column: str, fingerprint: str) -> DataFrame:
-    """Adds ``fingerprint``: the smallest anchor hashes of ``column`` in ascending order."""
-    out = with_anchors(texts, column, "_anchors")
-    hashes = F.array_distinct(F.transform("_anchors", lambda a: a["hash"]))
-    return out.withColumn(fingerprint, F.slice(F.sort_array(hashes), 1, SKETCH)).drop("_anchors")
+def likeness(a: str, b: str) -> Column:
+    """The share of two texts that is the same, from 0 to 1; 1 for two texts without words.
 
+    Counted are neighbouring anchors with the distance between them, which are equal
+    only where a passage is; a text with a single anchor is compared by that.
+    """
+    single = F.least(F.size(a), F.size(b)) < 2
 
-def likeness(a: str, b: str) -> Column:
-    """The estimated share of two texts' anchors that they have in common, from 0 to 1; 1 for two texts without words."""
-    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
-    both = F.size(F.array_intersect(F.array_intersect(smallest, F.col(a)), F.col(b)))
-    shared = both / F.greatest(F.size(smallest), F.lit(1))
-    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(2 * shared / (1 + shared))
+    def steps(anchors: str) -> Column:
+        following = F.transform(F.slice(anchors, 2, F.greatest(F.size(anchors) - 1, F.lit(0))), lambda x, i: F.xxhash64(
+            F.shiftright(x, 32), F.shiftright(F.get(anchors, i), 32), x.bitwiseAND(F.lit(0xFFFFFFFF)) - F.get(anchors, i).bitwiseAND(F.lit(0xFFFFFFFF))))
+        return F.array_distinct(F.when(single, F.transform(anchors, lambda x: F.shiftright(x, 32))).otherwise(following))
+
+    both = F.array(F.struct(steps(a).alias("a"), steps(b).alias("b")))  # so that each is made once
+    share = F.get(F.transform(both, lambda s: 2 * F.size(F.array_intersect(s["a"], s["b"])) / F.greatest(F.size(s["a"]) + F.size(s["b"]), F.lit(1))), F.lit(0))
+    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(share)
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def run_syncmers(spark: SparkSession, data_dir: str) -> DataFrame:
     half = F.floor(length / 2).cast("int")
     edited = F.concat(F.left("text", length - half), F.left("next_text", half))
     rows = with_fingerprint(rows.withColumn("edited", edited), "edited", "edited_print")
-    text_of = lambda c: F.array_join(F.transform(c, lambda h: F.lpad(F.hex(h), 8, "0")), "")
+    text_of = lambda c: F.array_join(F.transform(c, lambda h: F.lpad(F.hex(h), 16, "0")), "")
     return rows.select("doc_id", length.cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
                        text_of("print").alias("fingerprint"), text_of("edited_print").alias("edited_fingerprint"),
                        likeness("print", "edited_print").alias("near_edited"), likeness("print", "next_print").alias("near_next"))
