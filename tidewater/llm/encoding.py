@@ -72,6 +72,10 @@ class TextEncoder:
             yield from self._encode_group(texts.slice(start, stop - start))
             start = stop
 
+    def after_space(self, words: list[str]) -> list[bytes]:
+        """Ids of words with the space before them; ``BESIDE_SPACE`` for those that can't be encoded apart."""
+        return self._of_words(words)
+
     def _encode_group(self, texts: pa.Array) -> Iterator[bytes]:
         if not self.keeps_spaces:
             # Such vocabularies are of lower case, so this only makes more words alike.
