@@ -17,10 +17,11 @@ or with words that a tokenizer doesn't keep, are aligned as a whole.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,16 +38,11 @@ from tidewater.tables import read_table
 
 # Texts are aligned in groups of about this many characters.
 GROUP_CHARS = 6_000_000
-# A worker remembers about twice this many words at most (some 500 bytes each).
-CACHED_WORDS = 120_000
+# A worker remembers about twice this many words at most for each side (some 200 bytes each).
+CACHED_WORDS = 150_000
 ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups string, links binary"
 COUNTS = "pair bigint, count bigint"
 
-# Numbers of tokens of either side, number of groups, groups as text, linked pairs; WHOLE stands for a word that can't be aligned apart.
-Alignment = tuple[int, int, int, str, bytes]
-NOTHING: Alignment = (0, 0, 0, "", b"")
-WHOLE: Alignment = (-1, 0, 0, "", b"")
-
 
 def shared_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
     """How many tokens of ``a`` and of ``b`` lie before each position where tokens of both end.
@@ -83,22 +79,56 @@ def shared_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
     return before_a, before_b
 
 
+class Tokens:
+    """The bytes of every token of a vocabulary."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.sizes = np.array([len(t) for t in tokens])
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.joined = np.frombuffer(b"".join(tokens), dtype=np.uint8)
+
+    def decode(self, ids: np.ndarray) -> np.ndarray:
+        return self.joined[_stretches(self.begins[ids], self.sizes[ids])]
+
+
+def _stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The indices of stretches that begin at ``starts``, one stretch after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _upto(counts: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(counts)])
+
+
+class Alignment(NamedTuple):
+    """What is known of a list of texts; their linked pairs follow one another."""
+    kept: np.ndarray
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    groups: pa.Array
+    pairs: np.ndarray
+
+
 class Aligner:
     """A byte-level vocabulary of the tokenizers library (a) against a sentencepiece model (b)."""
 
     def __init__(self, tokenizer: Tokenizer, pieces: SentencePieceProcessor):
-        self.encoder = TextEncoder(tokenizer, keeps_spaces=True, cached_pieces=30_000)
+        self.encoder = TextEncoder(tokenizer, keeps_spaces=True, cached_pieces=CACHED_WORDS)
         self.pieces = pieces
         byte_of = {c: b for b, c in enumerate(byte_characters())}
         names = {i: name for name, i in tokenizer.get_vocab().items()}
-        self.bytes_a = [bytes(byte_of.get(c, 0) for c in names.get(i, "")) for i in range(max(names) + 1)]
-        self.bytes_b = [bytes([int(name[3:5], 16)]) if pieces.is_byte(i) else name.replace("▁", " ").encode()
-                        for i, name in enumerate(map(pieces.id_to_piece, range(pieces.get_piece_size())))]
-        self.known: dict[str, Alignment] = {}
-        self.before: dict[str, Alignment] = {}
-
-    def align(self, texts: pa.Array) -> Iterator[Alignment]:
-        """The alignment of each text in turn, a space put before it; texts that a tokenizer alters have no tokens."""
+        self.a = Tokens([bytes(byte_of.get(c, 0) for c in names.get(i, "")) for i in range(max(names) + 1)])
+        self.b = Tokens([bytes([int(name[3:5], 16)]) if pieces.is_byte(i) else name.replace("▁", " ").encode()
+                         for i, name in enumerate(map(pieces.id_to_piece, range(pieces.get_piece_size())))])
+        # What each id adds to the text of the groups: within its group, as the last of its side, or as the last of all.
+        self.written = pa.array([f"{i}{after}" for i in range(len(self.a.sizes)) for after in ",|"]
+                                + [f"{i}{after}" for i in range(len(self.b.sizes)) for after in (",", ";", "")])
+        self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
+
+    def align(self, texts: pa.Array) -> Iterator[tuple[int, int, int, str, bytes]]:
+        """Of each text in turn, a space put before it: n_a, n_b, n_groups, groups and links."""
         texts = pc.fill_null(texts, "")
         ends = np.cumsum(pc.utf8_length(texts).to_numpy(zero_copy_only=False))
         start = 0
@@ -108,72 +138,78 @@ class Aligner:
             yield from self._group(texts.slice(start, stop - start))
             start = stop
 
-    def _group(self, texts: pa.Array) -> Iterator[Alignment]:
+    def _group(self, texts: pa.Array) -> Iterator[tuple[int, int, int, str, bytes]]:
         split = pc.split_pattern(texts, " ")
         bounds = split.offsets.to_numpy()
         words = split.flatten().dictionary_encode()
         which, bounds = words.indices.to_numpy(), bounds - bounds[0]
-        n_a, n_b, n_groups, groups, links = zip(*self._of_words(words.dictionary.to_pylist()))
-        totals = [np.add.reduceat(np.array(x)[which], bounds[:-1]).tolist() for x in (n_a, n_b, n_groups)]
-        whole = np.logical_or.reduceat((np.array(n_a) < 0)[which], bounds[:-1])
-        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(groups, pa.string()).take(pa.array(which)))
-        texts_of_groups = pc.binary_join(lists, ";")
-        for i, (start, stop) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
-            if whole[i]:
-                text = texts[i].as_py()
-                yield self._aligned([" " + text], [self._ids(" " + text)], self.pieces.encode([text], num_threads=1))[0] if text else NOTHING
-            else:
-                yield (totals[0][i], totals[1][i], totals[2][i], texts_of_groups[i].as_py(),
-                       b"".join([links[w] for w in which[start:stop].tolist()]))
-
-    def _ids(self, text: str) -> list[int]:
-        return self.encoder.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _of_words(self, words: list[str]) -> list[Alignment]:
-        """The alignment of each word with the space before it."""
+        of_words = self._of_words(words.dictionary.to_pylist())
+        apart = np.logical_and.reduceat(of_words.kept[which], bounds[:-1])
+        others = np.flatnonzero(~apart)
+        whole = texts.take(pa.array(others)).to_pylist()
+        of_texts = self._aligned([" " + t if t else "" for t in whole],
+                                 [array("I", e.ids).tobytes() for e in self.encoder.tokenizer.encode_batch_fast(
+                                     [" " + t if t else "" for t in whole], add_special_tokens=False)],
+                                 [array("I", x).tobytes() for x in self.pieces.encode(whole, num_threads=1)])
+        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), of_words.groups.take(pa.array(which)))
+        n_groups = of_words.n_groups[which]
+        pairs = of_words.pairs[_stretches(_upto(of_words.n_groups)[which], n_groups)]
+        by_words = (*(np.add.reduceat(x[which], bounds[:-1]) for x in (of_words.n_a, of_words.n_b, of_words.n_groups)),
+                    pc.binary_join(lists, ";"), pairs, _upto(n_groups)[bounds])
+        by_texts = (of_texts.n_a, of_texts.n_b, of_texts.n_groups, of_texts.groups, of_texts.pairs, _upto(of_texts.n_groups))
+        places = np.where(apart, np.arange(len(texts)), np.cumsum(~apart) - 1)
+        for i, at in zip(apart.tolist(), places.tolist()):
+            n_a, n_b, n, groups, pairs, ends = by_words if i else by_texts
+            yield int(n_a[at]), int(n_b[at]), int(n[at]), groups[at].as_py(), pairs[ends[at]:ends[at + 1]].tobytes()
+
+    def _of_words(self, words: list[str]) -> Alignment:
+        """The alignment of each word with the space before it; words that can't be taken apart from their text aren't kept."""
+        ids_a = [b"" if x is BESIDE_SPACE else x for x in self.encoder.after_space(words)]
         if len(self.known) > CACHED_WORDS:
             # What is still in use moves over as it is asked for.
             self.before, self.known = self.known, {}
         known, before = self.known, self.before
-        found = [known.get(w) or before.get(w) for w in words]
-        new = [i for i, x in enumerate(found) if x is None]
-        asked = [words[i] for i in new]
-        ids_a = self.encoder.after_space(asked)
-        ids_b = self.pieces.encode(asked, num_threads=1)
-        apart = [k for k, (word, ids) in enumerate(zip(asked, ids_a)) if word and ids is not BESIDE_SPACE]
-        made = [WHOLE] * len(new)
-        aligned = self._aligned([" " + asked[k] for k in apart], [np.frombuffer(ids_a[k], dtype="<u4").tolist() for k in apart],
-                                [ids_b[k] for k in apart])
-        for k, x in zip(apart, aligned):
-            made[k] = x if x[0] else WHOLE
-        for i, x in zip(new, made):
-            found[i] = x
-        known.update(zip(words, found))
-        return found
-
-    def _aligned(self, texts: list[str], ids_a: list[list[int]], ids_b: list[list[int]]) -> list[Alignment]:
-        """Alignments of texts with their ids on both sides, found in one pass over all of them."""
-        bytes_a, bytes_b = self.bytes_a, self.bytes_b
-        kept = []
-        for text, a, b in zip(texts, ids_a, ids_b):
-            raw = text.encode()
-            kept.append(b"".join([bytes_a[x] for x in a]) == raw == b"".join([bytes_b[x] for x in b]))
-        flat_a = [x for keep, ids in zip(kept, ids_a) if keep for x in ids]
-        flat_b = [x for keep, ids in zip(kept, ids_b) if keep for x in ids]
-        cuts = zip(*shared_ends(list(accumulate(len(bytes_a[x]) for x in flat_a)), list(accumulate(len(bytes_b[x]) for x in flat_b))))
-        out, size_b, i, j, end = [], len(bytes_b), 0, 0, 0
-        for keep, a in zip(kept, ids_a):
-            if not keep:
-                out.append(NOTHING)
-                continue
-            groups, pairs, from_b, end = [], [], j, end + len(a)
-            while i < end:
-                next_i, next_j = next(cuts)
-                groups.append(f"{','.join(map(str, flat_a[i:next_i]))}|{','.join(map(str, flat_b[j:next_j]))}")
-                pairs.append(flat_a[next_i - 1] * size_b + flat_b[next_j - 1])
-                i, j = next_i, next_j
-            out.append((len(a), j - from_b, len(groups), ";".join(groups), np.array(pairs, dtype="<i8").tobytes()))
-        return out
+        ids_b = [known.get(w) or before.get(w) for w in words]
+        new = [i for i, x in enumerate(ids_b) if x is None]
+        for i, ids in zip(new, self.pieces.encode([words[i] for i in new], num_threads=1)):
+            ids_b[i] = array("I", ids).tobytes()
+        known.update(zip(words, ids_b))
+        return self._aligned([" " + w for w in words], ids_a, ids_b)
+
+    def _aligned(self, texts: list[str], ids_a: list[bytes], ids_b: list[bytes]) -> Alignment:
+        """Alignments of texts with their ids on both sides, found in one pass over all of them.
+
+        Texts other than what the ids of both sides stand for aren't kept and have no tokens.
+        """
+        raw = np.frombuffer("".join(texts).encode(), dtype=np.uint8)
+        sizes = pc.binary_length(pa.array(texts, pa.string())).to_numpy(zero_copy_only=False).astype(np.int64)
+        a, b = (np.frombuffer(b"".join(x), dtype="<u4").astype(np.int64) for x in (ids_a, ids_b))
+        n_a, n_b = (np.fromiter(map(len, x), dtype=np.int64, count=len(x)) // 4 for x in (ids_a, ids_b))
+        kept = np.ones(len(texts), dtype=bool)
+        for side, ids, n in ((self.a, a, n_a), (self.b, b, n_b)):
+            kept &= np.diff(_upto(side.sizes[ids])[_upto(n)]) == sizes
+        for side, ids, n in ((self.a, a, n_a), (self.b, b, n_b)):
+            unlike = side.decode(ids[np.repeat(kept, n)]) != raw[np.repeat(kept, sizes)]
+            if unlike.any():
+                wrong = np.repeat(np.arange(len(texts)), np.where(kept, sizes, 0))[unlike]
+                kept[wrong] = False
+        a, b = a[np.repeat(kept, n_a)], b[np.repeat(kept, n_b)]
+        n_a, n_b = np.where(kept, n_a, 0), np.where(kept, n_b, 0)
+        to_a, to_b = (np.array(x, dtype=np.int64) for x in shared_ends(
+            np.cumsum(self.a.sizes[a]).tolist(), np.cumsum(self.b.sizes[b]).tolist()))
+        ends = np.searchsorted(to_a, _upto(n_a), side="right")
+        # Groups as text: the ids of a group's first side, then those of its second.
+        last_a, last_b = np.zeros(len(a), dtype=np.int64), np.zeros(len(b), dtype=np.int64)
+        last_a[to_a - 1] = last_b[to_b - 1] = 1
+        last_b[_upto(n_b)[1:][n_b > 0] - 1] = 2
+        order = np.empty(len(a) + len(b), dtype=np.int64)
+        order[np.arange(len(a)) + np.repeat(_upto(np.diff(to_b, prepend=0))[:-1], np.diff(to_a, prepend=0))] = 2 * a + last_a
+        order[np.arange(len(b)) + np.repeat(to_a, np.diff(to_b, prepend=0))] = 2 * len(self.a.sizes) + 3 * b + last_b
+        written = self.written.take(pa.array(order))
+        starts = np.frombuffer(written.buffers()[1], dtype=np.int32)[:len(order) + 1] if len(order) else np.zeros(1, np.int32)
+        groups = pa.StringArray.from_buffers(len(texts), pa.py_buffer(starts[_upto(n_a + n_b)].tobytes()),
+                                             written.buffers()[2] or pa.py_buffer(b""))
+        return Alignment(kept, n_a, n_b, np.diff(ends), groups, a[to_a - 1] * len(self.b.sizes) + b[to_b - 1])
 
 
 @lru_cache(maxsize=1)
