@@ -37,9 +37,9 @@ from tidewater.session import materialize
 from tidewater.tables import read_table
 
 # Texts are aligned in groups of about this many characters.
-GROUP_CHARS = 6_000_000
+GROUP_CHARS = 2_000_000
 # A worker remembers about twice this many words at most for each side (some 200 bytes each).
-CACHED_WORDS = 150_000
+CACHED_WORDS = 80_000
 ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups string, links binary"
 COUNTS = "pair bigint, count bigint"
 
