@@ -137,6 +137,24 @@ def _years(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_years(_typed(spark, data_dir))
 
 
+def district_trend(crimes: DataFrame) -> DataFrame:
+    """Each district's crimes per year, the change from the calendar year before, its rank in the year and its arrest share.
+
+    The change is NULL after a year without crimes in the district; ranks are shared with gaps.
+    """
+    counts = crimes.where("yr IS NOT NULL AND district IS NOT NULL").groupBy("yr", "district").agg(
+        F.count("*").alias("crimes"), F.count_if("arrest").alias("arrests"))
+    # By value of the year, not by row: the row before may be of an earlier year.
+    before = F.sum("crimes").over(Window.partitionBy("district").orderBy("yr").rangeBetween(-1, -1))
+    rank = F.rank().over(Window.partitionBy("yr").orderBy(F.col("crimes").desc()))
+    return counts.select("yr", "district", "crimes", (F.col("crimes") - before).alias("change"), rank.alias("rk"),
+                         share(F.col("arrests"), F.col("crimes")).alias("arrest_ratio"))
+
+
+def run_district_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return district_trend(_typed(spark, data_dir))
+
+
 def run_top_types_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_types_per_year(_years(spark, data_dir))
 
@@ -276,3 +294,11 @@ SELECT yr, district, SUM(CASE WHEN arrest THEN 1 ELSE 0 END) / COUNT(*) AS ratio
 FROM ({TYPED_SQL}) WHERE yr IS NOT NULL AND district IS NOT NULL
 GROUP BY yr, district HAVING SUM(CASE WHEN arrest THEN 1 ELSE 0 END) > 0
 """
+
+DISTRICT_TREND_SQL = f"""
+WITH c AS (SELECT yr, district, COUNT(*) AS crimes, COUNT(*) FILTER (arrest) AS arrests
+           FROM ({TYPED_SQL}) WHERE yr IS NOT NULL AND district IS NOT NULL GROUP BY yr, district)
+SELECT c.yr, c.district, c.crimes, c.crimes - b.crimes AS change,
+       CAST(RANK() OVER (PARTITION BY c.yr ORDER BY c.crimes DESC) AS INT) AS rk, c.arrests / c.crimes AS arrest_ratio
+FROM c LEFT JOIN c b ON b.district = c.district AND b.yr = c.yr - 1
+"""

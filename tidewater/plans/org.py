@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.hierarchy import levels
+from tidewater.operators.hierarchy import levels, sums_below
 from tidewater.tables import read_table
 
 
@@ -25,6 +25,27 @@ def level_max_salary(emp: DataFrame) -> DataFrame:
     return joined.groupBy("depth").agg(F.max("sal").alias("max_salary"))
 
 
+def org_rollup(emp: DataFrame) -> DataFrame:
+    """For everyone with somebody below them: direct reports, and the number and salaries of all below.
+
+    The manager's own salary is left out; salaries are NULL if nobody below has one.
+    People in a circle of reporting lines are all below each other, but nobody is below themselves.
+    """
+    people = emp.select("empno", "mgr", F.coalesce("sal", F.lit(0)).cast("bigint").alias("pay"), F.col("sal").isNotNull().cast("bigint").alias("paid"),
+                        F.lit(1).cast("bigint").alias("people"))
+    own = people.drop("mgr")
+    below = sums_below(people, "empno", "mgr", ["people", "paid", "pay"]).select(
+        F.col("id").alias("empno"), *(F.col(c).alias(f"all_{c}") for c in ("people", "paid", "pay")))
+    team = own.join(below, "empno").select("empno", *((F.col(f"all_{c}") - F.col(c)).alias(c) for c in ("people", "paid", "pay"))).where("people > 0")
+    direct = emp.where("mgr != empno").groupBy(F.col("mgr").alias("empno")).agg(F.count("*").alias("direct_reports"))
+    return team.join(direct, "empno", "left").select("empno", F.coalesce("direct_reports", F.lit(0)).alias("direct_reports"), F.col("people").alias("team_size"),
+                                                     F.when(F.col("paid") > 0, F.col("pay")).alias("team_salary"))
+
+
+def run_org_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return org_rollup(read_table(spark, data_dir, "emp"))
+
+
 def run_emp_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return emp_levels(read_table(spark, data_dir, "emp"))
 
@@ -50,3 +71,13 @@ SELECT CAST(c.depth AS INT) AS depth, MAX(e.sal) AS max_salary
 FROM chain c JOIN emp e ON e.empno = c.empno JOIN emp r ON r.empno = c.root_empno
 WHERE r.mgr IS NULL GROUP BY c.depth
 """
+
+ORG_ROLLUP_SQL = """
+WITH RECURSIVE above(empno, boss) AS (
+  SELECT e.empno, m.empno FROM emp e JOIN emp m ON e.mgr = m.empno
+  UNION
+  SELECT a.empno, m.empno FROM above a JOIN emp e ON e.empno = a.boss JOIN emp m ON e.mgr = m.empno)
+SELECT a.boss AS empno, COUNT(*) FILTER (e.mgr = a.boss) AS direct_reports, COUNT(*) AS team_size,
+       CAST(SUM(e.sal) AS BIGINT) AS team_salary
+FROM above a JOIN emp e ON e.empno = a.empno WHERE a.boss != a.empno GROUP BY a.boss
+"""
