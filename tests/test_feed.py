@@ -10,6 +10,10 @@ CASES = [
     (feed.run_event_time, feed.EVENT_TIME_SQL),
     (feed.run_upsert, feed.UPSERT_SQL),
     (feed.run_group_leaderboard, feed.GROUP_LEADERBOARD_SQL),
+    (feed.run_event_attendance, feed.EVENT_ATTENDANCE_SQL),
+    (feed.run_history, feed.HISTORY_SQL),
+    (feed.run_clean_ingest, feed.CLEAN_INGEST_SQL),
+    (feed.run_top_topics, feed.TOP_TOPICS_SQL),
     (feed.run_stream_tail, feed.STREAM_TAIL_SQL),
     (feed.run_publish, feed.PUBLISH_SQL),
     (feed.run_text_count_matches, feed.TEXT_COUNT_MATCHES_SQL),

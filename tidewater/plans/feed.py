@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import text
-from tidewater.session import unique_name, work_dir
-from tidewater.streaming import jobs, rsvp
+from tidewater.session import materialize, unique_name, work_dir
+from tidewater.streaming import jobs, keyed, rsvp
 from tidewater.streaming.sources import table_records
 from tidewater.tables import read_table
 
@@ -70,19 +70,45 @@ def run_volume_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/counts")
 
 
-def upserted_table(spark: SparkSession, data_dir: str, buckets: int = 2) -> DataFrame:
-    root = work_dir(spark, "rsvp_upsert")
-    jobs.wait(jobs.upsert(_records(spark, data_dir), f"{root}/table", f"{root}/_checkpoint", buckets=buckets,
-                          name=unique_name("rsvp_upsert"), available_now=True))
-    return jobs.read_upserted(spark, f"{root}/table")
+def _upserted(spark: SparkSession, data_dir: str, label: str) -> str:
+    """The folder of a keyed table that has taken in the whole feed."""
+    root = work_dir(spark, label)
+    jobs.wait(jobs.upsert(_records(spark, data_dir), f"{root}/table", f"{root}/_checkpoint",
+                          name=unique_name(label), available_now=True))
+    return f"{root}/table"
 
 
 def run_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return upserted_table(spark, data_dir)
+    return jobs.read_upserted(spark, _upserted(spark, data_dir, "rsvp_upsert"))
 
 
 def run_group_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.group_leaderboard(upserted_table(spark, data_dir))
+    return jobs.group_leaderboard(jobs.read_upserted(spark, _upserted(spark, data_dir, "rsvp_groups")))
+
+
+def run_event_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.event_attendance(jobs.current_rsvps(spark, _upserted(spark, data_dir, "rsvp_events")))
+
+
+def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the history of all RSVPs as a table and return it as read back."""
+    table = _upserted(spark, data_dir, "rsvp_history")
+    return materialize(jobs.rsvp_history(keyed.all_versions(spark, table, jobs.STORED_DDL)), "rsvp-history")
+
+
+def run_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "rsvp_clean_ingest")
+    outputs = f"{root}/accepted", f"{root}/quarantine"
+    jobs.wait(jobs.clean_ingest(_records(spark, data_dir), *outputs, f"{root}/_checkpoint",
+                                name=unique_name("rsvp_clean_ingest"), available_now=True))
+    return jobs.read_ingested(spark, *outputs)
+
+
+def run_top_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "rsvp_topics")
+    jobs.wait(jobs.write_complete(jobs.topic_counts(_records(spark, data_dir)), f"{root}/counts", f"{root}/_checkpoint",
+                                  name=unique_name("rsvp_topics"), available_now=True))
+    return jobs.top_topics(jobs.read_complete(spark, f"{root}/counts"))
 
 
 def run_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,3 +239,48 @@ FAN_OUT_SQL = """
 SELECT 'archive' AS query, COUNT(*) AS records FROM rsvp_records
 UNION ALL SELECT 'volume', COUNT(*) FROM rsvp_records
 """
+
+_PARSED = """
+SELECT decode(value) AS v, "partition" AS p, "offset" AS o, "timestamp" AS ts,
+       CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS j FROM rsvp_records
+"""
+_VERSIONS = f"""
+SELECT TRY_CAST(json_extract(j, '$.rsvp_id') AS BIGINT) AS rsvp_id, TRY_CAST(json_extract(j, '$.mtime') AS BIGINT) AS mtime, p, o,
+       json_extract_string(j, '$.response') AS response, TRY_CAST(json_extract(j, '$.guests') AS BIGINT) AS guests,
+       json_extract_string(j, '$.event.event_id') AS event_id, json_extract_string(j, '$.event.event_name') AS event_name
+FROM ({_PARSED}) WHERE TRY_CAST(json_extract(j, '$.rsvp_id') AS BIGINT) IS NOT NULL
+"""
+
+CLEAN_INGEST_SQL = f"""
+SELECT DISTINCT v AS value, CASE WHEN v = '' THEN 'empty' WHEN j IS NULL THEN 'malformed' WHEN id IS NULL THEN 'no_id' END AS reason, id AS rsvp_id
+FROM (SELECT v, j, TRY_CAST(json_extract(j, '$.rsvp_id') AS BIGINT) AS id FROM ({_PARSED}))
+"""
+
+EVENT_ATTENDANCE_SQL = f"""
+WITH c AS (SELECT * FROM ({_VERSIONS}) QUALIFY ROW_NUMBER() OVER (PARTITION BY rsvp_id ORDER BY mtime DESC NULLS LAST, p DESC, o DESC) = 1),
+n AS (SELECT event_id, event_name FROM c QUALIFY ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY mtime DESC NULLS LAST, p DESC, o DESC) = 1)
+SELECT c.event_id, MAX(n.event_name) AS event_name, COUNT(*) FILTER (response = 'yes') AS yes_count,
+       COUNT(*) FILTER (response = 'no') AS no_count,
+       CAST(COALESCE(SUM(1 + COALESCE(guests, 0)) FILTER (response = 'yes'), 0) AS BIGINT) AS expected
+FROM c JOIN n USING (event_id) GROUP BY c.event_id
+"""
+
+HISTORY_SQL = f"""
+WITH l AS (SELECT * FROM ({_VERSIONS}) WHERE mtime IS NOT NULL
+           QUALIFY ROW_NUMBER() OVER (PARTITION BY rsvp_id, mtime ORDER BY p DESC, o DESC) = 1),
+b AS (SELECT *, ROW_NUMBER() OVER w AS n, LAG(response) OVER w AS r, LAG(guests) OVER w AS g FROM l
+      WINDOW w AS (PARTITION BY rsvp_id ORDER BY mtime))
+SELECT rsvp_id, mtime AS valid_from, LEAD(mtime) OVER (PARTITION BY rsvp_id ORDER BY mtime) AS valid_to, response, guests
+FROM b WHERE n = 1 OR r IS DISTINCT FROM response OR g IS DISTINCT FROM guests
+"""
+
+TOP_TOPICS_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT time_bucket(INTERVAL 1 HOUR, ts) AS window_start, TRY_CAST(json_extract(j, '$.rsvp_id') AS BIGINT) AS rsvp_id,
+         unnest(json_extract_string(j, '$.group.group_topics[*].urlkey')) AS topic
+  FROM ({_PARSED}) WHERE j IS NOT NULL),
+c AS (SELECT window_start, topic, COUNT(*) AS rsvps FROM t WHERE rsvp_id IS NOT NULL AND topic IS NOT NULL GROUP BY ALL)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, topic, rsvps,
+       CAST(RANK() OVER (PARTITION BY window_start ORDER BY rsvps DESC) AS INT) AS rk
+FROM c QUALIFY rk <= 5
+"""

@@ -3,8 +3,8 @@
 Each job is a function from a record stream to either a running query (for
 sinks) or a streaming DataFrame (for aggregates). Every query keeps its own
 checkpoint folder, so a stopped job resumes where it left off: file sinks
-commit each micro-batch atomically through their metadata log, and the keyed
-upsert is idempotent per batch.
+commit each micro-batch atomically through their metadata log, and rows of the
+keyed table may be written twice without harm.
 
 Windowed counts use the record time (``timestamp``) by default, declare a
 30-minute watermark, and run in complete mode, which re-emits the whole result
@@ -15,18 +15,24 @@ watermark passes it, and records behind the watermark are dropped.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidewater.operators.ranking import top_k_per_group
 from tidewater.session import note_written, remove_written
 from tidewater.streaming import keyed, rsvp
 
 TRIGGER = "60 seconds"
 WATERMARK = "30 minutes"
-FLAT_DDL = ("rsvp_id bigint, member_id bigint, member_name string, group_id bigint, group_name string, "
-            "group_city string, group_country string, event_name string, event_time bigint")
+# What the keyed table stores of each RSVP version: its flat columns, its answer, and what orders the versions.
+STORED_DDL = ("rsvp_id bigint, member_id bigint, member_name string, group_id bigint, group_name string, "
+              "group_city string, group_country string, event_name string, event_time bigint, event_id string, "
+              "response string, guests bigint, mtime bigint, partition int, offset bigint")
+VERSION = ("mtime", "partition", "offset")
 
 
 def _trigger(writer: DataStreamWriter, trigger: str | None, available_now: bool) -> DataStreamWriter:
@@ -190,50 +196,117 @@ def volume_append(records: DataFrame, path: str, checkpoint: str, size: str = "2
     return _start(writer, checkpoint, name, trigger, available_now, path)
 
 
-# Keyed upsert.
+# Keyed table of RSVPs, and what is read from it.
 
 def upsert_rows(records: DataFrame) -> DataFrame:
-    """Flat RSVP rows with their ordering columns; unparsed records and NULL keys dropped."""
+    """RSVP versions as the keyed table stores them; unparsed records and NULL keys dropped."""
     decoded = rsvp.decode(records, keep=("partition", "offset"), schema=rsvp.FLAT_SOURCE_DDL,
-                          columns=("rsvp_id", "mtime", "member", "group", "event"))
+                          columns=("rsvp_id", "mtime", "response", "guests", "member", "group", "event"))
     kept = decoded.where(F.col("__ok") & F.col("rsvp_id").isNotNull())
     flat = [F.col(src).alias(dst) for dst, src in rsvp.FLAT_FIELDS]
-    return kept.select(*flat, F.col("mtime").alias("__mtime"), F.col("partition").alias("__partition"),
-                       F.col("offset").alias("__offset"))
+    return kept.select(*flat, "event.event_id", "response", "guests", *VERSION)
+
+
+def upsert(records: DataFrame, root: str, checkpoint: str, buckets: int = 2, name: str | None = None,
+           trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Keep the RSVPs by ``rsvp_id``; of each, the version with the highest (mtime, partition, offset) is the current one."""
+    def store(batch: DataFrame, _: int) -> None:
+        keyed.append_rows(batch, root, "rsvp_id", buckets)
+
+    writer = upsert_rows(records).writeStream.outputMode("append").foreachBatch(store)
+    return _start(writer, checkpoint, name, trigger, available_now)
+
+
+def current_rsvps(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of every RSVP in the keyed table."""
+    return keyed.newest_per_key(keyed.all_versions(spark, root, STORED_DDL), "rsvp_id", VERSION)
 
 
-def upsert_version() -> tuple:
-    """(mtime, partition, offset), a NULL mtime sorting lowest."""
-    return (
-        F.coalesce(F.col("__mtime"), F.lit(-(2 ** 63)).cast("bigint")).alias("mtime"),
-        F.col("__partition").alias("partition"),
-        F.col("__offset").alias("offset"),
-    )
+def read_upserted(spark: SparkSession, root: str) -> DataFrame:
+    """The keyed RSVP table's current rows in their nine flat columns."""
+    return current_rsvps(spark, root).select(*[c for c, _ in rsvp.FLAT_FIELDS])
 
 
-def upsert(records: DataFrame, root: str, checkpoint: str, buckets: int = 2, compact_every: int = 8,
-           name: str | None = None, trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
-    """Keep one flat row per ``rsvp_id``; the highest (mtime, partition, offset) wins.
+def event_attendance(current: DataFrame) -> DataFrame:
+    """Per event: its latest name, how many said yes and no, and how many people are expected, guests included.
 
-    Each trigger writes one bucketed delta of its own rows; every
-    ``compact_every`` triggers the deltas are folded into a new base.
+    Only current versions count, so what an earlier answer had added is gone, also where the RSVP has moved to another event.
     """
-    rows = upsert_rows(records)
+    yes = F.col("response") == "yes"
+    return current.where("event_id IS NOT NULL").groupBy("event_id").agg(
+        F.max_by("event_name", F.struct(*VERSION)).alias("event_name"), F.count_if(yes).alias("yes_count"),
+        F.count_if(F.col("response") == "no").alias("no_count"),
+        F.coalesce(F.sum(F.when(yes, 1 + F.coalesce("guests", F.lit(0)))), F.lit(0)).alias("expected"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+
+def rsvp_history(versions: DataFrame) -> DataFrame:
+    """What each RSVP answered, and from when until when: one row for every change of response or guests.
+
+    Versions without ``mtime`` are left out; of several with the same one, the last in the log counts.
+    """
+    last = versions.where("mtime IS NOT NULL").groupBy("rsvp_id", "mtime").agg(
+        F.max_by(F.struct("response", "guests"), F.struct("partition", "offset")).alias("answer"))
+    of_rsvp = Window.partitionBy("rsvp_id").orderBy("mtime")
+    before = F.lag("answer").over(of_rsvp)
+    changes = last.select("*", before.alias("before")).where("before IS NULL OR NOT before <=> answer")
+    return changes.select("rsvp_id", F.col("mtime").alias("valid_from"), F.lead("mtime").over(of_rsvp).alias("valid_to"), "answer.*")
+
+
+# Clean intake.
+
+def clean_ingest(records: DataFrame, accepted: str, quarantine: str, checkpoint: str, name: str | None = None,
+                 trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Write every different payload once: usable ones to ``accepted``, the others to ``quarantine`` with the reason.
+
+    A payload is known by a digest that the stream's state keeps for good, so it is
+    found again whenever it is redelivered; with many payloads, Spark's RocksDB state store
+    holds them on disk. Each batch has folders of its own, which it replaces when it is repeated after a failure.
+    """
+    text = rsvp.payload_text()
+    payloads = (records.select(text.alias("value")).withColumn("digest", F.unhex(F.sha2("value", 256)))
+                .dropDuplicates(["digest"]).drop("digest"))
+    decoded = rsvp.decode(payloads, keep=("value",), schema="rsvp_id bigint", columns=("rsvp_id",))
+    reason = (F.when(F.coalesce(F.length("value"), F.lit(0)) == 0, "empty").when(~F.col("__ok"), "malformed")
+              .when(F.col("rsvp_id").isNull(), "no_id"))
+    checked = decoded.select("value", reason.alias("reason"), "rsvp_id")
+
+    def store(batch: DataFrame, number: int) -> None:
         # Spark writes the stream's own id there when the checkpoint is new.
-        source = spark.read.text(f"{checkpoint}/metadata").first()[0]
-        keyed.upsert_batch(spark, batch, root, "rsvp_id", upsert_version(), buckets, batch_id, compact_every, source)
+        stream = json.loads(batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        batch = batch.persist()
+        batch.where("reason IS NULL").drop("reason").write.mode("overwrite").parquet(f"{accepted}/stream={stream}/batch={number}")
+        batch.where("reason IS NOT NULL").drop("rsvp_id").write.mode("overwrite").parquet(f"{quarantine}/stream={stream}/batch={number}")
+        batch.unpersist()
 
-    writer = rows.writeStream.outputMode("append").foreachBatch(merge)
+    writer = checked.writeStream.outputMode("append").foreachBatch(store)
     return _start(writer, checkpoint, name, trigger, available_now)
 
 
-def read_upserted(spark: SparkSession, root: str) -> DataFrame:
-    """The keyed RSVP table's current rows in their nine flat columns."""
-    df = keyed.read_keyed(spark, root, "rsvp_id", schema=FLAT_DDL)
-    return df.select(*[c for c, _ in rsvp.FLAT_FIELDS])
+def read_ingested(spark: SparkSession, accepted: str, quarantine: str) -> DataFrame:
+    """Both outputs of :func:`clean_ingest` together; the reason is NULL for accepted payloads."""
+    good = spark.read.schema("value string, rsvp_id bigint").parquet(accepted)
+    bad = spark.read.schema("value string, reason string").parquet(quarantine)
+    return good.unionByName(bad, allowMissingColumns=True).select("value", "reason", "rsvp_id")
+
+
+# Topics.
+
+def topic_counts(records: DataFrame, size: str = "1 hour", time_col: str = "timestamp") -> DataFrame:
+    """How many different RSVPs each group topic drew per window of record time.
+
+    A topic counts once per RSVP and window, however often the record is redelivered, updated or lists it.
+    """
+    decoded = rsvp.decode(records, keep=(time_col,), schema=rsvp.TOPICS_DDL, columns=("rsvp_id", "group"))
+    topics = decoded.where(F.col("__ok") & F.col("rsvp_id").isNotNull()).select(
+        F.window(time_col, size).alias("window"), "rsvp_id", F.explode("group.group_topics.urlkey").alias("topic"))
+    once = topics.where("topic IS NOT NULL").dropDuplicates(["window", "topic", "rsvp_id"])
+    return _flat_window(once.groupBy("window", "topic").count(), "topic")
+
+
+def top_topics(counts: DataFrame, k: int = 5) -> DataFrame:
+    """The topics ranked at most ``k`` in their window; equal numbers share a rank and the next one skips."""
+    ranked = top_k_per_group(counts.withColumnRenamed("count", "rsvps"), ["window_start"], [F.col("rsvps").desc()], k)
+    return ranked.select("window_start", "window_end", "topic", "rsvps", "rk")
 
 
 def group_leaderboard(table: DataFrame, k: int = 10) -> DataFrame:

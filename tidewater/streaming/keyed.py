@@ -1,155 +1,47 @@
-"""A keyed table kept by upserts from a stream, on plain Parquet files.
+"""The newest row per key of a stream, on a plain Parquet table.
 
-Each micro-batch writes only its own rows, reduced to the newest per key and
-hash-split into ``buckets`` by key, as a *delta*; its cost follows the batch,
-not the table. The table's content is the newest row per key over the latest
-*base* (a compacted snapshot, also split into buckets) and the deltas written
-after it. Every ``compact_every`` deltas a compaction folds them into a new
-base, so reads stay bounded. Nothing is overwritten while it can be read: a
-delta or base becomes visible only when a line naming it is appended to the
-manifest after its files are complete.
+Every batch appends its rows; a read takes, for each key, the row with the
+highest version. So a batch that is written again after a failure, an older
+version that arrives late, and a stream that starts anew with another checkpoint
+all leave the result as it is, and nothing needs to be recorded beside the rows.
+Rows are split into folders by a hash of the key.
 
-Because the winner per key is the row with the highest version, replaying a
-batch (or the whole input) changes nothing. Commits are numbered in the order
-in which they happen. A batch is known by its source (a stream's checkpoint) and
-its id there, and is skipped if the manifest has it; a stream that starts again
-with a new checkpoint counts its batches from 0, and none of them is mistaken for an old one.
-
-After a compaction, what the one before had folded in is deleted, if the same
-process wrote it; readers of the last state can finish meanwhile.
-
-Layout::
-
-    root/delta/b=<commit>/__bucket=<k>/part-*.parquet
-    root/base/v=<commit>/__bucket=<k>/part-*.parquet
-    root/_manifest/*.json    lines {"kind": "delta"|"base"|"empty", "id": commit, "source": ..., "batch": ...}
+Old versions stay, which also makes the table a history. Where only the newest
+rows are of use, :func:`rewrite` puts them into a new table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import note_written, remove_written
-
-VERSION = "__version"
 BUCKET = "__bucket"
-MANIFEST_DDL = "kind string, id bigint, source string, batch bigint"
-
-# By table, the folders that its latest base has made superfluous.
-_folded: dict[str, list[str]] = {}
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """The bucket of a key: a stable hash, modulo the bucket count."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def append_rows(rows: DataFrame, root: str, key: str, buckets: int) -> None:
+    """Add one batch of rows to the table under ``root``."""
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    rows.withColumn(BUCKET, bucket).write.mode("append").partitionBy(BUCKET).parquet(root)
 
 
-def _manifest(spark: SparkSession, root: str) -> DataFrame | None:
+def all_versions(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Every row that was appended; none if nothing has arrived yet."""
     try:
-        return spark.read.schema(MANIFEST_DDL).json(f"{root}/_manifest")
+        return spark.read.schema(schema).parquet(root)
     except AnalysisException:
-        return None
-
-
-def _mark(spark: SparkSession, root: str, kind: str, commit: int, source: str | None = None,
-          batch_id: int | None = None) -> None:
-    spark.createDataFrame([(kind, commit, source, batch_id)], MANIFEST_DDL).coalesce(1).write.mode("append").json(
-        f"{root}/_manifest")
-
-
-def _recent(spark: SparkSession, root: str, source: str | None = None,
-            batch_id: int | None = None) -> list[tuple[str, int, bool]]:
-    """Manifest lines from the latest base on, and any for the given batch: kind, commit, whether it is that batch.
-
-    At most ``compact_every`` deltas follow a base, so the lines that reach the
-    driver stay bounded however long the stream has run.
-    """
-    manifest = _manifest(spark, root)
-    if manifest is None:
-        return []
-    latest_base = manifest.where(F.col("kind") == "base").select(F.max("id")).scalar()
-    same = F.coalesce((F.col("source") == F.lit(source)) & (F.col("batch") == F.lit(batch_id)), F.lit(False))
-    lines = manifest.where((F.col("id") >= F.coalesce(latest_base, F.lit(-1))) | same)
-    return [tuple(r) for r in lines.select("kind", "id", same).distinct().collect()]
-
-
-def _state_of(lines: list[tuple[str, int, bool]]) -> tuple[int | None, list[int]]:
-    base = max((i for k, i, _ in lines if k == "base"), default=None)
-    deltas = sorted({i for k, i, _ in lines if k == "delta" and (base is None or i > base)})
-    return base, deltas
-
-
-def table_state(spark: SparkSession, root: str) -> tuple[int | None, list[int]]:
-    """The commit of the latest base and those of the deltas written after it."""
-    return _state_of(_recent(spark, root))
-
-
-def newest_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """One row per key: the one with the highest version."""
-    cols = [c for c in rows.columns if c != key]
-    best = rows.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(VERSION)).alias("__row"))
-    return best.select(key, *[F.col(f"__row.`{c}`").alias(c) for c in cols])
-
-
-def _versioned(spark: SparkSession, root: str, key: str) -> DataFrame | None:
-    """Newest row per key, version column kept, over the base and later deltas."""
-    base, deltas = table_state(spark, root)
-    paths = ([f"{root}/base/v={base}"] if base is not None else []) + [f"{root}/delta/b={d}" for d in deltas]
-    if not paths:
-        return None
-    # Base and deltas sit under different roots, so each is read on its own.
-    parts = [spark.read.parquet(p).drop(BUCKET) for p in paths]
-    return newest_per_key(reduce(DataFrame.unionByName, parts), key)
-
-
-def read_keyed(spark: SparkSession, root: str, key: str, schema: str | None = None) -> DataFrame:
-    """The table's current rows, version column hidden."""
-    current = _versioned(spark, root, key)
-    if current is None:
-        if schema is None:
-            raise ValueError(f"no committed data under {root}")
         return spark.createDataFrame([], schema)
-    return current.drop(VERSION)
-
 
-def compact(spark: SparkSession, root: str, key: str, buckets: int, commit: int) -> None:
-    """Fold the current base and its deltas, the last of them ``commit``, into a new base."""
-    base, deltas = table_state(spark, root)
-    current = _versioned(spark, root, key)
-    if current is None:
-        return
-    out = current.withColumn(BUCKET, bucket_of(key, buckets))
-    out.write.mode("overwrite").partitionBy(BUCKET).parquet(note_written(f"{root}/base/v={commit}"))
-    _mark(spark, root, "base", commit)
-    for path in _folded.pop(root, []):
-        remove_written(spark, path)
-    _folded[root] = [f"{root}/delta/b={d}" for d in deltas] + ([f"{root}/base/v={base}"] if base is not None else [])
 
+def newest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+    """One row per key: the one with the highest ``version`` columns, a NULL among them being lowest."""
+    others = [c for c in rows.columns if c != key]
+    best = rows.groupBy(key).agg(F.max_by(F.struct(*others), F.struct(*version)).alias("__row"))
+    return best.select(*[key if c == key else F.col(f"__row.`{c}`").alias(c) for c in rows.columns])
 
-def upsert_batch(spark: SparkSession, rows: DataFrame, root: str, key: str, version: Sequence[Column],
-                 buckets: int, batch_id: int, compact_every: int = 8, source: str = "") -> None:
-    """Merge one batch of rows into the table under ``root``.
 
-    ``version`` orders competing rows of one key (highest wins); a NULL part
-    sorts lowest. ``source`` names what ``batch_id`` counts within.
-    """
-    lines = _recent(spark, root, source, batch_id)
-    if any(same for _, _, same in lines):
-        return
-    commit = max((i for _, i, _ in lines), default=-1) + 1
-    if rows.isEmpty():
-        # Nothing to write; the batch is still recorded so a replay is skipped.
-        _mark(spark, root, "empty", commit, source, batch_id)
-        return
-    incoming = newest_per_key(rows.withColumn(VERSION, F.struct(*version)), key)
-    delta = incoming.withColumn(BUCKET, bucket_of(key, buckets))
-    delta.write.mode("overwrite").partitionBy(BUCKET).parquet(note_written(f"{root}/delta/b={commit}"))
-    _mark(spark, root, "delta", commit, source, batch_id)
-    _, pending = _state_of(lines + [("delta", commit, True)])
-    if len(pending) >= compact_every:
-        compact(spark, root, key, buckets, commit)
+def rewrite(spark: SparkSession, root: str, to: str, schema: str, key: str, version: Sequence[str], buckets: int) -> None:
+    """Write the newest rows to a new table, where a stopped stream can go on with its checkpoint."""
+    append_rows(newest_per_key(all_versions(spark, root, schema), key, version), to, key, buckets)

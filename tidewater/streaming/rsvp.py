@@ -26,9 +26,10 @@ PAYLOAD_COLUMNS = ("rsvp_id", "mtime", "visibility", "response", "guests", "venu
 # builds only those values. Whether a payload parses does not depend on them.
 COUNTRY_DDL = "`group` struct<group_country:string>"
 EVENT_TIME_DDL = "rsvp_id bigint, event struct<time:bigint>"
-FLAT_SOURCE_DDL = ("rsvp_id bigint, mtime bigint, member struct<member_id:bigint,member_name:string>, "
+FLAT_SOURCE_DDL = ("rsvp_id bigint, mtime bigint, response string, guests bigint, member struct<member_id:bigint,member_name:string>, "
                    "`group` struct<group_id:bigint,group_name:string,group_city:string,group_country:string>, "
-                   "event struct<event_name:string,time:bigint>")
+                   "event struct<event_id:string,event_name:string,time:bigint>")
+TOPICS_DDL = "rsvp_id bigint, `group` struct<group_topics:array<struct<urlkey:string>>>"
 
 # The flat, keyed form of an RSVP: target column and the payload field it comes from.
 FLAT_FIELDS = (
@@ -73,7 +74,7 @@ def _parsed(text: Column, schema: str) -> Column:
     body = F.regexp_extract(text, r"(?s)^\s*(\{.*)\}\s*$", 1)
     comma = F.when(body.rlike(r"^\{\s*$"), "").otherwise(",")
     marked = F.when(body != "", F.concat(body, comma, F.lit(f'"{COMPLETE}":true}}')))
-    return F.from_json(marked, f"{schema}, {COMPLETE} boolean", {"allowSingleQuotes": "false"})
+    return F.from_json(marked, f"{schema}, {COMPLETE} boolean", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def decode(records: DataFrame, keep: tuple[str, ...] = (), schema: str = PAYLOAD_DDL,
