@@ -10,7 +10,7 @@ from tidewater.functions.parsing import to_number
 from tidewater.operators.chains import ChainTooLong
 from tidewater.operators.hierarchy import levels
 from tidewater.plans import banks, crime, ingest, retail
-from tidewater.streaming import jobs, keyed, rsvp
+from tidewater.streaming import jobs, rsvp
 from tidewater.streaming.sources import RECORD_DDL
 
 ODD_TEXTS = ["", " lead and trail ", 'a "quoted" word', "back\\slash", "one, two: three", "two\nlines", "two\r\nlines", None, "plain", '"', "\\"]
@@ -54,6 +54,7 @@ def test_only_plain_numbers_parse_as_floats(spark):
 @pytest.mark.parametrize("text, ok", [
     ('{"rsvp_id": 1}', True), (' {"rsvp_id": 1}\n', True), ("{}", True), ('{"rsvp_id": 1, "venue": {"lon": 2}}', True),
     ('{"rsvp_id": 1, "response": "a } b"}', True), ('{"rsvp_id": 1, "guests": "many"}', True),
+    ('{"rsvp_id": 1, "guests": NaN}', False), ('{"rsvp_id": 1, "z": Infinity}', False), ('{"rsvp_id": 1, "venue": {"lon": -INF}}', False),
     ('{"rsvp_id": 1} trailing', False), ('{"rsvp_id": 1}{"rsvp_id": 2}', False), ('{"rsvp_id": 1} {}', False), ('{"rsvp_id": 1}]', False),
     ("{'rsvp_id': 1}", False), ('{"rsvp_id": 1, "venue": {"lon": 2}', False), ('{"rsvp_id": 1,}', False), ("", False), ("[]", False),
     ("null", False), ('"text"', False)])
@@ -74,22 +75,13 @@ def _feed(spark, path, ids):
 def test_nothing_is_lost_with_a_new_checkpoint(spark, scratch):
     for run, ids in enumerate([[1, 2], [3], [4, 5]]):
         records = _feed(spark, f"{scratch}/feed", ids)
-        jobs.wait(jobs.upsert(records, f"{scratch}/table", f"{scratch}/upsert{run}", compact_every=2, available_now=True))
+        jobs.wait(jobs.upsert(records, f"{scratch}/table", f"{scratch}/upsert{run}", available_now=True))
         jobs.wait(jobs.write_complete(jobs.volume(records), f"{scratch}/counts", f"{scratch}/volume{run}", available_now=True))
         seen = {r.rsvp_id for r in jobs.read_upserted(spark, f"{scratch}/table").collect()}
         assert seen == set(range(1, ids[-1] + 1))
         assert jobs.read_complete(spark, f"{scratch}/counts").agg(F.sum("count")).first()[0] == ids[-1]
 
 
-def test_superseded_folders_go(spark, scratch):
-    ddl = "k bigint, v bigint"
-    for i in range(9):
-        rows = spark.createDataFrame([(i % 3, i)], ddl)
-        keyed.upsert_batch(spark, rows, scratch, "k", (F.col("v"),), 2, i, compact_every=2)
-        assert {r.v for r in keyed.read_keyed(spark, scratch, "k").collect()} == set(range(max(0, i - 2), i + 1))
-    assert len(os.listdir(f"{scratch}/base")) <= 2 and len(os.listdir(f"{scratch}/delta")) <= 4
-
-
 def test_a_cycle_raises(spark):
     staff = spark.createDataFrame([(1, 2), (2, 1), (3, 1)], "empno bigint, mgr bigint")
     with pytest.raises(ChainTooLong):

@@ -1,43 +1,30 @@
-"""The keyed upsert table against a plain Python model on generated batches."""
+"""The keyed table against a plain Python model on generated batches."""
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tidewater.streaming import keyed
 
 RECORD = st.tuples(st.integers(1, 6), st.one_of(st.none(), st.integers(0, 5)), st.integers(0, 1),
                    st.integers(0, 10_000), st.integers(0, 99))
 BATCHES = st.lists(st.lists(RECORD, min_size=0, max_size=8), min_size=1, max_size=4)
-
-
-def _version():
-    return (F.coalesce(F.col("mtime"), F.lit(-(2 ** 63)).cast("bigint")).alias("m"), F.col("part").alias("p"),
-            F.col("off").alias("o"))
+DDL = "k bigint, mtime bigint, part int, off bigint, payload int"
+VERSION = ("mtime", "part", "off", "payload")
 
 
 @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(batches=BATCHES, replay=st.integers(0, 3), compact_every=st.integers(1, 3))
-def test_table_holds_the_newest_row_per_key(spark, tmp_path_factory, batches, replay, compact_every):
+@given(batches=BATCHES, replay=st.integers(0, 3))
+def test_table_holds_the_newest_row_per_key(spark, tmp_path_factory, batches, replay):
     root = str(tmp_path_factory.mktemp("keyed"))
-    ddl = "k bigint, mtime bigint, part int, off bigint, payload int"
-    for batch_id, rows in enumerate(batches):
-        df = spark.createDataFrame(rows, ddl)
-        keyed.upsert_batch(spark, df, root, "k", _version(), 2, batch_id, compact_every)
-    # Replay one earlier batch under a new id, and one under its own id.
-    again = batches[replay % len(batches)]
-    keyed.upsert_batch(spark, spark.createDataFrame(again, ddl), root, "k", _version(), 2, len(batches),
-                       compact_every)
-    keyed.upsert_batch(spark, spark.createDataFrame(again, ddl), root, "k", _version(), 2, 0, compact_every)
+    for rows in [*batches, batches[replay % len(batches)]]:
+        keyed.append_rows(spark.createDataFrame(rows, DDL), root, "k", 2)
+    newest = {}
+    for row in (r for rows in batches for r in rows):
+        rank = (row[1] is not None, *row[1:]) if row[1] is not None else (False, 0, *row[2:])
+        newest[row[0]] = max(newest.get(row[0], (rank, row)), (rank, row), key=lambda x: x[0])
+    got = keyed.newest_per_key(keyed.all_versions(spark, root, DDL), "k", VERSION).collect()
+    assert sorted(map(tuple, got), key=lambda r: r[0]) == [newest[k][1] for k in sorted(newest)]
 
-    def rank(r):
-        return (r[1] if r[1] is not None else -(2 ** 63), r[2], r[3])
 
-    newest = {}
-    for rows in batches:
-        for r in rows:
-            if r[0] not in newest or rank(r) > rank(newest[r[0]]):
-                newest[r[0]] = r
-    got = keyed.read_keyed(spark, root, "k", schema=ddl).select("k", "mtime", "part", "off").collect()
-    assert sorted(tuple(r) for r in got) == sorted(
-        (k, r[1], r[2], r[3]) for k, r in newest.items())
+def test_nothing_has_arrived(spark, scratch):
+    assert keyed.all_versions(spark, f"{scratch}/none", DDL).collect() == []

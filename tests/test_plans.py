@@ -67,3 +67,21 @@ def test_per_department_top_earners_limit_before_the_shuffle(spark, sf001):
     plan = _plan(hr.run_top_paid_per_dept(spark, sf001))
     first_exchange = plan.index("Exchange")
     assert "WindowGroupLimit" in plan[first_exchange:], plan
+
+
+def test_a_round_of_reachability_moves_only_what_it_finds(spark):
+    """Edges and reached nodes are read in their buckets; the one shuffle deals out the nodes found."""
+    from tidewater.operators import graph
+    from tidewater.session import work_database
+    db = work_database(spark, "graph_plan")
+    spark.range(100).selectExpr("id AS src", "id + 1 AS dst").write.bucketBy(8, "src").saveAsTable(f"{db}.edges")
+    spark.range(3).selectExpr("id", "0 AS round").write.partitionBy("round").bucketBy(8, "id").saveAsTable(f"{db}.reached")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = graph.newly_reached(spark.table(f"{db}.edges"), spark.table(f"{db}.reached"), 0)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == plan.count("Exchange") == 1
+        assert [r.id for r in found.collect()] == [3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 import os
 
 import pyarrow as pa
@@ -70,34 +71,79 @@ def test_parquet_and_replay_agree_with_batch_parse(spark, sf001, split_dir, scra
 
 
 def test_upsert_over_batches_and_replays(spark, sf001, split_dir, scratch):
-    root, ckpt = f"{scratch}/table", f"{scratch}/ckpt"
-    jobs.wait(jobs.upsert(file_records(spark, split_dir, max_files=1), root, ckpt, compact_every=3,
-                          available_now=True))
+    root = f"{scratch}/table"
+    jobs.wait(jobs.upsert(file_records(spark, split_dir, max_files=1), root, f"{scratch}/ckpt", available_now=True))
     expected = run_sql(sf001, feed.UPSERT_SQL)
     assert_same_rows(jobs.read_upserted(spark, root), expected)
-    base, deltas = keyed.table_state(spark, root)
-    assert base == 2 and deltas == [3]
-    assert {"__bucket=0", "__bucket=1"} <= set(os.listdir(f"{root}/base/v=2"))
-    # Replaying the first file as a new batch, and an already committed batch id, change nothing.
-    first = sorted(os.listdir(split_dir))[0]
-    replay = jobs.upsert_rows(spark.read.schema(RECORD_DDL).parquet(os.path.join(split_dir, first)))
-    keyed.upsert_batch(spark, replay, root, "rsvp_id", jobs.upsert_version(), 2, 99)
-    keyed.upsert_batch(spark, replay, root, "rsvp_id", jobs.upsert_version(), 2, 0)
+    assert {"__bucket=0", "__bucket=1"} <= set(os.listdir(root))
+    # Everything once more from a new checkpoint changes nothing, nor does leaving out old versions.
+    jobs.wait(jobs.upsert(file_records(spark, split_dir), root, f"{scratch}/ckpt2", available_now=True))
     assert_same_rows(jobs.read_upserted(spark, root), expected)
+    keyed.rewrite(spark, root, f"{scratch}/new", jobs.STORED_DDL, "rsvp_id", jobs.VERSION, 2)
+    assert keyed.all_versions(spark, f"{scratch}/new", jobs.STORED_DDL).count() == len(expected)
+    assert_same_rows(jobs.read_upserted(spark, f"{scratch}/new"), expected)
+
 
+def payload(rsvp_id, mtime, response="yes", event="1", guests=0, topics=()):
+    """The text of an RSVP made up for the tests."""
+    return json.dumps({"rsvp_id": rsvp_id, "mtime": mtime, "response": response, "guests": guests, "event": {"event_id": event, "event_name": f"n{event}"},
+                       "group": {"group_id": 1, "group_topics": [{"urlkey": t} for t in topics]}})
 
-def test_older_version_arriving_later_loses(spark, scratch):
-    # Made-up RSVP payloads: the second arrives later but carries an older mtime.
-    def rec(offset, mtime, response):
-        body = f'{{"rsvp_id": 7, "mtime": {mtime}, "response": "{response}", "group": {{"group_id": 1}}}}'
-        return (None, body.encode(), "t", 0, offset, dt.datetime(2026, 5, 4, 0, 0, offset), 0)
-    batch1 = spark.createDataFrame([rec(0, 200, "yes")], RECORD_DDL)
-    batch2 = spark.createDataFrame([rec(1, 100, "no"), rec(2, None, "no")], RECORD_DDL)
-    root = f"{scratch}/t"
-    for i, b in enumerate([batch1, batch2]):
-        keyed.upsert_batch(spark, jobs.upsert_rows(b), root, "rsvp_id", jobs.upsert_version(), 2, i)
-    rows = keyed.read_keyed(spark, root, "rsvp_id").collect()
-    assert len(rows) == 1 and rows[0]["__mtime"] == 200
+
+@pytest.fixture()
+def deliver(spark, scratch):
+    """Adds a file of made-up payloads to a feed, each with its minute, and returns the feed's stream."""
+    def add(*texts, minutes=None):
+        folder = f"{scratch}/feed"
+        os.makedirs(folder, exist_ok=True)
+        at = len(os.listdir(folder))
+        start = dt.datetime(2026, 5, 4, 10, tzinfo=dt.timezone.utc)
+        n = len(texts)
+        pq.write_table(pa.table({
+            "key": pa.nulls(n, pa.binary()), "value": pa.array([t.encode() for t in texts], pa.binary()), "topic": ["t"] * n,
+            "partition": pa.array([0] * n, pa.int32()), "offset": pa.array([100 * at + i for i in range(n)], pa.int64()),
+            "timestamp": pa.array([start + dt.timedelta(minutes=m) for m in minutes or [0] * n], pa.timestamp("us", tz="UTC")),
+            "timestampType": pa.array([0] * n, pa.int32())}), f"{folder}/r{at}.parquet")
+        os.utime(f"{folder}/r{at}.parquet", (1_700_000_000 + at, 1_700_000_000 + at))
+        return file_records(spark, folder, max_files=1)
+    return add
+
+
+def test_clean_ingest_across_restarts(spark, scratch, deliver):
+    """A payload is written once, also if it comes again after a restart; each reason for rejection occurs."""
+    good, update = payload(7, 1), payload(7, 2)
+    outputs = f"{scratch}/accepted", f"{scratch}/quarantine"
+    runs = [[good, good, "", '{"rsvp_id": 1'], [good, update, "", '{"mtime": 5}', '{"rsvp_id": 2.5}', '{"rsvp_id": null}'], [update, "[1]", '{"rsvp_id": 3, "x": NaN}']]
+    for texts in runs:
+        jobs.wait(jobs.clean_ingest(deliver(*texts), *outputs, f"{scratch}/ckpt", available_now=True))
+    got = {r.value: (r.reason, r.rsvp_id) for r in jobs.read_ingested(spark, *outputs).collect()}
+    assert got == {good: (None, 7), update: (None, 7), "": ("empty", None), '{"rsvp_id": 1': ("malformed", None), '{"mtime": 5}': ("no_id", None),
+                   '{"rsvp_id": 2.5}': ("no_id", None), '{"rsvp_id": null}': ("no_id", None), "[1]": ("malformed", None),
+                   '{"rsvp_id": 3, "x": NaN}': ("malformed", None)}
+    assert jobs.read_ingested(spark, *outputs).count() == len(got)
+    assert spark.read.parquet(outputs[0]).count() == 2
+
+
+def test_attendance_and_history_follow_changes(spark, scratch, deliver):
+    """From yes to no, to another event, and an old version that arrives late."""
+    runs = [[payload(1, 10, guests=2), payload(2, 10), payload(3, 10, event="2")], [payload(1, 20, "no"), payload(2, 20, event="2", guests=1)],
+            [payload(1, 15, guests=9), payload(3, None, "no"), payload(1, 10, guests=2)]]
+    for texts in runs:
+        jobs.wait(jobs.upsert(deliver(*texts), f"{scratch}/t", f"{scratch}/ckpt", available_now=True))
+    attendance = sorted(map(tuple, jobs.event_attendance(jobs.current_rsvps(spark, f"{scratch}/t")).collect()))
+    assert attendance == [("1", "n1", 0, 1, 0), ("2", "n2", 2, 0, 3)]
+    history = sorted(map(tuple, jobs.rsvp_history(keyed.all_versions(spark, f"{scratch}/t", jobs.STORED_DDL)).collect()))
+    assert history == [(1, 10, 15, "yes", 2), (1, 15, 20, "yes", 9), (1, 20, None, "no", 0), (2, 10, 20, "yes", 0), (2, 20, None, "yes", 1), (3, 10, None, "yes", 0)]
+
+
+def test_topics_count_each_rsvp_once(spark, scratch, deliver):
+    """Redeliveries, updates and repeated topics add nothing; ties for the last rank all stay; a late record still counts."""
+    first = [payload(i, 1, topics=["a", "a"]) for i in range(3)] + [payload(5, 1, topics="bcdefg")]
+    runs = [(first, [0] * 4), ([first[0], payload(0, 2, topics=["a", "b"]), payload(9, 1, topics=["z"])], [59, 5, 300]), ([payload(8, 1, topics=["b"])], [1])]
+    for texts, minutes in runs:
+        jobs.wait(jobs.write_complete(jobs.topic_counts(deliver(*texts, minutes=minutes)), f"{scratch}/c", f"{scratch}/ckpt", available_now=True))
+    got = sorted((r.window_start.hour, r.rk, r.topic, r.rsvps) for r in jobs.top_topics(jobs.read_complete(spark, f"{scratch}/c"), k=3).collect())
+    assert got == [(10, 1, "a", 3), (10, 1, "b", 3), *((10, 3, t, 1) for t in "cdefg"), (15, 1, "z", 1)]
 
 
 def test_append_mode_drops_late_records(spark, scratch):
@@ -159,9 +205,9 @@ def test_upsert_resumes_without_loss(spark, sf001, split_dir, scratch):
     names = sorted(os.listdir(split_dir))
     _move_in(split_dir, src, names[:1])
     root, ckpt = f"{scratch}/table", f"{scratch}/ckpt"
-    jobs.wait(jobs.upsert(file_records(spark, src, max_files=1), root, ckpt, compact_every=2, available_now=True))
+    jobs.wait(jobs.upsert(file_records(spark, src, max_files=1), root, ckpt, available_now=True))
     _move_in(split_dir, src, names[1:])
-    jobs.wait(jobs.upsert(file_records(spark, src, max_files=1), root, ckpt, compact_every=2, available_now=True))
+    jobs.wait(jobs.upsert(file_records(spark, src, max_files=1), root, ckpt, available_now=True))
     assert_same_rows(jobs.read_upserted(spark, root), run_sql(sf001, feed.UPSERT_SQL))
 
 

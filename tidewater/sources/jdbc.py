@@ -20,17 +20,20 @@ def read_table(spark: SparkSession, url: str, table: str, properties: Mapping[st
 
 
 def split_bounds(spark: SparkSession, url: str, table: str, split_by: str,
-                 properties: Mapping[str, str] | None = None) -> tuple[int, int]:
-    """Smallest and largest value of the split column, from one aggregate query."""
+                 properties: Mapping[str, str] | None = None) -> tuple[int, int] | None:
+    """Smallest and largest value of the split column, from one aggregate query; None if the table has no such value."""
     query = f"(SELECT MIN({split_by}) AS lo, MAX({split_by}) AS hi FROM {table}) bounds"
     row = spark.read.jdbc(url, query, properties=dict(properties or {})).first()
-    return int(row["LO"] if "LO" in row else row["lo"]), int(row["HI"] if "HI" in row else row["hi"])
+    return None if row[0] is None else (int(row[0]), int(row[1]))
 
 
 def read_table_parallel(spark: SparkSession, url: str, table: str, split_by: str, n: int,
                         properties: Mapping[str, str] | None = None) -> DataFrame:
     """``n`` range queries over ``split_by``; each becomes one task and one output file."""
-    lo, hi = split_bounds(spark, url, table, split_by, properties)
+    bounds = split_bounds(spark, url, table, split_by, properties)
+    if bounds is None:
+        return read_table(spark, url, table, properties)
+    lo, hi = bounds
     return spark.read.jdbc(url, table, column=split_by, lowerBound=lo, upperBound=hi + 1,
                            numPartitions=n, properties=dict(properties or {}))
 

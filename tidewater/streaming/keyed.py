@@ -30,7 +30,7 @@ def append_rows(rows: DataFrame, root: str, key: str, buckets: int) -> None:
 def all_versions(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """Every row that was appended; none if nothing has arrived yet."""
     try:
-        return spark.read.schema(schema).parquet(root)
+        return spark.read.schema(schema).parquet(root).drop(BUCKET)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
