@@ -22,9 +22,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # A worker remembers about twice this many distinct pieces at most (some 200 bytes each).
-CACHED_PIECES = 300_000
+CACHED_PIECES = 200_000
 # Texts are encoded in groups of about this many characters.
-GROUP_CHARS = 16_000_000
+GROUP_CHARS = 10_000_000
 # Stands for a word that can't be encoded apart, having white space or nothing next to its space.
 BESIDE_SPACE = b"?"
 # Words of Western European letters, with or without marks after them, always split
@@ -61,6 +61,10 @@ class TextEncoder:
         self.before: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {"": b""}
 
+    def forget(self) -> None:
+        """Free the remembered pieces; a task calls this at its end, since Spark keeps its worker for later ones."""
+        self.known, self.before, self.marks = {}, {}, {"": b""}
+
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text in turn; a null text has none."""
         texts = pc.fill_null(texts, "")

@@ -75,17 +75,16 @@ def _regions(elements: list[Element], sizes: list[int]) -> list[int]:
 
     ``sizes`` are the characters outside links that each element holds itself.
     Names such as "has-sidebar" and forms may also wrap a whole page. Such an
-    element says nothing if it holds the page's main element or only article,
-    or most of the text with all articles or the top heading.
+    element says nothing if it holds the page's main element or only article, or most of the text and no article lies outside it.
     """
-    sure, mains, articles, tops = ([0] * len(elements) for _ in range(4))
+    sure, mains, articles = ([0] * len(elements) for _ in range(3))
     for i, e in enumerate(elements):
         sure[i] = e.mark == "sure" or i > 0 and sure[e.parent]
         if not sure[i]:
-            mains[i], articles[i], tops[i] = e.tag == "main", e.tag == "article" and not e.mark, e.tag == "h1"
+            mains[i], articles[i] = e.tag == "main", e.tag == "article" and not e.mark
     held = list(sizes)
     for i in range(len(elements) - 1, 0, -1):
-        for counts in (held, mains, articles, tops):
+        for counts in (held, mains, articles):
             counts[elements[i].parent] += counts[i]
 
     def wraps_page(i: int) -> bool:
@@ -93,7 +92,7 @@ def _regions(elements: list[Element], sizes: list[int]) -> list[int]:
             return True
         if mains[0] or articles[i] < articles[0]:
             return False
-        return articles[i] == 1 or 2 * held[i] > held[0] and bool(articles[i] or tops[i] or elements[i].tag == "form")
+        return articles[i] == 1 or 2 * held[i] > held[0]
 
     regions = [0] * len(elements)
     for i, e in enumerate(elements[1:], 1):
@@ -158,28 +157,77 @@ def blocks(page: str) -> list[Block]:
 
 
 def gain(block: Block) -> int:
-    """What it costs to call the block boilerplate; if negative, what it costs to call it content."""
-    return (REGION_COST * block.region - round(LINK_COST * block.linked)
-            + round(LENGTH_COST * (min(len(block.text), 100) / 25 - 1)))
+    """What it costs to call the block boilerplate; if negative, what it costs to call it content.
 
+    Text is content unless something speaks against it, however short it is.
+    """
+    return REGION_COST * block.region - round(LINK_COST * block.linked) + max(1, round(LENGTH_COST * min(len(block.text), 100) / 25))
 
-def content(row: list[Block]) -> list[bool]:
-    """Which blocks lie on the source's side of a minimum cut."""
-    source, sink = len(row), len(row) + 1
-    room: dict[int, dict[int, int]] = defaultdict(lambda: defaultdict(int))
+
+def _edges(row: list[Block]) -> list[dict[int, int]]:
+    """What it costs to tell a block apart from the one before it and from the one before it in the same element."""
+    near: list[dict[int, int]] = [{} for _ in row]
     last_of: dict[int, int] = {}
     for i, block in enumerate(row):
-        cost = gain(block)
-        if cost > 0:
-            room[source][i] = cost
-        else:
-            room[i][sink] = -cost
-        near = i and row[i - 1].region == block.region
-        for j, edge in ((i - 1, NEXT_COST if near else 1), (last_of.get(block.parent, -1), SIBLING_COST)):
+        alike = i and row[i - 1].region == block.region
+        for j, cost in ((i - 1, NEXT_COST if alike else 1), (last_of.get(block.parent, -1), SIBLING_COST)):
             if j >= 0:
-                room[i][j] += edge
-                room[j][i] += edge
+                near[i][j] = near[j][i] = near[i].get(j, 0) + cost
         last_of[block.parent] = i
+    return near
+
+
+def content(row: list[Block]) -> list[bool]:
+    """Which blocks lie on the source's side of a minimum cut.
+
+    A block whose own cost outweighs all its edges is decided by itself; its
+    neighbours then bear the cost of these edges themselves, which may decide them in turn. Only
+    groups that hold each other undecided are left for a flow.
+    """
+    costs, near = [gain(b) for b in row], _edges(row)
+    held = [sum(x.values()) for x in near]
+    kept: list[bool | None] = [None] * len(row)
+    ready = [i for i in range(len(row)) if abs(costs[i]) >= held[i]]
+    while ready:
+        i = ready.pop()
+        if kept[i] is None:
+            kept[i] = costs[i] > 0
+            for j, cost in near[i].items():
+                if kept[j] is None:
+                    costs[j] += cost if kept[i] else -cost
+                    held[j] -= cost
+                    if abs(costs[j]) >= held[j]:
+                        ready.append(j)
+    for i in range(len(row)):
+        if kept[i] is None:
+            group, at = [i], 0
+            kept[i] = False
+            while at < len(group):
+                for j in near[group[at]]:
+                    if kept[j] is None:
+                        kept[j] = False
+                        group.append(j)
+                at += 1
+            inside = set(group)
+            if all(costs[j] >= 0 for j in group):
+                cut = inside
+            elif all(costs[j] <= 0 for j in group):
+                cut = set()
+            else:
+                cut = _source_side({j: costs[j] for j in group}, {j: {k: c for k, c in near[j].items() if k in inside} for j in group})
+            for j in cut:
+                kept[j] = True
+    return kept
+
+
+def _source_side(costs: dict[int, int], near: dict[int, dict[int, int]]) -> set[int]:
+    """The blocks that a maximum flow from those with positive to those with negative costs leaves with the source."""
+    source, sink = -1, -2
+    room: dict[int, dict[int, int]] = defaultdict(lambda: defaultdict(int))
+    for i, cost in costs.items():
+        room[source if cost > 0 else i][i if cost > 0 else sink] = abs(cost)
+        for j, edge in near[i].items():
+            room[i][j] += edge
     while True:
         came = {source: source}
         queue = deque([source])
@@ -190,7 +238,7 @@ def content(row: list[Block]) -> list[bool]:
                     came[j] = i
                     queue.append(j)
         if sink not in came:
-            return [i in came for i in range(len(row))]
+            return came.keys() - {source}
         path, j = [], sink
         while j != source:
             path.append((came[j], j))

@@ -85,6 +85,7 @@ def _deal(docs: DataFrame, definition: str, end_id: int, groups: int) -> DataFra
                 dealt[size] += 1
             columns = [batch.column("doc_id"), np.zeros(len(ids), np.int64), pa.array(ids, pa.binary()), lengths, pa.array(packs, pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], schema=arrow_schema(DEALT))
+        encoder.forget()
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, DEALT)
 
