@@ -127,6 +127,11 @@ class Aligner:
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        """Free the remembered words; a task calls this at its end, since Spark keeps its worker for later ones."""
+        self.encoder.forget()
+        self.known, self.before = {}, {}
+
     def align(self, texts: pa.Array) -> Iterator[tuple[int, int, int, str, bytes]]:
         """Of each text in turn, a space put before it: n_a, n_b, n_groups, groups and links."""
         texts = pc.fill_null(texts, "")
@@ -243,14 +248,21 @@ def align(docs: DataFrame, tokenizer_file: str, pieces_file: str, digest: bool =
                 columns = [batch.column("doc_id"), n_a, n_b, n_groups, groups, links]
                 yield pa.RecordBatch.from_arrays([pa.array(x, f.type) if isinstance(x, list) else x for x, f in zip(columns, arrow_schema(ALIGNED))],
                                                  schema=arrow_schema(ALIGNED))
+        aligner.forget()
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(to_groups, ALIGNED)
 
 
+def _linked(links: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The links of all rows of a batch, read in place, and how many of them come before each row and in all."""
+    upto = _upto(pc.binary_length(links).to_numpy(zero_copy_only=False).astype(np.int64) // 8)
+    return np.frombuffer(links.buffers()[2] or b"", dtype="<i8", count=int(upto[-1])), upto
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs of each batch with the number of their links."""
     for batch in batches:
-        pairs, counts = np.unique(np.frombuffer(b"".join(batch.column("links").to_pylist()), dtype="<i8"), return_counts=True)
+        pairs, counts = np.unique(_linked(batch.column("links"))[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], schema=arrow_schema(COUNTS))
 
 
@@ -282,10 +294,9 @@ def link_strength(aligned: DataFrame, counts: DataFrame, size_b: int) -> DataFra
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, numbers, best = shared.value
         for batch in batches:
-            links = batch.column("links").to_pylist()
-            ends = np.cumsum([0] + [len(x) // 8 for x in links])
-            which = np.searchsorted(pairs, np.frombuffer(b"".join(links), dtype="<i8"))
-            upto = [np.concatenate([[0], np.cumsum(x[which], dtype=np.int64)])[ends] for x in (best, numbers)]
+            links, ends = _linked(batch.column("links"))
+            which = np.searchsorted(pairs, links)
+            upto = [_upto(x[which].astype(np.int64))[ends] for x in (best, numbers)]
             added = [np.diff(x) for x in (ends, *upto)]
             yield pa.RecordBatch.from_arrays([batch.column(n) for n in names] + [pa.array(x) for x in added],
                                              names=names + ["n_links", "n_best", "count_sum"])
