@@ -261,6 +261,9 @@ def _linked(links: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs of each batch with the number of their links."""
+    # All texts are aligned by now, but Spark keeps the workers that did it, with their vocabularies.
+    _aligner.cache_clear()
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         pairs, counts = np.unique(_linked(batch.column("links"))[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], schema=arrow_schema(COUNTS))
