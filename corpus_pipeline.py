@@ -33,8 +33,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def hide_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with made-up data in place of personal data."""
-    return surrogates.replace_private(docs, key="tidewater").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Documents with made-up data in place of personal data, drawn by the secret in the setting ``tidewater.surrogates.key``."""
+    key = spark.conf.get("tidewater.surrogates.key", "tidewater")
+    return surrogates.replace_private(docs, key).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

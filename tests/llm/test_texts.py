@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tidewater.llm import components, language, maintext, quality, repeats, simhash, surrogates, syncmers
@@ -141,6 +142,29 @@ def test_surrogates_keep_kind_and_identity(spark, odd_docs, no_docs):
     assert surrogates.replace_private(no_docs, "key").count() == 0
 
 
+# Made up for the test, with the form that a replacement must have; account and card numbers have valid check digits.
+FORMS = [("Call (212) 555-0187 now", r"Call \(\d{3}\) \d{3}-\d{4} now"), ("or 212-555-0187.", r"or \d{3}-\d{3}-\d{4}\."),
+         ("Tel. +33 1 23 45 67 89", r"Tel\. \+33 \d \d\d \d\d \d\d \d\d"), ("Card 3782 822463 10005", r"Card 3\d{3} \d{6} \d{5}"),
+         ("At 2001:db8::ff00:42:8329.", r"At \d{4}:[a-f]{2}\d::[a-f]{2}\d\d:\d\d:\d{4}\."), ("SSN 078-05-1120", r"SSN \d{3}-\d\d-\d{4}"),
+         ("IBAN DE89 3704 0044 0532 0130 00", r"IBAN DE\d\d \d{4} \d{4} \d{4} \d{4} \d\d"), ("password=hunter2secret ok", r"password=[a-z]{6}\d[a-z]{6} ok"),
+         ("почта иван@пример.рф", r"почта [а-я]{4}@[а-я]{6}\.рф"), ("Dr. Jane Miller's car", r"Dr\. \p{L}+ \p{L}+'s car"),
+         ("Herr Müller-Lüdenscheidt kam", r"Herr \p{L}+ kam"), ("Mr O'Neil left", r"Mr \p{L}+ left"), ("Mme Dupont", r"Mme \p{L}+"), ("Sr. García", r"Sr\. \p{L}+")]
+CLEAN = ["Order DE12 3456 7890 1234 5678 90", "std::cout at 10:30:45, a::b", "token = count", "From 2019-05-1120 to 12-34-56", "He's Smith's friend"]
+
+
+def test_forms_of_private_data(spark):
+    texts = [t for t, _ in FORMS] + CLEAN + ["Mr Smith", "Mr. Smith's dog", "MR SMITH"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = [r.text for r in surrogates.replace_private(df, "key").orderBy("doc_id").collect()]
+    for (text, form), new in zip(FORMS, got):
+        assert new != text and regex.fullmatch(form, new), (text, new)
+    assert got[len(FORMS):-3] == CLEAN
+    name = got[-3].removeprefix("Mr ")
+    assert name != "Smith" and got[-2:] == [f"Mr. {name}'s dog", f"MR {name.upper()}"]
+    account = got[6].removeprefix("IBAN ").replace(" ", "")
+    assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
 def test_names_never_run_out_and_stay_the_same(spark):
     # Made-up names: more surnames than there are short surrogates, each with and without a given name.
     surname = lambda i: "Q" + "".join(chr(97 + i // 26**k % 26) for k in range(4))

@@ -1,11 +1,11 @@
 """Personal data replaced by made-up data of the same kind.
 
-E-mail addresses, phone numbers, payment cards, IPv4 addresses, secrets in
-assignments and names after a title are found by pattern, and each gets a
-replacement derived from a secret key. Equal entities get equal replacements
+E-mail addresses, phone numbers, payment cards, bank accounts, social security
+numbers, network addresses, secrets in assignments and names after a title are
+found by pattern, and each gets a replacement derived from a secret key. Equal entities get equal replacements
 wherever they occur, different ones different replacements, and none is a value
 found in the texts. Lengths, punctuation, letter case, script, a title's gender, country
-codes and card check digits are kept, so texts stay natural.
+codes and valid check digits are kept, so texts stay natural.
 """
 
 from __future__ import annotations
@@ -17,17 +17,25 @@ from tidewater.session import materialize
 from tidewater.tables import read_table
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-NAME_WORD = r"\p{Lu}[\p{Ll}'-]+"
+# Hyphens and apostrophes belong to a name (O'Neil, Smith-Jones), an 's after it doesn't.
+NAME_WORD = r"\p{Lu}(?:[\p{L}\p{M}]|['’-](?!s(?!\p{L}))(?=\p{L}))+"
 # Titles that tell a person's gender, in the languages and scripts covered.
-MALE_TITLES = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Господин", "Κύριος")
-FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа", "Κυρία")
-TITLES = "|".join(MALE_TITLES + FEMALE_TITLES)
+MALE_TITLES = ("Mr", "MR", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Господин", "Κύριος")
+FEMALE_TITLES = ("Mrs", "MRS", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Κυρία")
+OTHER_TITLES = ("Dr", "Prof", "Professor")
+TITLES = "|".join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)
 KINDS = {
-    "email": r"[\p{L}\p{N}._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{4}(?!\d)",
-    "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)",
+    "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "phone": (r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{4}(?!\d)|\+\d{1,3}[ .-]?\d{1,2}(?:[ .-]?\d{2}){4}(?!\d)"
+              r"|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])"),
+    "account": r"(?<![\p{L}\d])[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?(?![\p{L}\d])",
+    "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
+    "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    "address6": (r"(?<![\p{L}\d:])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+                 r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\p{L}\d:])"),
     "address": rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)",
-    "secret": r"""(?<=(?i:token|secret|password|api_key)\s{0,1}[=:]\s{0,1}["'])[^"'\s]{8,}(?=["'])""",
+    "secret": r"""(?<=(?i:token|secret|password|api_key)\s{0,1}[=:]\s{0,1}["'])[^"'\s]{8,}(?=["'])"""
+              r"""|(?<=(?i:token|secret|password|api_key)=)(?=[^"'\s&;,]*\d)[^"'\s&;,]{8,}""",
     "person": rf"(?<!\p{{L}})(?:{TITLES})\.? {NAME_WORD}(?: {NAME_WORD})?",
 }
 PATTERN = "|".join(KINDS.values())
@@ -54,12 +62,17 @@ def _pick(words: list[str], *seed: Column) -> Column:
     return F.get(F.array(*map(F.lit, words)), F.pmod(F.xxhash64(*seed), F.lit(len(words))).cast("int"))
 
 
+CYRILLIC = "абвгдежзиклмнопрстуфхцчшщэюя"
+
+
 def _scrambled(value: Column, seed: Column, letters: int = 26) -> Column:
     """``value`` with every digit and letter replaced by another of its kind."""
     def other(c: Column, i: Column) -> Column:
         n = F.xxhash64(seed, i)
         letter = F.pmod(n, F.lit(letters)).cast("int")
+        cyrillic = F.substr(F.lit(CYRILLIC), letter + 1, F.lit(1))
         return (F.when(c.rlike("[0-9]"), F.pmod(n, F.lit(10)).cast("string"))
+                .when(c.rlike(r"\p{IsCyrillic}"), F.when(c.rlike(r"\p{Lu}"), F.upper(cyrillic)).otherwise(cyrillic))
                 .when(c.rlike(r"\p{Lu}"), F.char(letter + 65)).when(c.rlike(r"\p{L}"), F.char(letter + 97)).otherwise(c))
 
     return F.array_join(F.transform(F.split(value, ""), other), "")
@@ -82,12 +95,27 @@ def _card(value: Column, seed: Column) -> Column:
     return F.concat(body, F.pmod(-_luhn(F.concat(_digits(body), F.lit("0"))), F.lit(10)).cast("string"))
 
 
+def _mod97(account: Column) -> Column:
+    """The remainder that an international account number's check digits set to one."""
+    plain = F.replace(account, F.lit(" "), F.lit(""))
+    moved = F.concat(F.substr(plain, F.lit(5)), F.left(plain, F.lit(4)))
+    return F.aggregate(F.split(moved, ""), F.lit(0), lambda a, c: F.when(
+        c.rlike("[0-9]"), (a * 10 + F.ascii(c) - 48) % 97).otherwise((a * 100 + F.ascii(c) - 55) % 97))
+
+
+def _account(value: Column, seed: Column) -> Column:
+    """Keeps the country and sets the check digits to make the number valid."""
+    country, rest = F.left(value, F.lit(2)), _scrambled(F.substr(value, F.lit(5)), seed)
+    return F.concat(country, F.lpad((98 - _mod97(F.concat(country, F.lit("00"), rest))).cast("string"), 2, "0"), rest)
+
+
 def _names(person: Column) -> Column:
-    """The names after a title, each led by its role: ``family`` for the last one, the title's gender for others."""
+    """The names after a title, each led by its role: ``family`` for the last one, the title's gender for others. Names in capitals count as written with one."""
     words = F.split(person, " ")
-    gender = F.when(F.regexp_replace(F.get(words, F.lit(0)), r"\.", "").isin(*MALE_TITLES), "male").otherwise("female")
+    title = F.regexp_replace(F.get(words, F.lit(0)), r"\.", "")
+    gender = F.when(title.isin(*MALE_TITLES), "male").when(title.isin(*FEMALE_TITLES), "female").otherwise("either")
     return F.transform(F.slice(words, F.lit(2), F.size(words) - 1), lambda w, i: F.concat_ws(
-        " ", F.when(i == F.size(words) - 2, "family").otherwise(gender), w))
+        " ", F.when(i == F.size(words) - 2, "family").otherwise(gender), F.when(w == F.upper(w), F.initcap(w)).otherwise(w)))
 
 
 def _name(value: Column, seed: Column, attempt: int) -> Column:
@@ -96,7 +124,8 @@ def _name(value: Column, seed: Column, attempt: int) -> Column:
     out = None
     for script, syllables in SYLLABLES.items():
         made = lambda count: F.initcap(F.concat(*(_pick(syllables, seed, F.lit(k)) for k in range(count))))
-        given = F.when(role == "male", _pick(GIVEN[script]["male"], seed)).otherwise(_pick(GIVEN[script]["female"], seed))
+        men, women = GIVEN[script]["male"], GIVEN[script]["female"]
+        given = F.when(role == "male", _pick(men, seed)).when(role == "female", _pick(women, seed)).otherwise(_pick(men + women, seed))
         name = F.when(role == "family", made(3 + attempt)).otherwise(F.concat_ws("-", given, made(1 + attempt)) if attempt else given)
         out = name if out is None else F.when(value.rlike(rf"\p{{Is{script}}}$"), name).otherwise(out)
     return F.concat_ws(" ", role, out)
@@ -112,6 +141,8 @@ def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     return (F.when(kind == "email", F.concat(_scrambled(F.left(longer, F.length(longer) - F.length(top)), drawn), top))
             .when(kind == "phone", F.concat(code, _scrambled(F.substr(value, F.length(code) + 1), drawn)))
             .when(kind == "card", _card(value, drawn)).when(kind == "address", octets)
+            .when(kind == "account", _account(value, drawn)).when(kind == "address6", _scrambled(value, drawn, letters=6))
+            .when(kind == "social", _scrambled(value, drawn))
             .when(kind == "name", _name(value, drawn, attempt))
             .when(value.rlike("^[0-9A-Fa-f]+$"), _scrambled(longer, drawn, letters=6)).otherwise(_scrambled(longer, drawn)))
 
@@ -141,7 +172,9 @@ def assign_people(entities: DataFrame, key: str) -> DataFrame:
     names = people.select(F.lit("name").alias("kind"), F.col("name").alias("value")).distinct()
     mapping = assign(materialize(entities.where("kind != 'person'").unionByName(names), "names"), key)
     other = mapping.select(F.col("value").alias("name"), F.substring_index("surrogate", " ", -1).alias("other"))
-    parts = F.array_sort(F.collect_list(F.struct("place", "other")))
+    word = F.get(F.split("value", " "), F.col("place") + 1)
+    written = F.when(word == F.upper(word), F.upper("other")).otherwise(F.col("other"))
+    parts = F.array_sort(F.collect_list(F.struct("place", written.alias("other"))))
     persons = people.join(other, "name").groupBy("value").agg(parts.alias("parts")).select("value", F.concat_ws(
         " ", F.substring_index("value", " ", 1), F.col("parts.other")).alias("surrogate"))
     return mapping.unionByName(persons)
@@ -151,7 +184,7 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_replaced``, the number of places changed.
 
     All other columns and all rows are kept, repeated rows and null ids
-    included; null and empty texts stay as they are. Numbers that fail the card check sum aren't cards.
+    included; null and empty texts stay as they are. Numbers that fail their check sum aren't cards or accounts.
     """
     text = F.col("text")
     found = docs.withColumn("_found", F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))))
@@ -161,6 +194,7 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
     kind = F.coalesce(*(F.when(F.col("value").rlike(f"^(?:{p})$"), name) for name, p in KINDS.items() if name != "secret"), F.lit("secret"))
     entities = values.select("value").distinct().withColumn("kind", kind)
     valid = (F.col("kind") != "card") | (_luhn(_digits(F.when(F.col("kind") == "card", F.col("value")))) % 10 == 0)
+    valid &= (F.col("kind") != "account") | (_mod97(F.when(F.col("kind") == "account", F.col("value"))) == 1)
     # A secret of signs alone, such as a row of asterisks, is masked already.
     valid &= (F.col("kind") != "secret") | F.col("value").rlike(r"[0-9\p{L}]")
     mapping = assign_people(materialize(entities.where(valid), "entities"), key)
