@@ -40,6 +40,8 @@ from tidewater.tables import read_table
 GROUP_CHARS = 2_000_000
 # A worker remembers about twice this many words at most for each side (some 200 bytes each).
 CACHED_WORDS = 80_000
+# Links are counted and weighed for this many texts at once.
+LINKED_TEXTS = 256
 ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups string, links binary"
 COUNTS = "pair bigint, count bigint"
 
@@ -253,10 +255,13 @@ def align(docs: DataFrame, tokenizer_file: str, pieces_file: str, digest: bool =
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(to_groups, ALIGNED)
 
 
-def _linked(links: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The links of all rows of a batch, read in place, and how many of them come before each row and in all."""
+def _linked(links: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The links of some rows of a batch at a time, read in place, and how many of them come before each row and in all."""
     upto = _upto(pc.binary_length(links).to_numpy(zero_copy_only=False).astype(np.int64) // 8)
-    return np.frombuffer(links.buffers()[2] or b"", dtype="<i8", count=int(upto[-1])), upto
+    every = np.frombuffer(links.buffers()[2] or b"", dtype="<i8", count=int(upto[-1]))
+    for at in range(0, len(links), LINKED_TEXTS):
+        ends = upto[at:at + LINKED_TEXTS + 1]
+        yield every[ends[0]:ends[-1]], ends - ends[0]
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,8 +270,12 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     _aligner.cache_clear()
     pa.default_memory_pool().release_unused()
     for batch in batches:
-        pairs, counts = np.unique(_linked(batch.column("links"))[0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], schema=arrow_schema(COUNTS))
+        found = [np.unique(links, return_counts=True) for links, _ in _linked(batch.column("links"))]
+        if found:
+            every, counts = map(np.concatenate, zip(*found))
+            pairs, places = np.unique(every, return_inverse=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(np.bincount(places, counts, len(pairs)).astype(np.int64))],
+                                             schema=arrow_schema(COUNTS))
 
 
 def link_counts(aligned: DataFrame, size_b: int) -> DataFrame:
@@ -297,11 +306,11 @@ def link_strength(aligned: DataFrame, counts: DataFrame, size_b: int) -> DataFra
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, numbers, best = shared.value
         for batch in batches:
-            links, ends = _linked(batch.column("links"))
-            which = np.searchsorted(pairs, links)
-            upto = [_upto(x[which].astype(np.int64))[ends] for x in (best, numbers)]
-            added = [np.diff(x) for x in (ends, *upto)]
-            yield pa.RecordBatch.from_arrays([batch.column(n) for n in names] + [pa.array(x) for x in added],
+            added = [np.zeros((3, 0), dtype=np.int64)]
+            for links, ends in _linked(batch.column("links")):
+                which = np.searchsorted(pairs, links)
+                added.append(np.diff([ends, *(_upto(x[which].astype(np.int64))[ends] for x in (best, numbers))]))
+            yield pa.RecordBatch.from_arrays([batch.column(n) for n in names] + [pa.array(x) for x in np.concatenate(added, axis=1)],
                                              names=names + ["n_links", "n_best", "count_sum"])
 
     return aligned.mapInArrow(weigh, schema)
