@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from tidewater.plans import feed
@@ -46,3 +47,25 @@ def test_append_counts_are_a_subset_of_complete_counts(spark, sf001):
     complete = feed.run_volume(spark, sf001)
     assert appended.count() > 0
     assert appended.exceptAll(complete).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def stored_twice(spark, tmp_path_factory):
+    """The same made-up records in two data folders: as one file, and as a folder of three."""
+    payload = """{"rsvp_id": %d, "mtime": 5, "response": "yes", "group": {"group_country": "de", "group_topics": [{"urlkey": "tea"}]}}"""
+    records = spark.range(60).selectExpr(
+        "CAST(NULL AS BINARY) AS key", f"CAST(format_string('{payload}', id) AS BINARY) AS value", "'rsvps' AS topic", "0 AS partition",
+        "id AS offset", "timestamp_seconds(1577836800 + 240 * id) AS timestamp", "0 AS timestampType")
+    root = tmp_path_factory.mktemp("stored")
+    records.repartition(3).write.parquet(f"{root}/folder/rsvp_records.parquet")
+    pq.write_table(records.toArrow(), root / "rsvp_records.parquet")
+    return str(root), f"{root}/folder"
+
+
+@pytest.mark.parametrize("run", [
+    feed.run_archive_replay,
+])
+def test_a_table_of_several_files_is_read_whole(spark, stored_twice, run):
+    one_file, folder = (run(spark, data_dir) for data_dir in stored_twice)
+    assert one_file.count() > 0
+    assert folder.exceptAll(one_file).isEmpty() and one_file.exceptAll(folder).isEmpty()

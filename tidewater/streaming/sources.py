@@ -39,5 +39,6 @@ def file_records(spark: SparkSession, folder: str, glob: str | None = None,
 
 def table_records(spark: SparkSession, data_dir: str, name: str = "rsvp_records",
                   max_files: int | None = None) -> DataFrame:
-    """The record stream of one table of a data folder."""
-    return file_records(spark, data_dir, glob=f"{name}.parquet", max_files=max_files)
+    """The record stream of one table of a data folder, be it one file or a folder of them."""
+    # A stream may start at a single file only if the path is a pattern, here one that matches nothing but the table.
+    return file_records(spark, f"{data_dir.rstrip('/')}/{name}[.]parquet", max_files=max_files)
