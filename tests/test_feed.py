@@ -72,6 +72,7 @@ def stored_twice(spark, tmp_path_factory):
     feed.run_to_parquet,
     feed.run_top_topics,
     feed.run_volume,
+    feed.run_volume_append,
 ])
 def test_a_table_of_several_files_is_read_whole(spark, stored_twice, run):
     one_file, folder = (run(spark, data_dir) for data_dir in stored_twice)
