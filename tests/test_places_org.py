@@ -83,3 +83,9 @@ def test_rollup_of_random_lines(spark, seed):
     people = [(i, near[i], numbers.choice([None, 1, 5])) for i in range(n)]
     frame = spark.createDataFrame(people, "empno bigint, mgr bigint, sal bigint")
     assert sorted(map(tuple, org.org_rollup(frame).collect())) == rollup_by_hand(people)
+
+
+def test_reports_only_meet_those_of_about_their_time(spark):
+    frame = spark.createDataFrame([("1", START, 0, 0)], "id string, moment timestamp, x int, y int")
+    plan = places.near_repeats(frame)._jdf.queryExecution().optimizedPlan().toString()
+    assert any("Join" in line and "cell_x" in line and "stretch" in line for line in plan.splitlines())

@@ -1,10 +1,10 @@
 """Crimes close to each other in space and time.
 
-Counting neighbours never makes pairs of reports. Reports are first summed up by
-place and moment; pairs are made of different places only, through a grid whose
-cells are as wide as the distance, and the reports of a place's neighbourhood are
-then counted by a window over time. A place with very many reports is cut into
-stretches of time, each of which also gets the stretch before it.
+Time is cut into stretches as long as the time looked back, and space into a grid
+whose cells are as wide as the distance. Reports are first summed up by place and
+moment; each place then meets the moments of the cells around it, but only those of the
+stretches in which it has reports itself and of the ones before. A running sum
+over these counts them, so the reports of a crowded place never meet each other one by one.
 """
 
 from __future__ import annotations
@@ -19,39 +19,33 @@ from tidewater.tables import read_table
 DAY = 86_400
 
 
-def near_places(places: DataFrame, distance: int) -> DataFrame:
-    """For each place (x, y), every place at most ``distance`` away in a straight line, itself included, as near_x, near_y.
-
-    A place in a cell of the grid can only be near those of the nine cells around it.
-    """
-    cell = lambda c: F.floor(F.col(c) / distance)
-    around = F.explode(F.expr("flatten(transform(sequence(-1, 1), i -> transform(sequence(-1, 1), j -> struct(i, j))))"))
-    left = places.select("x", "y", around.alias("step")).select(
-        "x", "y", (cell("x") + F.col("step.i")).alias("cell_x"), (cell("y") + F.col("step.j")).alias("cell_y"))
-    right = places.select(F.col("x").alias("near_x"), F.col("y").alias("near_y"), cell("x").alias("cell_x"), cell("y").alias("cell_y"))
-    apart = [(F.col(c) - F.col(f"near_{c}")).cast("double") for c in "xy"]
-    return left.join(right, ["cell_x", "cell_y"]).where(
-        apart[0] * apart[0] + apart[1] * apart[1] <= distance * distance).select("x", "y", "near_x", "near_y")
-
-
 def near_repeats(reports: DataFrame, distance: int = 2640, days: int = 30) -> DataFrame:
     """For each report (id, moment, x, y), how many others lie within ``distance`` at the same moment or up to ``days`` before.
 
     Both limits are inclusive, and reports of one moment count each other.
     """
     span = days * DAY
-    moments = materialize(reports.groupBy("x", "y", F.unix_seconds("moment").alias("at")).agg(F.count("*").alias("n")), "moments")
-    pairs = near_places(moments.select("x", "y").distinct(), distance)
-    there = moments.select(F.col("x").alias("near_x"), F.col("y").alias("near_y"), "at", "n")
-    # What happened in the neighbourhood of each place, given to its own stretch of time and to the next.
     own = F.floor(F.col("at") / span)
-    events = pairs.join(there, ["near_x", "near_y"]).groupBy("x", "y", "at").agg(
-        F.sum("n").alias("n"), F.bool_or((F.col("x") == F.col("near_x")) & (F.col("y") == F.col("near_y"))).alias("here"))
-    dealt = events.select("*", own.alias("own"), F.explode(F.array(own, own + 1)).alias("stretch"))
-    recent = Window.partitionBy("x", "y", "stretch").orderBy("at").rangeBetween(-span, Window.currentRow)
-    counted = dealt.withColumn("near", F.sum("n").over(recent)).where("here AND own = stretch").select("x", "y", "at", "near")
+    cell = lambda c: F.floor(F.col(c) / distance)
+    moments = materialize(reports.groupBy("x", "y", F.unix_seconds("moment").alias("at")).agg(F.count("*").alias("n")), "moments")
+    # A place in a cell of the grid can only be near those of the nine cells around it.
+    around = F.explode(F.expr("flatten(transform(sequence(-1, 1), i -> transform(sequence(-1, 1), j -> struct(i, j))))"))
+    active = moments.select("x", "y", own.alias("stretch")).distinct().select("*", around.alias("step")).select(
+        "x", "y", "stretch", (cell("x") + F.col("step.i")).alias("cell_x"), (cell("y") + F.col("step.j")).alias("cell_y"))
+    events = moments.select(F.col("x").alias("near_x"), F.col("y").alias("near_y"), "at", "n", own.alias("own"), cell("x").alias("cell_x"),
+                            cell("y").alias("cell_y"), F.explode(F.array(own, own + 1)).alias("stretch"))
+    apart = [(F.col(c) - F.col(f"near_{c}")).cast("double") for c in "xy"]
+    near = active.join(events, ["cell_x", "cell_y", "stretch"]).where(apart[0] * apart[0] + apart[1] * apart[1] <= distance * distance)
+    # All events of the stretch before count at first; each is taken off again once it is too old.
+    earlier = F.col("own") < F.col("stretch")
+    changes = near.select("x", "y", "stretch", F.when(earlier, F.col("at") + span + 1).otherwise(F.col("at")).alias("at"),
+                          F.when(earlier, -F.col("n")).otherwise(F.col("n")).alias("change"),
+                          (~earlier & (F.col("x") == F.col("near_x")) & (F.col("y") == F.col("near_y"))).alias("here"))
+    place = Window.partitionBy("x", "y", "stretch")
+    upto = place.orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = changes.select("x", "y", "at", "here", (F.sum("change").over(upto) - F.sum(F.least("change", F.lit(0))).over(place)).alias("near"))
     keyed = reports.withColumn("at", F.unix_seconds("moment"))
-    return keyed.join(counted, ["x", "y", "at"]).select("id", (F.col("near") - 1).alias("near_before"))
+    return keyed.join(counted.where("here"), ["x", "y", "at"]).select("id", (F.col("near") - 1).alias("near_before"))
 
 
 def placed_reports(raw: DataFrame, primary_type: str) -> DataFrame:
