@@ -85,3 +85,10 @@ def test_a_round_of_reachability_moves_only_what_it_finds(spark):
         assert [r.id for r in found.collect()] == [3]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_common_ancestors_are_found_without_broadcasts(spark):
+    tree = spark.createDataFrame([(1, None, None), (2, 1, 0), (3, 1, 1), (4, 2, 0)], "node_id bigint, parent_id bigint, slot int")
+    found = forest.common_ancestor(tree, spark.createDataFrame([(4, 3), (4, 2)], "a bigint, b bigint"))
+    assert "Broadcast" not in _plan(found)
+    assert sorted(map(tuple, found.collect())) == [(4, 2, 2), (4, 3, 1)]

@@ -4,7 +4,8 @@ A chain is given by a ``next`` pointer per element (NULL at its end). Each
 round joins every unfinished element with the element it points to and then
 points past it, doubling the distance covered, so a chain of length L is done
 after about log2(L) rounds, whatever its shape. Every round is one shuffle
-join of the unfinished elements against the current state, and its result is
+join of the unfinished elements against the current state (never a broadcast,
+which would bring the state to Spark's driver each time), and its result is
 checkpointed to the session's shared checkpoint folder, which both cuts the
 plan's lineage and lets the loop survive the loss of executors.
 
@@ -65,7 +66,7 @@ def jump_to_end(df: DataFrame, id_col: str, next_col: str, sums: Sequence[str] =
         t = state.select(F.col("id").alias("t_id"), F.col("nxt").alias("t_nxt"),
                          *[F.col(f"s_{s}").alias(f"t_s_{s}") for s in sums],
                          F.col("end").alias("t_end"), *[F.col(f"c_{c}").alias(f"t_c_{c}") for c in carry])
-        stepped = active.join(t, active["nxt"] == t["t_id"], "inner").select(
+        stepped = active.join(t.hint("merge"), active["nxt"] == t["t_id"], "inner").select(
             "id", F.col("t_nxt").alias("nxt"), *[f"k_{k}" for k in keep],
             *[(F.col(f"s_{s}") + F.col(f"t_s_{s}")).alias(f"s_{s}") for s in sums],
             F.col("t_end").alias("end"), *[F.col(f"t_c_{c}").alias(f"c_{c}") for c in carry])

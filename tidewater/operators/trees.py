@@ -14,6 +14,9 @@ Prefix counts of down arcs give preorder positions and depths, of up arcs
 postorder positions and subtree sizes, and of "emission" arcs in-order
 positions. No per-node path arrays are built, so work stays linear in the
 number of nodes per round.
+
+Joins with a row per node are sort-merge joins by hint: a broadcast would bring the
+nodes to Spark's driver in every round, as long as their compressed files are small.
 """
 
 from __future__ import annotations
@@ -57,7 +60,7 @@ def euler_positions(tree: DataFrame, id_col: str = "node_id", parent_col: str =
     left = per_parent.where(F.col("has_left")).select(F.col("of").alias("lc_of"))
     roots = nodes.where(F.col("parent").isNull()).select(F.col("id").alias("root_of_parent"))
 
-    info = (kids.join(per_parent, kids["id"] == per_parent["of"], "left")
+    info = (kids.join(per_parent.hint("merge"), kids["id"] == per_parent["of"], "left")
             .join(roots, kids["parent"] == roots["root_of_parent"], "left"))
     info = info.select("id", "parent", "slot", "prev_sib", "next_sib", "last_child",
                        F.coalesce("has_left", F.lit(False)).alias("has_left"),
@@ -237,13 +240,13 @@ def ancestor_jumps(tree: DataFrame, positions: DataFrame, id_col: str = "node_id
     j = tree.select(F.col(id_col).alias("id"), F.col(parent_col).alias("anc")).where(F.col("anc").isNotNull())
     tables = []
     for level in range(levels):
-        with_info = materialize(j.join(info, j["anc"] == info["a_id"], "inner").drop("a_id"), "ancestor-jumps")
+        with_info = materialize(j.join(info.hint("merge"), j["anc"] == info["a_id"], "inner").drop("a_id"), "ancestor-jumps")
         tables.append(with_info)
         if level + 1 < levels:
             # The next level doubles the checkpointed one, so plans never nest.
             x = with_info.select("id", "anc")
             y = with_info.select(F.col("id").alias("y_id"), F.col("anc").alias("y_anc"))
-            j = x.join(y, x["anc"] == y["y_id"], "inner").select("id", F.col("y_anc").alias("anc"))
+            j = x.join(y.hint("merge"), x["anc"] == y["y_id"], "inner").select("id", F.col("y_anc").alias("anc"))
     return tables
 
 
@@ -258,7 +261,7 @@ def common_ancestor(positions: DataFrame, jumps: list[DataFrame], pairs: DataFra
     pa = positions.select(F.col("id").alias("pa_id"), F.col("root_id").alias("ra"), F.col("pre").alias("pre_a"),
                           F.col("size").alias("size_a"))
     pb = positions.select(F.col("id").alias("pb_id"), F.col("root_id").alias("rb"), F.col("pre").alias("pre_b"))
-    q = (pairs.join(pa, pairs["a"] == pa["pa_id"], "left").join(pb, pairs["b"] == pb["pb_id"], "left"))
+    q = (pairs.join(pa.hint("merge"), pairs["a"] == pa["pa_id"], "left").join(pb.hint("merge"), pairs["b"] == pb["pb_id"], "left"))
     same = F.col("ra").isNotNull() & F.col("rb").isNotNull() & (F.col("ra") == F.col("rb"))
     q = q.select("a", "b", same.alias("same"), "pre_b", F.col("a").alias("x"), F.col("pre_a").alias("x_pre"),
                  F.col("size_a").alias("x_size"))
@@ -271,10 +274,10 @@ def common_ancestor(positions: DataFrame, jumps: list[DataFrame], pairs: DataFra
     climbing = q.where(F.col("same") & ~holds_b("x_pre", "x_size")).select("a", "b", "pre_b", "x")
     for step_no, table in enumerate(reversed(jumps), start=1):
         t = table.select(F.col("id").alias("t_id"), "anc", "anc_pre", "anc_size")
-        step = climbing.join(t, climbing["x"] == t["t_id"], "left")
+        step = climbing.join(t.hint("merge"), climbing["x"] == t["t_id"], "left")
         move = F.col("anc").isNotNull() & ~holds_b("anc_pre", "anc_size")
         climbing = step.select("a", "b", "pre_b", F.when(move, F.col("anc")).otherwise(F.col("x")).alias("x"))
         climbing = materialize(climbing, "ancestor-climb")
     parent = jumps[0].select(F.col("id").alias("t_id"), F.col("anc").alias("ancestor_id"))
-    answered = climbing.join(parent, climbing["x"] == parent["t_id"], "left").select("a", "b", "ancestor_id")
+    answered = climbing.join(parent.hint("merge"), climbing["x"] == parent["t_id"], "left").select("a", "b", "ancestor_id")
     return done.unionByName(answered)
