@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.llm import scoring
 from tidewater.llm.attention import Attention, windows_of
 from tidewater.llm.scoring import score
 
@@ -80,3 +81,16 @@ def test_no_documents_and_none_to_learn_from(spark, vocabulary, no_docs):
     got = score(docs, F.lit(True), vocabulary("byte_bpe_50k.json"), 50256).orderBy("doc_id").collect()
     assert [(r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in got] == [(3, 0, 0, 0), (1, 0, 0, 0)]
     assert all(math.isfinite(r.score) and r.score < 0 for r in got)
+
+
+def test_every_training_text_is_learned_from(spark, vocabulary, monkeypatch):
+    learned = []
+
+    def train(passages, known):
+        learned.extend(passages.collect())
+        return Attention(scoring.CLASSES).values
+
+    monkeypatch.setattr(scoring, "train", train)
+    docs = spark.range(60).selectExpr("id AS doc_id", "concat('text number ', id) AS text")
+    assert scoring.score(docs, F.col("doc_id") % 3 == 0, vocabulary("byte_bpe_50k.json"), 50256).count() == 60
+    assert len(learned) == 40
