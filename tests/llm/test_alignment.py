@@ -2,10 +2,13 @@ import hashlib
 import random
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from tidewater.llm import alignment
 from tidewater.llm.alignment import align, link_counts, link_strength, shared_ends
 from tidewater.llm.encoding import byte_characters
 
@@ -63,3 +66,18 @@ def test_equal_to_comparing_all_ends(spark, odd_docs, files):
 def test_no_documents(spark, no_docs, files):
     aligned = align(no_docs, *files)
     assert link_strength(aligned, link_counts(aligned, 32000), 32000).collect() == []
+
+
+def test_links_are_counted_in_short_batches(spark, tmp_path, monkeypatch):
+    largest = []
+
+    def counted(aligned, size_b):
+        sizes = aligned.select("links").mapInArrow(lambda batches: (pa.record_batch({"n": [b.num_rows]}) for b in batches), "n bigint")
+        largest.append(max(r.n for r in sizes.collect()))
+        return link_counts(aligned, size_b)
+
+    monkeypatch.setattr(alignment, "link_counts", counted)
+    pq.write_table(pa.table({"doc_id": range(1500), "text": ["some words"] * 1500}), tmp_path / "documents.parquet")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert alignment.run_alignment(spark, str(tmp_path)).count() == 1500
+    assert largest[0] <= 512 and spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before

@@ -33,7 +33,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tidewater.llm.encoding import BESIDE_SPACE, TextEncoder, arrow_schema, byte_characters, tokenizer_path
-from tidewater.session import materialize
+from tidewater.session import materialize, short_batches
 from tidewater.tables import read_table
 
 # Texts are aligned in groups of about this many characters.
@@ -42,6 +42,8 @@ GROUP_CHARS = 2_000_000
 CACHED_WORDS = 80_000
 # Links are counted and weighed for this many texts at once.
 LINKED_TEXTS = 256
+# Rows in a batch between Spark and its workers: links take about twice the room of their text.
+BATCH_ROWS = 512
 ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups string, links binary"
 COUNTS = "pair bigint, count bigint"
 
@@ -320,7 +322,8 @@ def run_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Digests of every document's groups, with how usual its links are among those of all documents."""
     pieces_file = tokenizer_path("piece_bpe_32k.model", tokenizer_dir)
     size_b = SentencePieceProcessor(model_file=pieces_file).get_piece_size()
-    aligned = materialize(align(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json", tokenizer_dir),
-                                pieces_file, digest=True), "aligned")
-    weighed = link_strength(aligned, link_counts(aligned, size_b), size_b)
+    with short_batches(spark, BATCH_ROWS):
+        aligned = materialize(align(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json", tokenizer_dir),
+                                    pieces_file, digest=True), "aligned")
+        weighed = materialize(link_strength(aligned, link_counts(aligned, size_b), size_b), "weighed")
     return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
