@@ -1,6 +1,8 @@
 import math
+import os
 import re
 from collections import Counter
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pytest
@@ -94,3 +96,17 @@ def test_every_training_text_is_learned_from(spark, vocabulary, monkeypatch):
     docs = spark.range(60).selectExpr("id AS doc_id", "concat('text number ', id) AS text")
     assert scoring.score(docs, F.col("doc_id") % 3 == 0, vocabulary("byte_bpe_50k.json"), 50256).count() == 60
     assert len(learned) == 40
+
+
+def test_passages_are_removed_once_learned(spark, vocabulary, monkeypatch):
+    files = []
+
+    def train(passages, known):
+        files.extend(unquote(urlparse(f).path) for f in passages.inputFiles())
+        assert files and all(map(os.path.exists, files))
+        return Attention(scoring.CLASSES).values
+
+    monkeypatch.setattr(scoring, "train", train)
+    docs = spark.createDataFrame([(1, "a b"), (2, "c")], "doc_id bigint, text string")
+    scored = scoring.score(docs, F.lit(False), vocabulary("byte_bpe_50k.json"), 50256)
+    assert not any(map(os.path.exists, files)) and scored.count() == 2
