@@ -5,8 +5,10 @@ from collections import Counter
 from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidewater.llm import scoring
 from tidewater.llm.attention import Attention, windows_of
@@ -110,3 +112,18 @@ def test_passages_are_removed_once_learned(spark, vocabulary, monkeypatch):
     docs = spark.createDataFrame([(1, "a b"), (2, "c")], "doc_id bigint, text string")
     scored = scoring.score(docs, F.lit(False), vocabulary("byte_bpe_50k.json"), 50256)
     assert not any(map(os.path.exists, files)) and scored.count() == 2
+
+
+def test_passages_hold_whole_texts_and_travel_together(vocabulary, texts):
+    with open(vocabulary("byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    tokenizer, classes = Tokenizer.from_str(definition), np.arange(50257) % scoring.CLASSES
+    tokenizer.encode_special_tokens = True
+    known = scoring.Lexicon(classes, None, None, None, None, None, 50256, len(texts))
+    found = list(scoring._passages(definition, known)(iter([pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})])))
+    expected = []
+    for text in texts:
+        ids = [i for w in words_of(text) for i in tokenizer.encode(" " + w, add_special_tokens=False).ids] + [50256]
+        expected += [classes[ids[at:at + scoring.PASSAGE]].tolist() for at in range(0, len(ids), scoring.PASSAGE)]
+    assert [np.frombuffer(x, "<u2").tolist() for batch in found for x in batch["classes"].to_pylist()] == expected
+    assert len(found) == 1
